@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from xwalk.operators import checks, data_sources, listing
+from xwalk.session import ensure_checkpoint_dir
+from xwalk.sources import csv
+from xwalk.sources import tables as tables_io
 from xwalk.sources.tables import load_table, load_tables
 
 DEFAULT_CLIENT = "default"
@@ -101,3 +107,24 @@ def mapping_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_distinct_sources(spark: SparkSession, root: str) -> DataFrame:
     return checks.approx_distinct_sources(_m(spark, root))
+
+
+EXPORT_NOW = dt.datetime(2025, 1, 1)
+
+
+def export_mappings_csv(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Export the default tenant's live mappings to a dated CSV file and read it back, numbered by line.
+
+    The file goes under ``out_dir`` (by default a new folder under the
+    session's checkpoint folder, which is shared storage on a cluster).
+    """
+    folder = out_dir or f"{ensure_checkpoint_dir(spark)}/export-{uuid.uuid4().hex}"
+    rows = csv.export_rows(_m(spark, root), DEFAULT_CLIENT)
+    path = csv.write_export(rows, folder, csv.export_name(EXPORT_NOW))
+    return csv.read_export(spark, path)
+
+
+def save_tables(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Load the six stored tables with their schemas and write them as a new complete snapshot."""
+    target = out_root or f"{ensure_checkpoint_dir(spark)}/snapshot-{uuid.uuid4().hex}"
+    return tables_io.save_tables(load_tables(spark, root), target)
