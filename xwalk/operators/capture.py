@@ -40,15 +40,17 @@ def changed_fields(old: Column, new: Column) -> Column:
 def audit_rows(
     changes: DataFrame,
     base_id: Column | int,
-    order: list[Column],
+    order: list[Column] | None = None,
+    ordinal: str | None = None,
 ) -> DataFrame:
     """Number change rows into audit rows.
 
     ``changes`` carries ``action``, ``old_values``, ``new_values``,
     ``session_id``, ``ip_address``, ``change_reason``, ``import_batch_id``
-    and ``created_at``.  Ids continue above ``base_id`` in ``order``, so
-    they rise in change order.  UPDATE rows whose images do not differ are
-    dropped, as a no-op write records nothing.
+    and ``created_at``.  Ids continue above ``base_id``: either from an
+    existing unique, change-ordered ``ordinal`` column, or numbered in
+    ``order``; either way they rise in change order.  UPDATE rows whose
+    images do not differ are dropped, as a no-op write records nothing.
     """
     rows = changes.withColumn(
         "changed_fields",
@@ -56,7 +58,10 @@ def audit_rows(
     ).where((F.col("action") != "UPDATE") | (F.size("changed_fields") > 0))
     rows = rows.withColumn("record_id", F.coalesce(F.col("new_values.id"), F.col("old_values.id")))
     rows = rows.withColumn("table_name", F.lit("mappings"))
-    numbered = rank_within(rows, order, name="_n")
+    if ordinal is not None:
+        numbered = rows.withColumn("_n", F.col(ordinal))
+    else:
+        numbered = rank_within(rows, order, name="_n")
     return numbered.withColumn("id", (F.col("_n") + base_id).cast("bigint")).select(*AUDIT_COLUMNS)
 
 

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from xwalk.functions import rules
 from xwalk.functions.text import clean_name, file_stem, trim_spaces_tabs
 from xwalk.operators.capture import audit_rows, image
-from xwalk.operators.ordering import first_n, previous_value, rank_within
+from xwalk.operators.ordering import first_n, previous_value, running_totals
 from xwalk.session import cut_lineage
 from xwalk.sources.schemas import BATCH_COLUMNS, MAPPING_COLUMNS
 from xwalk.sources.tables import Tables
@@ -75,12 +75,10 @@ def bind_records(files: DataFrame, records: DataFrame) -> DataFrame:
     """Records of well-formed files with their cells bound to the import columns by header name.
 
     Binding is by exact header name; absent columns give NULL.  Values lose
-    surrounding spaces and tabs.  Copies of a (file_id, record_no) row count
-    once.  File facts needed downstream ride along.
+    surrounding spaces and tabs.  File facts needed downstream ride along.
     """
     good = good_files(files, records)
-    recs = records.dropDuplicates(["file_id", "record_no"])
-    j = recs.join(good, "file_id")
+    j = records.join(good, "file_id")
     return j.select(
         "file_id",
         "record_no",
@@ -136,25 +134,22 @@ def classify_records(files: DataFrame, records: DataFrame, m: DataFrame, client_
     bound = bound.withColumn("error", record_error(F.col("source"), F.col("domain"), F.col("target"), F.col("status")))
     bound = bound.withColumn("target_value", F.nullif(F.col("target"), F.lit("")))
     bound = bound.join(stored_keys(m, client_id), ["source", "domain"], "left")
-    valid = bound.where(F.col("error").isNull())
-    state = F.struct(F.col("target_value").alias("target"), F.col("status").alias("status"))
-    valid = previous_value(valid, ["source", "domain"], ["received_at", "file_id"], "record_no", state, "prev_state")
+    valid = F.col("error").isNull()
+    state = F.when(valid, F.struct(F.col("target_value").alias("target"), F.col("status").alias("status")))
+    c = previous_value(bound, ["source", "domain"], ["received_at", "file_id"], "record_no", state, "prev_state")
     stored_state = F.when(
         F.col("stored").isNotNull(),
         F.struct(F.nullif(F.col("stored.target"), F.lit("")).alias("target"), F.col("stored.status").alias("status")),
     )
-    valid = valid.withColumn("prior", F.coalesce("prev_state", stored_state)).drop("prev_state")
+    c = c.withColumn("prior", F.when(valid, F.coalesce("prev_state", stored_state))).drop("prev_state")
     same = F.col("prior.target").eqNullSafe(F.col("target_value")) & F.col("prior.status").eqNullSafe(F.col("status"))
-    valid = valid.withColumn(
+    return c.withColumn(
         "outcome",
-        F.when(F.col("prior").isNull(), F.lit("created")).when(same, F.lit("duplicate")).otherwise(F.lit("updated")),
+        F.when(~valid, F.lit("error"))
+        .when(F.col("prior").isNull(), F.lit("created"))
+        .when(same, F.lit("duplicate"))
+        .otherwise(F.lit("updated")),
     )
-    errors = (
-        bound.where(F.col("error").isNotNull())
-        .withColumn("prior", F.lit(None).cast(valid.schema["prior"].dataType))
-        .withColumn("outcome", F.lit("error"))
-    )
-    return valid.unionByName(errors)
 
 
 def reject_message(kind: Column, row_no: Column, error: Column, source: Column, domain: Column) -> Column:
@@ -194,12 +189,13 @@ def file_counters(classified: DataFrame) -> DataFrame:
 def message_samples(classified: DataFrame, n: int) -> DataFrame:
     """Per file, the first ``n`` error and duplicate messages in record order, and whether there are more.
 
-    The first ``n`` per file and kind come from a skew-safe ranking, so a
-    file with millions of rejects never gathers them in one place; only
-    ``n`` messages per kind are collected.
+    The first ``n + 1`` per file and kind come from chunk counts and a
+    ranking inside the chunks that hold them, so a file with millions of
+    rejects never gathers them in one place; at most ``n + 1`` messages per
+    kind are collected.
     """
     rej = import_rejects(classified)
-    firsts = first_n(rej, [F.col("record_no")], ["file_id", "kind"], n + 1, name="_rank")
+    firsts = first_n(rej, ["file_id", "kind"], "record_no", n + 1, name="_rank")
     return firsts.groupBy("file_id").agg(
         *[
             F.transform(
@@ -244,15 +240,29 @@ def plan_import(
     batch_base: int,
     client_id: str = rules.DEFAULT_CLIENT,
 ) -> ImportPlan:
-    """Classify every landed record and number the imported files as batches above ``batch_base``."""
-    imported = good_files(files, records).withColumn(
+    """Classify every landed record and number the imported files as batches above ``batch_base``.
+
+    One prefix sum over the imported files, in arrival order, gives each file
+    its batch id and an offset; a record's ``ordinal`` (offset plus
+    ``record_no``) is then unique and rises in import order, and every id
+    the import allocates (mappings, links, audit rows) derives from it, with
+    gaps but without another global numbering pass.
+    """
+    spans = records.groupBy("file_id").agg(F.max("record_no").alias("_span"))
+    imported = good_files(files, records).join(spans, "file_id", "left").withColumn(
         "data_source", data_source_name(F.col("file_name"), F.col("received_at"))
     )
-    imported = rank_within(imported, [F.col("received_at"), F.col("file_id")], name="_n")
-    imported = imported.withColumn("batch_id", F.col("_n") + F.lit(batch_base)).drop("_n")
+    imported = running_totals(
+        imported,
+        [F.col("received_at"), F.col("file_id")],
+        {"_before": F.lit(1), "file_offset": F.coalesce(F.col("_span"), F.lit(0)) + F.lit(1)},
+    )
+    imported = imported.withColumn("batch_id", F.col("_before") + F.lit(batch_base + 1)).drop("_before", "_span")
     classified = classify_records(files, records, m, client_id)
-    classified = classified.join(imported.select("file_id", "batch_id", "data_source", "file_size"), "file_id")
-    return ImportPlan(files=imported, classified=cut_lineage(classified), mappings=m)
+    classified = classified.join(
+        imported.select("file_id", "batch_id", "data_source", "file_size", "file_offset"), "file_id"
+    ).withColumn("ordinal", F.col("file_offset") + F.col("record_no"))
+    return ImportPlan(files=imported.drop("file_offset"), classified=cut_lineage(classified), mappings=m)
 
 
 def import_batches(plan: ImportPlan) -> DataFrame:
@@ -314,23 +324,20 @@ def key_summary(plan: ImportPlan, mapping_base: int) -> DataFrame:
 
     Aggregates only, so a key repeated across a large share of the records
     is reduced map-side.  Keys created by the import get new ids above
-    ``mapping_base`` in order of their first record.
+    ``mapping_base`` from the ordinal of their first record.
     """
     valid = plan.classified.where(F.col("outcome") != "error")
     writes = F.col("outcome").isin("created", "updated")
     file_facts = F.struct("file_id", "batch_id", "data_source", "received_at", "session_id")
     keys = valid.groupBy("source", "domain").agg(
-        F.min_by(F.struct("outcome", "received_at", "session_id", "file_id", "record_no"), _order()).alias("first"),
+        F.min_by(F.struct("outcome", "received_at", "session_id", "file_id", "record_no", "ordinal"), _order()).alias("first"),
         F.max_by(F.struct(F.col("target_value").alias("target"), "status"), _order()).alias("last_state"),
         F.max_by(file_facts, F.when(writes, _order())).alias("last_write"),
         F.count_if(F.col("outcome") == "updated").alias("updates"),
         F.first("stored", ignorenulls=True).alias("stored"),
     )
     created = keys.where(F.col("first.outcome") == "created")
-    created = rank_within(
-        created, [F.col("first.received_at"), F.col("first.file_id"), F.col("first.record_no")], name="_n"
-    )
-    created = created.withColumn("mapping_id", F.col("_n") + F.lit(mapping_base)).drop("_n")
+    created = created.withColumn("mapping_id", F.col("first.ordinal") + F.lit(mapping_base))
     existing = keys.where(F.col("first.outcome") != "created").withColumn("mapping_id", F.col("stored.id"))
     return created.unionByName(existing)
 
@@ -387,16 +394,17 @@ def import_lineage(plan: ImportPlan, keys: DataFrame) -> DataFrame:
     by_valid = (
         c.where(F.col("outcome") != "error")
         .groupBy("file_id", "batch_id", "source", "domain")
-        .agg(F.max_by("outcome", F.col("record_no")).alias("last"))
+        .agg(F.max_by(F.struct("outcome", "ordinal"), F.col("record_no")).alias("last"))
         .select(
             "file_id", "batch_id", "source", "domain",
-            F.when(F.col("last") == "duplicate", F.lit("skipped")).otherwise(F.col("last")).alias("action"),
+            F.when(F.col("last.outcome") == "duplicate", F.lit("skipped")).otherwise(F.col("last.outcome")).alias("action"),
+            F.col("last.ordinal").alias("ordinal"),
         )
     )
     bad_target = (
         c.where(F.col("error").startswith("Invalid format for "))
         .groupBy("file_id", "batch_id", "source", "domain")
-        .agg(F.max(_order()).alias("_last_bad"), F.min("stored.id").alias("_stored_id"))
+        .agg(F.max(_order()).alias("_last_bad"), F.min("stored.id").alias("_stored_id"), F.max("ordinal").alias("ordinal"))
         .join(by_valid.select("file_id", "source", "domain"), ["file_id", "source", "domain"], "left_anti")
     )
     key_first = keys.select("source", "domain", F.col("first").alias("_first"))
@@ -407,14 +415,18 @@ def import_lineage(plan: ImportPlan, keys: DataFrame) -> DataFrame:
         F.col("_first.record_no").alias("record_no"),
     )
     live_then = F.col("_stored_id").isNotNull() | (F.col("_first").isNotNull() & (first_order < F.col("_last_bad")))
-    skipped = bad_links.where(live_then).select("file_id", "batch_id", "source", "domain", F.lit("skipped").alias("action"))
+    skipped = bad_links.where(live_then).select(
+        "file_id", "batch_id", "source", "domain", F.lit("skipped").alias("action"), "ordinal"
+    )
     links = by_valid.unionByName(skipped)
     ids = keys.select("source", "domain", "mapping_id")
     stored_ids = bad_target.groupBy("source", "domain").agg(F.min("_stored_id").alias("_sid"))
     return (
         links.join(ids, ["source", "domain"], "left")
         .join(stored_ids, ["source", "domain"], "left")
-        .select("file_id", "batch_id", "source", "domain", F.coalesce("mapping_id", "_sid").alias("mapping_id"), "action")
+        .select(
+            "file_id", "batch_id", "source", "domain", F.coalesce("mapping_id", "_sid").alias("mapping_id"), "action", "ordinal"
+        )
     )
 
 
@@ -469,10 +481,9 @@ def import_audit(plan: ImportPlan, keys: DataFrame, audit_base: int, client_id:
         F.concat(F.lit("CSV import from "), F.col("file_name")).alias("change_reason"),
         F.col("batch_id").alias("import_batch_id"),
         F.col("received_at").alias("created_at"),
-        "file_id",
-        "record_no",
+        "ordinal",
     )
-    return audit_rows(changes, audit_base, [F.col("created_at"), F.col("file_id"), F.col("record_no")])
+    return audit_rows(changes, audit_base, ordinal="ordinal")
 
 
 def batch_rows(batches: DataFrame) -> DataFrame:
@@ -532,8 +543,8 @@ def import_mappings(
     keys = cut_lineage(key_summary(plan, mapping_base))
     batches = import_batches(plan)
     lineage = import_lineage(plan, keys)
-    links = rank_within(lineage, [F.col("batch_id"), F.col("mapping_id")], name="_n").select(
-        (F.col("_n") + F.lit(link_base)).alias("id"),
+    links = lineage.select(
+        (F.col("ordinal") + F.lit(link_base)).alias("id"),
         F.col("batch_id").alias("import_batch_id"),
         "mapping_id",
         "action",
@@ -549,7 +560,7 @@ def import_mappings(
         batches=batches,
         report=import_report(plan),
         rejects=import_rejects(plan.classified),
-        lineage=lineage,
+        lineage=lineage.drop("ordinal"),
         audit=audit,
         tables=next_tables,
     )

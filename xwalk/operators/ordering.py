@@ -67,9 +67,46 @@ def rank_within(
     ).drop("_pid", "_mono", "_before", "_first")
 
 
-def first_n(df: DataFrame, order: list[Column], group: list[str], n: int, name: str = "_rank") -> DataFrame:
-    """Keep the first ``n`` rows of each group in ``order``, with their rank in ``name``."""
-    return rank_within(df, order, group, name).where(F.col(name) <= n)
+def first_n(df: DataFrame, group: list[str], seq: str, n: int, name: str = "_rank", chunk_size: int = 1024) -> DataFrame:
+    """Keep the first ``n`` rows of each group in order of the integer column ``seq``, ranked in ``name``.
+
+    Rows are counted per chunk of ``chunk_size`` consecutive ``seq`` values
+    (an aggregate), a window over the chunk counts of each group finds the
+    chunks that hold the first ``n``, and only rows of those chunks are
+    ranked, within their chunk.  No window ever holds more than one chunk or
+    one row per chunk, however large a group is.
+    """
+    d = df.withColumn("_chunk", F.floor(F.col(seq) / F.lit(chunk_size)))
+    counts = d.groupBy(*group, "_chunk").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*group).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    counts = counts.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0))).where(F.col("_before") < n)
+    d = d.join(counts.select(*group, "_chunk", "_before"), [*group, "_chunk"])
+    inner = Window.partitionBy(*group, "_chunk").orderBy(seq)
+    d = d.withColumn(name, F.row_number().over(inner) + F.col("_before"))
+    return d.where(F.col(name) <= n).drop("_chunk", "_before")
+
+
+def running_totals(df: DataFrame, order: list[Column], values: dict[str, Column]) -> DataFrame:
+    """Add, for each ``name: value``, the sum of ``value`` over all rows before this one in ``order``.
+
+    A range-partitioned sort, per-partition totals (at most one row per
+    partition, so broadcast is safe), then a running sum inside each
+    partition.  ``order`` must be total.
+    """
+    ordered = df.repartitionByRange(_partitions(df), *order).sortWithinPartitions(*order)
+    tagged = cut_lineage(
+        ordered.withColumns({f"_v_{k}": v for k, v in values.items()})
+        .withColumn("_pid", F.spark_partition_id())
+        .withColumn("_mono", F.monotonically_increasing_id())
+    )
+    totals = tagged.groupBy("_pid").agg(*[F.sum(f"_v_{k}").alias(f"_t_{k}") for k in values])
+    prior = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_pid", *[F.coalesce(F.sum(f"_t_{k}").over(prior), F.lit(0)).alias(f"_o_{k}") for k in values])
+    inside = Window.partitionBy("_pid").orderBy("_mono").rowsBetween(Window.unboundedPreceding, -1)
+    out = tagged.join(F.broadcast(offsets), "_pid")
+    for k in values:
+        out = out.withColumn(k, (F.col(f"_o_{k}") + F.coalesce(F.sum(f"_v_{k}").over(inside), F.lit(0))).cast("bigint"))
+    return out.drop("_pid", "_mono", *[f"_v_{k}" for k in values], *[f"_o_{k}" for k in values])
 
 
 def top_k(df: DataFrame, order: list[Column], k: int, name: str = "position", offset: int = 0) -> DataFrame:
@@ -93,22 +130,24 @@ def previous_value(
     name: str,
     chunk_size: int = 4096,
 ) -> DataFrame:
-    """Add ``name``: ``value`` of the previous row of the same ``key`` in order.
+    """Add ``name``: the last non-NULL ``value`` among earlier rows of the same ``key``.
 
     Rows are ordered by ``order_prefix`` then the integer column ``seq``; the
-    order must be total within a key.  ``value`` must never be NULL (wrap it
-    in a struct), so a NULL result means "no previous row".  The lag runs in
-    two levels: within chunks of ``chunk_size`` consecutive ``seq`` values,
-    and across the last values of the chunks, so no window partition holds
-    more than one chunk's rows or one row per chunk of a key.
+    order must be total within a key.  Rows whose ``value`` is NULL take part
+    but are skipped as sources, so a NULL result means "no earlier row with a
+    value" (wrap values in a struct so a NULL field is not mistaken for
+    that).  The lag runs in two levels: within chunks of ``chunk_size``
+    consecutive ``seq`` values, and across the last values of the chunks, so
+    no window partition holds more than one chunk's rows or one row per
+    chunk of a key.
     """
     chunk = "_chunk"
     d = df.withColumn(chunk, F.floor(F.col(seq) / F.lit(chunk_size))).withColumn("_val", value)
     part = [*key, *order_prefix, chunk]
-    inner = Window.partitionBy(*part).orderBy(seq)
-    d = d.withColumn("_prev_in", F.lag("_val").over(inner))
-    last = d.groupBy(*part).agg(F.max_by("_val", F.col(seq)).alias("_last"))
-    across = Window.partitionBy(*key).orderBy(*order_prefix, chunk)
-    last = last.withColumn("_prev_chunk", F.lag("_last").over(across)).drop("_last")
+    inner = Window.partitionBy(*part).orderBy(seq).rowsBetween(Window.unboundedPreceding, -1)
+    d = d.withColumn("_prev_in", F.last("_val", ignorenulls=True).over(inner))
+    last = d.groupBy(*part).agg(F.max_by("_val", F.when(F.col("_val").isNotNull(), F.col(seq))).alias("_last"))
+    across = Window.partitionBy(*key).orderBy(*order_prefix, chunk).rowsBetween(Window.unboundedPreceding, -1)
+    last = last.withColumn("_prev_chunk", F.last("_last", ignorenulls=True).over(across)).drop("_last")
     d = join_null_safe(d, last, part)
     return d.withColumn(name, F.coalesce("_prev_in", "_prev_chunk")).drop(chunk, "_val", "_prev_in", "_prev_chunk")
