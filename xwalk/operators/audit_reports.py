@@ -155,3 +155,50 @@ def audit_timeline(audit: DataFrame, sessions: DataFrame, start: dt.datetime, en
     )
     numbered = rank_within(feed, [F.col("created_at").desc_nulls_last(), F.col("id").desc()])
     return numbered.select("position", *feed.columns)
+
+
+# DuckDB statements of what the audit reports return with their default
+# parameters (reporting instant 2025-01-01, 30 days; June 2024 search; December
+# 2024 timeline), over the tables as views named after them; used to test the jobs.
+AUDIT_SUMMARY_SQL = """
+WITH r AS (SELECT * FROM audit_log WHERE created_at >= TIMESTAMP '2024-12-02 00:00:00'),
+     s AS (SELECT session_id, count(*) AS n FROM r WHERE session_id IS NOT NULL GROUP BY session_id)
+SELECT count(*) AS total_changes,
+       count(*) FILTER (WHERE action = 'INSERT') AS inserts,
+       count(*) FILTER (WHERE action = 'UPDATE') AS updates,
+       count(*) FILTER (WHERE action = 'DELETE') AS deletes,
+       count(*) FILTER (WHERE table_name = 'mappings') AS mapping_changes,
+       count(DISTINCT session_id) AS unique_sessions,
+       (SELECT session_id FROM s ORDER BY n DESC, session_id LIMIT 1) AS most_active_session,
+       min(created_at) AS earliest_change, max(created_at) AS latest_change
+FROM r
+"""
+
+AUDIT_DAILY_SQL = """
+SELECT CAST(created_at AS DATE) AS date, count(*) AS changes, count(DISTINCT session_id) AS sessions
+FROM audit_log WHERE created_at >= TIMESTAMP '2024-12-02 00:00:00' GROUP BY 1
+"""
+
+_JUNE_UPDATES = """table_name = 'mappings' AND action = 'UPDATE'
+  AND created_at >= TIMESTAMP '2024-06-01 00:00:00' AND created_at <= TIMESTAMP '2024-06-30 00:00:00'"""
+
+AUDIT_COUNT_SQL = f"SELECT count(*) AS total FROM audit_log WHERE {_JUNE_UPDATES}"
+
+QUERY_AUDIT_SQL = f"""
+SELECT row_number() OVER (ORDER BY a.created_at DESC, a.id DESC) AS position,
+       a.id, a.record_id, a.action, a.changed_fields, a.session_id, a.ip_address, a.change_reason, a.import_batch_id,
+       a.created_at, s.ip_address AS session_ip, s.created_at AS session_start
+FROM audit_log a LEFT JOIN user_sessions s ON s.session_id = a.session_id
+WHERE {_JUNE_UPDATES.replace('table_name', 'a.table_name').replace('action', 'a.action').replace('created_at', 'a.created_at')}
+"""
+
+AUDIT_TIMELINE_SQL = """
+SELECT row_number() OVER (ORDER BY a.created_at DESC, a.id DESC) AS position,
+       a.id, lower(a.action) AS action, a.table_name, a.record_id,
+       coalesce(a.new_values.source, a.old_values.source, a.table_name || ' #' || CAST(a.record_id AS VARCHAR)) AS record_name,
+       a.new_values.domain AS domain, a.changed_fields, a.change_reason,
+       struct_pack(id := a.session_id, ip := a.ip_address, user_agent := s.user_agent) AS session,
+       a.created_at
+FROM audit_log a LEFT JOIN user_sessions s ON s.session_id = a.session_id
+WHERE a.created_at >= TIMESTAMP '2024-12-01 00:00:00' AND a.created_at <= TIMESTAMP '2025-01-01 00:00:00'
+"""

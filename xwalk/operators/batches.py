@@ -109,3 +109,60 @@ def batch_audit_activity(batches: DataFrame, audit: DataFrame, links: DataFrame)
     )
     counts = ["audit_inserts", "audit_updates", "audit_deletes", "links_created", "links_updated", "links_skipped"]
     return out.select("batch_id", "imported_rows", "total_rows", *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in counts])
+
+
+# DuckDB statements of what the batch reports return, over the tables as views named
+# after them; used to test the jobs.
+_LINK_COUNTS = """
+  SELECT import_batch_id AS id, {total} AS total_mappings,
+         count(*) FILTER (WHERE action = 'created') AS created_count,
+         count(*) FILTER (WHERE action = 'updated') AS updated_count,
+         count(*) FILTER (WHERE action = 'skipped') AS skipped_count
+  FROM import_batch_mappings GROUP BY import_batch_id
+"""
+
+BATCH_SUMMARY_SQL = f"""
+SELECT b.id, filename, status, created_at, total_rows, imported_rows, skipped_rows, duplicate_rows, error_rows,
+       coalesce(total_mappings, 0) AS total_mappings, coalesce(created_count, 0) AS created_count,
+       coalesce(updated_count, 0) AS updated_count, coalesce(skipped_count, 0) AS skipped_count
+FROM import_batches b LEFT JOIN ({_LINK_COUNTS.format(total="count(*)")}) l ON l.id = b.id
+WHERE b.deleted_at IS NULL
+"""
+
+IMPORT_HISTORY_SQL = f"""
+SELECT row_number() OVER (ORDER BY created_at DESC, b.id DESC) AS position,
+       b.id, filename, file_size, total_rows, imported_rows, skipped_rows, duplicate_rows, error_rows, status,
+       created_at, completed_at,
+       coalesce(total_mappings, 0) AS total_mappings, coalesce(created_count, 0) AS created_count,
+       coalesce(updated_count, 0) AS updated_count, coalesce(skipped_count, 0) AS skipped_count
+FROM import_batches b LEFT JOIN ({_LINK_COUNTS.format(total="count(DISTINCT mapping_id)")}) l ON l.id = b.id
+WHERE b.deleted_at IS NULL
+"""
+
+BATCH_DETAILS_SQL = """
+SELECT l.import_batch_id AS batch_id, l.mapping_id, m.source, m.target, m.domain, m.status, m.data_source, m.deleted_at,
+       l.action AS import_action
+FROM import_batch_mappings l
+JOIN mappings m ON m.id = l.mapping_id
+WHERE l.import_batch_id IN (SELECT id FROM import_batches WHERE deleted_at IS NULL)
+"""
+
+ROLLBACK_PREVIEW_SQL = """
+SELECT b.id AS batch_id,
+  (SELECT count(*) FROM mappings m WHERE m.deleted_at IS NULL AND m.import_batch_id = b.id) AS would_delete,
+  (SELECT count(*) FROM mappings m WHERE m.deleted_at IS NULL AND m.import_batch_id = b.id
+     AND EXISTS (SELECT 1 FROM import_batch_mappings l WHERE l.import_batch_id = b.id AND l.mapping_id = m.id AND l.action = 'updated')) AS updated_by_batch,
+  (SELECT count(*) FROM import_batch_mappings l WHERE l.import_batch_id = b.id) AS linked
+FROM import_batches b WHERE b.deleted_at IS NULL
+"""
+
+BATCH_AUDIT_ACTIVITY_SQL = """
+SELECT b.id AS batch_id, b.imported_rows, b.total_rows,
+  (SELECT count(*) FROM audit_log a WHERE a.import_batch_id = b.id AND a.action = 'INSERT') AS audit_inserts,
+  (SELECT count(*) FROM audit_log a WHERE a.import_batch_id = b.id AND a.action = 'UPDATE') AS audit_updates,
+  (SELECT count(*) FROM audit_log a WHERE a.import_batch_id = b.id AND a.action = 'DELETE') AS audit_deletes,
+  (SELECT count(*) FROM import_batch_mappings l WHERE l.import_batch_id = b.id AND l.action = 'created') AS links_created,
+  (SELECT count(*) FROM import_batch_mappings l WHERE l.import_batch_id = b.id AND l.action = 'updated') AS links_updated,
+  (SELECT count(*) FROM import_batch_mappings l WHERE l.import_batch_id = b.id AND l.action = 'skipped') AS links_skipped
+FROM import_batches b
+"""

@@ -240,3 +240,98 @@ def approx_distinct_sources(m: DataFrame, lg_k: int = DISTINCT_SKETCH_LG_K) -> D
         .agg(F.count(F.lit(1)).alias("mappings"), F.hll_sketch_agg("source", lg_k).alias("_sk"))
         .select("client_id", "domain", "mappings", F.hll_sketch_estimate("_sk").alias("sources_approx"))
     )
+
+
+# DuckDB statements of what the check jobs return, over the tables as views named
+# after them; used to test the jobs.
+
+
+def _blank(column: str) -> str:
+    """SQL test for a NULL or white-space-only value (the class of is_blank)."""
+    space = r"[\t\n\x0B\f\r \x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{FEFF}]*"
+    return f"({column} IS NULL OR regexp_full_match({column}, '{space}'))"
+
+
+_PREFIX = "CASE domain WHEN 'account' THEN 'ACC' WHEN 'entity' THEN 'ENT' WHEN 'product' THEN 'PROD' WHEN 'department' THEN 'DEPT' WHEN 'location' THEN 'LOC' END"
+_KNOWN = "domain IN ('account', 'entity', 'product', 'department', 'location')"
+
+VALIDATE_TARGETS_SQL = f"""
+SELECT id, domain, target,
+       CASE WHEN NOT coalesce({_KNOWN}, false) THEN 'Invalid domain' ELSE 'Invalid format for ' || domain END AS error,
+       CASE WHEN coalesce({_KNOWN}, false) THEN {_PREFIX} || '###' END AS hint
+FROM mappings
+WHERE NOT {_blank('target')}
+  AND (NOT coalesce({_KNOWN}, false) OR NOT regexp_full_match(target, {_PREFIX} || '[0-9]{{3}}'))
+"""
+
+VALIDATE_SOURCES_SQL = f"""
+WITH r AS (SELECT DISTINCT ON (request_id) * FROM request_log WHERE method = 'POST' AND path = '/api/mappings')
+SELECT request_id, body.source AS source, body.domain AS domain,
+  CASE WHEN body IS NULL OR coalesce(body.source, '') = '' OR coalesce(body.domain, '') = '' THEN 'Source and domain are required'
+       WHEN {_blank('body.source')} THEN 'Source cannot be empty'
+       WHEN length(body.source) > 255 THEN 'Source cannot exceed 255 characters' END AS error
+FROM r
+WHERE body IS NULL OR coalesce(body.source, '') = '' OR coalesce(body.domain, '') = ''
+   OR {_blank('body.source')} OR length(body.source) > 255
+"""
+
+CHECK_UNIQUE_KEYS_SQL = """
+SELECT client_id, source, domain, count(*) AS rows, list(id ORDER BY id) AS ids, min(id) AS keep_id
+FROM mappings WHERE deleted_at IS NULL AND client_id IS NOT NULL
+GROUP BY client_id, source, domain HAVING count(*) > 1
+"""
+
+CHECK_REFERENCES_SQL = """
+SELECT 'mappings.import_batch_id' AS relation, id AS child_id, CAST(import_batch_id AS VARCHAR) AS missing FROM mappings
+ WHERE import_batch_id IS NOT NULL AND import_batch_id NOT IN (SELECT id FROM import_batches WHERE id IS NOT NULL)
+UNION ALL
+SELECT 'audit_log.import_batch_id', id, CAST(import_batch_id AS VARCHAR) FROM audit_log
+ WHERE import_batch_id IS NOT NULL AND import_batch_id NOT IN (SELECT id FROM import_batches WHERE id IS NOT NULL)
+UNION ALL
+SELECT 'import_batch_mappings.import_batch_id', id, CAST(import_batch_id AS VARCHAR) FROM import_batch_mappings
+ WHERE import_batch_id IS NOT NULL AND import_batch_id NOT IN (SELECT id FROM import_batches WHERE id IS NOT NULL)
+UNION ALL
+SELECT 'import_batch_mappings.mapping_id', id, CAST(mapping_id AS VARCHAR) FROM import_batch_mappings
+ WHERE mapping_id IS NOT NULL AND mapping_id NOT IN (SELECT id FROM mappings WHERE id IS NOT NULL)
+UNION ALL
+SELECT 'audit_log.session_id', id, session_id FROM audit_log
+ WHERE session_id IS NOT NULL AND session_id NOT IN (SELECT session_id FROM user_sessions WHERE session_id IS NOT NULL)
+UNION ALL
+SELECT 'import_batches.session_id', id, session_id FROM import_batches
+ WHERE session_id IS NOT NULL AND session_id NOT IN (SELECT session_id FROM user_sessions WHERE session_id IS NOT NULL)
+"""
+
+APPLY_DEFAULTS_SQL = """
+SELECT id, coalesce(client_id, 'default') AS client_id, source, nullif(target, '') AS target, domain,
+       coalesce(status, 'active') AS status, coalesce(data_source, 'manual') AS data_source,
+       created_at, updated_at, created_by, updated_by, deleted_at, deleted_by, import_batch_id
+FROM mappings
+"""
+
+FIND_DUPLICATES_SQL = """
+WITH r AS (SELECT DISTINCT ON (request_id) request_id, body.source AS source, body.domain AS domain
+           FROM request_log WHERE method = 'POST' AND path = '/api/mappings'),
+     k AS (SELECT source, domain, min(id) AS existing_id, count(*) AS matches FROM mappings
+           WHERE deleted_at IS NULL AND client_id = 'default' GROUP BY source, domain)
+SELECT request_id, r.source, r.domain, existing_id, matches
+FROM r JOIN k ON r.source = k.source AND r.domain = k.domain
+WHERE r.source <> '' AND r.domain <> ''
+"""
+
+UNKNOWN_TARGETS_SQL = f"""
+SELECT client_id, domain, target, count(*) AS mappings, count(*) FILTER (WHERE status = 'active') AS active_mappings
+FROM mappings m
+WHERE deleted_at IS NULL AND NOT {_blank('target')}
+  AND NOT EXISTS (SELECT 1 FROM targets c WHERE c.client_id = m.client_id AND c.domain = m.domain AND c.code = m.target)
+GROUP BY client_id, domain, target
+"""
+
+MAPPING_COVERAGE_SQL = f"""
+SELECT client_id, domain, count(*) AS mappings,
+       count(*) FILTER (WHERE status = 'active') AS active,
+       count(*) FILTER (WHERE NOT {_blank('target')}) AS mapped,
+       count(*) - count(*) FILTER (WHERE NOT {_blank('target')}) AS unmapped,
+       count(*) FILTER (WHERE NOT {_blank('target')}
+                        AND EXISTS (SELECT 1 FROM targets c WHERE c.client_id = m.client_id AND c.domain = m.domain AND c.code = m.target)) AS in_catalog
+FROM mappings m WHERE deleted_at IS NULL GROUP BY client_id, domain
+"""

@@ -138,3 +138,56 @@ def source_merge_groups(audit: DataFrame) -> DataFrame:
     return labels.join(sizes, "label").select(
         F.col("v").alias("data_source"), F.col("label").alias("group_id"), "group_size"
     )
+
+
+# DuckDB statements of what the history jobs return with their default parameters,
+# over the tables as views named after them; used to test the jobs.
+MAPPING_HISTORY_SQL = """
+SELECT record_id, id AS audit_id,
+       row_number() OVER (PARTITION BY record_id ORDER BY created_at DESC, id DESC) AS position,
+       action, changed_fields, change_reason, session_id, created_at
+FROM audit_log
+WHERE table_name = 'mappings' AND record_id IN (SELECT id FROM mappings WHERE client_id = 'default')
+"""
+
+_TEXT_OF = " ".join(
+    f"WHEN '{f.name}' THEN "
+    + (
+        f"strftime({{img}}.{f.name}, '%Y-%m-%d %H:%M:%S.%f')"
+        if f.dataType.typeName() == "timestamp_ntz"
+        else f"CAST({{img}}.{f.name} AS VARCHAR)"
+    )
+    for f in MAPPINGS.fields
+)
+
+FIELD_CHANGES_SQL = f"""
+WITH u AS (
+  SELECT id AS audit_id, record_id, created_at, old_values, new_values,
+         unnest(changed_fields) AS field, generate_subscripts(changed_fields, 1) AS position
+  FROM audit_log WHERE action = 'UPDATE' AND changed_fields IS NOT NULL
+)
+SELECT audit_id, position, record_id, field,
+       CASE field {_TEXT_OF.format(img='old_values')} END AS old_value,
+       CASE field {_TEXT_OF.format(img='new_values')} END AS new_value,
+       created_at
+FROM u
+"""
+
+MAPPINGS_AS_OF_SQL = """
+SELECT record_id, id AS as_of_audit_id, new_values.client_id AS client_id, new_values.source AS source,
+       new_values.target AS target, new_values.domain AS domain, new_values.status AS status,
+       new_values.data_source AS data_source, new_values.deleted_at AS deleted_at,
+       new_values.import_batch_id AS import_batch_id
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY record_id ORDER BY created_at DESC, id DESC) AS rn
+  FROM audit_log WHERE table_name = 'mappings' AND created_at < TIMESTAMP '2024-07-01 00:00:00'
+) WHERE rn = 1 AND action <> 'DELETE'
+"""
+
+TOP_CHANGED_MAPPINGS_SQL = """
+SELECT row_number() OVER (ORDER BY changes DESC, record_id) AS rank, record_id, changes, last_change,
+       (SELECT source FROM mappings m WHERE m.id = c.record_id) AS current_source
+FROM (SELECT record_id, count(*) AS changes, max(created_at) AS last_change
+      FROM audit_log WHERE table_name = 'mappings' GROUP BY record_id
+      ORDER BY changes DESC, record_id LIMIT 20) c
+"""

@@ -564,3 +564,59 @@ def import_mappings(
         audit=audit,
         tables=next_tables,
     )
+
+
+# DuckDB statements of the record outcomes and what derives from them, over the
+# tables as views named after them; used to test the jobs.  The previous valid
+# record of a key is a window over all earlier records skipping rejected ones.
+_BIND = "CASE WHEN coalesce(list_position(f.header, '{c}'), 0) > 0 THEN trim(r.cells[list_position(f.header, '{c}')], ' ' || chr(9)) END"
+
+CLASSIFIED_RECORDS_SQL = f"""
+WITH ragged AS (
+  SELECT DISTINCT r.file_id FROM import_records r JOIN import_files f ON f.file_id = r.file_id
+  WHERE len(r.cells) <> len(f.header)
+), bound AS (
+  SELECT r.file_id, r.record_no, r.record_no + 1 AS row_no, f.received_at,
+         {_BIND.format(c='source')} AS source, {_BIND.format(c='domain')} AS domain,
+         coalesce({_BIND.format(c='target')}, '') AS target, coalesce({_BIND.format(c='status')}, 'active') AS status
+  FROM import_records r JOIN import_files f ON f.file_id = r.file_id
+  WHERE r.file_id NOT IN (SELECT file_id FROM ragged)
+), checked AS (
+  SELECT *, CASE
+    WHEN coalesce(source, '') = '' OR coalesce(domain, '') = '' THEN 'Missing required fields (source or domain)'
+    WHEN domain NOT IN ('account', 'entity', 'product', 'department', 'location') THEN 'Invalid domain'
+    WHEN target <> '' AND NOT regexp_full_match(target, CASE domain WHEN 'account' THEN 'ACC' WHEN 'entity' THEN 'ENT'
+         WHEN 'product' THEN 'PROD' WHEN 'department' THEN 'DEPT' ELSE 'LOC' END || '[0-9]{{3}}') THEN 'Invalid format for ' || domain
+    WHEN status NOT IN ('active', 'inactive') THEN 'Invalid status' END AS error
+  FROM bound
+), stored AS (
+  SELECT source, domain, {{'target': nullif(target, ''), 'status': status}} AS st FROM (
+    SELECT *, row_number() OVER (PARTITION BY source, domain ORDER BY id) AS rn
+    FROM mappings WHERE deleted_at IS NULL AND client_id = 'default') WHERE rn = 1
+), lagged AS (
+  SELECT c.*, last_value(CASE WHEN error IS NULL THEN {{'target': nullif(target, ''), 'status': status}} END IGNORE NULLS)
+           OVER (PARTITION BY source, domain ORDER BY received_at, file_id, record_no
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev
+  FROM checked c
+), classified AS (
+  SELECT l.*, coalesce(prev, s.st) AS prior FROM lagged l LEFT JOIN stored s ON s.source = l.source AND s.domain = l.domain
+)
+SELECT file_id, record_no, row_no, source, domain, target, status,
+  CASE WHEN error IS NOT NULL THEN 'error' WHEN prior IS NULL THEN 'created'
+       WHEN prior.target IS NOT DISTINCT FROM nullif(target, '') AND prior.status IS NOT DISTINCT FROM status THEN 'duplicate'
+       ELSE 'updated' END AS outcome,
+  error
+FROM classified
+"""
+
+CLASSIFY_IMPORT_SQL = CLASSIFIED_RECORDS_SQL
+
+IMPORT_DRY_RUN_SQL = f"SELECT file_id, domain, outcome, count(*) AS records FROM ({CLASSIFIED_RECORDS_SQL}) GROUP BY ALL"
+
+IMPORT_REJECTS_SQL = f"""
+SELECT file_id, record_no, outcome AS kind,
+  CASE WHEN outcome = 'duplicate' THEN source || ' (' || domain || ')'
+       WHEN error = 'Missing required fields (source or domain)' THEN 'Row ' || row_no || ': ' || error
+       ELSE 'Row ' || row_no || ': ' || error || ' (source: ' || source || ')' END AS message
+FROM ({CLASSIFIED_RECORDS_SQL}) WHERE outcome IN ('error', 'duplicate')
+"""

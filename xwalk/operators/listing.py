@@ -96,3 +96,42 @@ def list_targets(targets: DataFrame, domain: str) -> DataFrame:
     rows = targets.where(F.col("domain") == domain)
     numbered = rank_within(rows, [F.col("code").asc_nulls_last(), F.col("id")])
     return numbered.select("position", "id", "client_id", "code", "name", "domain")
+
+
+# DuckDB statements of what the listing jobs return with their default parameters,
+# over the tables as views named after them; used to test the jobs.
+ACTIVE_MAPPINGS_SQL = "SELECT * FROM mappings WHERE deleted_at IS NULL"
+
+LIST_MAPPINGS_SQL = """
+SELECT * FROM (
+  SELECT row_number() OVER (ORDER BY domain, source, id) AS position,
+         id, client_id, source, target, domain, status, data_source,
+         created_at, updated_at, created_by, updated_by, import_batch_id
+  FROM mappings
+  WHERE deleted_at IS NULL AND client_id = 'default' AND domain = 'account' AND status = 'active'
+    AND (lower(source) LIKE '%bank%' OR lower(target) LIKE '%bank%')
+) WHERE position BETWEEN 101 AND 200
+"""
+
+SEARCH_MAPPINGS_PATTERN_SQL = """
+SELECT id, source, target, domain FROM mappings
+WHERE deleted_at IS NULL AND client_id = 'default'
+  AND (lower(source) LIKE '%ca_h%' OR lower(target) LIKE '%ca_h%')
+"""
+
+SEARCH_MAPPINGS_LITERAL_SQL = """
+SELECT id, source, target FROM mappings
+WHERE deleted_at IS NULL AND client_id = 'default' AND domain = 'account'
+  AND (contains(lower(source), 'bank') OR (target IS NOT NULL AND contains(lower(target), 'bank')))
+"""
+
+LIST_DELETED_SQL = """
+SELECT row_number() OVER (ORDER BY deleted_at DESC, id DESC) AS position,
+       id, client_id, source, target, domain, status, data_source, created_at, updated_at, deleted_at, deleted_by
+FROM mappings WHERE deleted_at IS NOT NULL AND client_id = 'default'
+"""
+
+LIST_TARGETS_SQL = """
+SELECT row_number() OVER (ORDER BY code, id) AS position, id, client_id, code, name, domain
+FROM targets WHERE domain = 'account'
+"""

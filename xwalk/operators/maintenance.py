@@ -110,3 +110,44 @@ def cascade_deletes(tables: Tables) -> Maintenance:
         report,
         tables.replace(mappings=m_fixed, audit_log=a_fixed, import_batches=b_fixed, import_batch_mappings=kept_links),
     )
+
+
+# DuckDB statements of what the maintenance reports return (reporting instant
+# 2025-01-01), over the tables as views named after them; used to test the jobs.
+TABLE_COUNTS_SQL = """
+SELECT 'audit_log' AS table_name, count(*) AS row_count FROM audit_log
+UNION ALL SELECT 'import_batch_mappings', count(*) FROM import_batch_mappings
+UNION ALL SELECT 'import_batches', count(*) FROM import_batches
+UNION ALL SELECT 'mappings', count(*) FROM mappings
+UNION ALL SELECT 'targets', count(*) FROM targets
+UNION ALL SELECT 'user_sessions', count(*) FROM user_sessions
+"""
+
+PURGE_AUDIT_SQL = """
+SELECT TIMESTAMP '2024-07-05 00:00:00' AS cutoff,
+       count(*) FILTER (WHERE created_at < TIMESTAMP '2024-07-05 00:00:00') AS deleted,
+       count(*) FILTER (WHERE created_at IS NULL OR created_at >= TIMESTAMP '2024-07-05 00:00:00') AS kept,
+       (SELECT count(*) FROM user_sessions WHERE last_activity < TIMESTAMP '2024-12-02 00:00:00') AS sessions_expired
+FROM audit_log
+"""
+
+CASCADE_DELETES_SQL = """
+SELECT 'import_batch_mappings.import_batch_id' AS relation, 'cascade' AS action,
+       count(*) FILTER (WHERE import_batch_id IS NULL OR import_batch_id NOT IN (SELECT id FROM import_batches WHERE id IS NOT NULL)) AS rows
+FROM import_batch_mappings
+UNION ALL SELECT 'import_batch_mappings.mapping_id', 'cascade',
+       count(*) FILTER (WHERE mapping_id IS NULL OR mapping_id NOT IN (SELECT id FROM mappings WHERE id IS NOT NULL))
+FROM import_batch_mappings
+UNION ALL SELECT 'mappings.import_batch_id', 'set_null',
+       count(*) FILTER (WHERE import_batch_id IS NOT NULL AND import_batch_id NOT IN (SELECT id FROM import_batches WHERE id IS NOT NULL))
+FROM mappings
+UNION ALL SELECT 'audit_log.import_batch_id', 'set_null',
+       count(*) FILTER (WHERE import_batch_id IS NOT NULL AND import_batch_id NOT IN (SELECT id FROM import_batches WHERE id IS NOT NULL))
+FROM audit_log
+UNION ALL SELECT 'audit_log.session_id', 'set_null',
+       count(*) FILTER (WHERE session_id IS NOT NULL AND session_id NOT IN (SELECT session_id FROM user_sessions WHERE session_id IS NOT NULL))
+FROM audit_log
+UNION ALL SELECT 'import_batches.session_id', 'set_null',
+       count(*) FILTER (WHERE session_id IS NOT NULL AND session_id NOT IN (SELECT session_id FROM user_sessions WHERE session_id IS NOT NULL))
+FROM import_batches
+"""

@@ -143,3 +143,59 @@ def expire_sessions(
         audit_log=_clear(audit),
         import_batches=_clear(batches),
     )
+
+
+# DuckDB statements of what the session jobs return (reporting instant
+# 2025-01-01), over the tables as views named after them; used to test the jobs.
+# IP is the client address rule of client_ip; the trim class is JavaScript's white space.
+_WS = r"[\t\n\x0B\f\r \x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{FEFF}]"
+_IP = f"""CASE WHEN coalesce(x_forwarded_for, '') <> ''
+            THEN regexp_replace(split_part(x_forwarded_for, ',', 1), '^{_WS}+|{_WS}+$', '', 'g')
+          WHEN coalesce(x_real_ip, '') <> '' THEN x_real_ip
+          WHEN coalesce(remote_addr, '') <> '' THEN remote_addr ELSE 'unknown' END"""
+_AGENT = "CASE WHEN coalesce(user_agent, '') <> '' THEN user_agent ELSE 'unknown' END"
+
+RESOLVE_CLIENTS_SQL = f"""
+SELECT DISTINCT ON (request_id) request_id, session_id, {_IP} AS ip, {_AGENT} AS user_agent FROM request_log
+"""
+
+UPSERT_SESSIONS_SQL = f"""
+WITH r AS (SELECT DISTINCT ON (request_id) * FROM request_log),
+     seen AS (SELECT session_id, min(ts) AS first_ts, max(ts) AS last_ts,
+                     arg_min({_IP}, (ts, request_id)) AS ip, arg_min({_AGENT}, (ts, request_id)) AS agent
+              FROM r GROUP BY session_id)
+SELECT coalesce(s.session_id, seen.session_id) AS session_id,
+       CASE WHEN s.session_id IS NOT NULL THEN s.ip_address ELSE seen.ip END AS ip_address,
+       CASE WHEN s.session_id IS NOT NULL THEN s.user_agent ELSE seen.agent END AS user_agent,
+       CASE WHEN s.session_id IS NOT NULL THEN s.created_at ELSE seen.first_ts END AS created_at,
+       CASE WHEN s.last_activity IS NULL THEN seen.last_ts WHEN seen.last_ts IS NULL THEN s.last_activity
+            ELSE greatest(s.last_activity, seen.last_ts) END AS last_activity
+FROM user_sessions s FULL OUTER JOIN seen ON s.session_id = seen.session_id
+"""
+
+SESSION_ACTIVITY_SQL = """
+WITH r AS (SELECT DISTINCT ON (request_id) * FROM request_log),
+     q AS (SELECT session_id, count(*) AS requests, count(*) FILTER (WHERE method <> 'GET') AS writes,
+                  min(ts) AS first_request, max(ts) AS last_request FROM r GROUP BY session_id),
+     a AS (SELECT session_id, count(*) AS changes FROM audit_log WHERE session_id IS NOT NULL GROUP BY session_id),
+     ids AS (SELECT session_id FROM q UNION SELECT session_id FROM a)
+SELECT ids.session_id, coalesce(requests, 0) AS requests, coalesce(writes, 0) AS writes, coalesce(changes, 0) AS changes,
+       first_request, last_request, ids.session_id IN (SELECT session_id FROM user_sessions WHERE session_id IS NOT NULL) AS known
+FROM ids LEFT JOIN q ON q.session_id = ids.session_id LEFT JOIN a ON a.session_id = ids.session_id
+"""
+
+SESSION_CHANGES_SQL = """
+SELECT a.session_id, a.id AS audit_id,
+       row_number() OVER (PARTITION BY a.session_id ORDER BY a.created_at DESC, a.id DESC) AS position,
+       a.action, a.record_id,
+       CASE WHEN a.table_name = 'mappings' THEN (SELECT source FROM mappings m WHERE m.id = a.record_id) END AS record_name,
+       a.created_at, count(*) OVER (PARTITION BY a.session_id) AS session_changes
+FROM audit_log a WHERE a.session_id IN (SELECT session_id FROM user_sessions)
+"""
+
+EXPIRE_SESSIONS_SQL = """
+SELECT s.session_id, s.last_activity,
+       (SELECT count(*) FROM audit_log a WHERE a.session_id = s.session_id) AS audit_rows,
+       (SELECT count(*) FROM import_batches b WHERE b.session_id = s.session_id) AS batches
+FROM user_sessions s WHERE s.last_activity < TIMESTAMP '2024-12-02 00:00:00'
+"""

@@ -1,9 +1,54 @@
-"""DuckDB statements of what the simpler jobs return, used to test them.
+"""DuckDB statements of what the jobs return, used to test them.
 
-Each statement reads the crosswalk tables as views named after the tables.
-The SQL lives beside the operators it checks; this module only gathers it.
+Each statement reads the crosswalk tables as views named after the tables
+and encodes the same parameters as the job in ``xwalk.plans``.  The SQL
+lives beside the operators it checks; this module only gathers it by job
+name.
 """
 
 from __future__ import annotations
 
-ORACLE_SQL: dict[str, str] = {}
+from xwalk.operators import audit_reports, batches, checks, data_sources, history, imports, listing, maintenance, sessions
+
+ORACLE_SQL: dict[str, str] = {
+    "active_mappings": listing.ACTIVE_MAPPINGS_SQL,
+    "list_mappings": listing.LIST_MAPPINGS_SQL,
+    "search_mappings_pattern": listing.SEARCH_MAPPINGS_PATTERN_SQL,
+    "search_mappings_literal": listing.SEARCH_MAPPINGS_LITERAL_SQL,
+    "list_deleted": listing.LIST_DELETED_SQL,
+    "list_targets": listing.LIST_TARGETS_SQL,
+    "source_statistics": data_sources.SOURCE_STATISTICS_SQL,
+    "validate_targets": checks.VALIDATE_TARGETS_SQL,
+    "validate_sources": checks.VALIDATE_SOURCES_SQL,
+    "check_unique_keys": checks.CHECK_UNIQUE_KEYS_SQL,
+    "check_references": checks.CHECK_REFERENCES_SQL,
+    "apply_defaults": checks.APPLY_DEFAULTS_SQL,
+    "find_duplicates": checks.FIND_DUPLICATES_SQL,
+    "unknown_targets": checks.UNKNOWN_TARGETS_SQL,
+    "mapping_coverage": checks.MAPPING_COVERAGE_SQL,
+    "batch_summary": batches.BATCH_SUMMARY_SQL,
+    "import_history": batches.IMPORT_HISTORY_SQL,
+    "batch_details": batches.BATCH_DETAILS_SQL,
+    "rollback_preview": batches.ROLLBACK_PREVIEW_SQL,
+    "batch_audit_activity": batches.BATCH_AUDIT_ACTIVITY_SQL,
+    "audit_summary": audit_reports.AUDIT_SUMMARY_SQL,
+    "audit_daily": audit_reports.AUDIT_DAILY_SQL,
+    "audit_count": audit_reports.AUDIT_COUNT_SQL,
+    "query_audit": audit_reports.QUERY_AUDIT_SQL,
+    "audit_timeline": audit_reports.AUDIT_TIMELINE_SQL,
+    "mapping_history": history.MAPPING_HISTORY_SQL,
+    "field_changes": history.FIELD_CHANGES_SQL,
+    "mappings_as_of": history.MAPPINGS_AS_OF_SQL,
+    "top_changed_mappings": history.TOP_CHANGED_MAPPINGS_SQL,
+    "resolve_clients": sessions.RESOLVE_CLIENTS_SQL,
+    "upsert_sessions": sessions.UPSERT_SESSIONS_SQL,
+    "session_activity": sessions.SESSION_ACTIVITY_SQL,
+    "session_changes": sessions.SESSION_CHANGES_SQL,
+    "expire_sessions": sessions.EXPIRE_SESSIONS_SQL,
+    "table_counts": maintenance.TABLE_COUNTS_SQL,
+    "purge_audit": maintenance.PURGE_AUDIT_SQL,
+    "cascade_deletes": maintenance.CASCADE_DELETES_SQL,
+    "classify_import": imports.CLASSIFY_IMPORT_SQL,
+    "import_dry_run": imports.IMPORT_DRY_RUN_SQL,
+    "import_rejects": imports.IMPORT_REJECTS_SQL,
+}
