@@ -11,7 +11,8 @@ aggregates and two-level lags rather than a sequential loop.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,13 +29,29 @@ from xwalk.sources.schemas import MAPPING_COLUMNS, MAPPINGS
 from xwalk.sources.tables import Tables
 
 
-@dataclass
 class Edit:
-    """The outcome of replaying one kind of edit: per-request results, next tables and new audit rows."""
+    """The outcome of replaying one kind of edit: per-request results, next tables and new audit rows.
 
-    result: DataFrame
-    tables: Tables
-    audit: DataFrame
+    The result is planned at once; the next tables and the audit rows are
+    planned on first use, so a caller that only reports outcomes does not pay
+    for numbering audit rows.
+    """
+
+    def __init__(self, result: DataFrame, build: Callable[[], tuple[Tables, DataFrame]]):
+        self.result = result
+        self._build = build
+
+    @cached_property
+    def _built(self) -> tuple[Tables, DataFrame]:
+        return self._build()
+
+    @property
+    def tables(self) -> Tables:
+        return self._built[0]
+
+    @property
+    def audit(self) -> DataFrame:
+        return self._built[1]
 
 
 def logged(requests: DataFrame, method: str, pattern: str) -> DataFrame:
@@ -163,24 +180,28 @@ def create_mappings(tables: Tables, requests: DataFrame, client_id: str = rules.
     ).withColumn("target", F.nullif(F.col("_sent"), F.lit("")))
     r = cut_lineage(r)
     result = r.select("request_id", "outcome", "source", "domain", "target", "status", "data_source")
-    base = max(high_water(m, "id"), high_water(tables.audit_log, "record_id"))
-    created = rank_within(r.where(F.col("outcome") == "created"), [F.col("ts"), F.col("request_id")], name="_n")
-    created = created.withColumns(
-        {
-            "id": F.col("_n") + F.lit(base),
-            "client_id": F.lit(client_id),
-            "created_at": _ts(),
-            "updated_at": _ts(),
-            "created_by": F.col("session_id"),
-            "updated_by": F.col("session_id"),
-            "deleted_at": F.lit(None).cast("timestamp_ntz"),
-            "deleted_by": F.lit(None).cast("string"),
-            "import_batch_id": F.lit(None).cast("bigint"),
-        }
-    )
-    new_rows = created.select(*MAPPING_COLUMNS)
-    audit = number_audit(change_rows(created, "INSERT", None, image(), F.col("body.change_reason")), tables)
-    return Edit(result, tables.replace(mappings=m.unionByName(new_rows), audit_log=tables.audit_log.unionByName(audit)), audit)
+
+    def build() -> tuple[Tables, DataFrame]:
+        base = max(high_water(m, "id"), high_water(tables.audit_log, "record_id"))
+        created = rank_within(r.where(F.col("outcome") == "created"), [F.col("ts"), F.col("request_id")], name="_n")
+        created = created.withColumns(
+            {
+                "id": F.col("_n") + F.lit(base),
+                "client_id": F.lit(client_id),
+                "created_at": _ts(),
+                "updated_at": _ts(),
+                "created_by": F.col("session_id"),
+                "updated_by": F.col("session_id"),
+                "deleted_at": F.lit(None).cast("timestamp_ntz"),
+                "deleted_by": F.lit(None).cast("string"),
+                "import_batch_id": F.lit(None).cast("bigint"),
+            }
+        )
+        new_rows = created.select(*MAPPING_COLUMNS)
+        audit = number_audit(change_rows(created, "INSERT", None, image(), F.col("body.change_reason")), tables)
+        return tables.replace(mappings=m.unionByName(new_rows), audit_log=tables.audit_log.unionByName(audit)), audit
+
+    return Edit(result, build)
 
 
 # ---------------------------------------------------------------- single and bulk target edits
@@ -230,10 +251,14 @@ def update_targets(tables: Tables, requests: DataFrame, client_id: str = rules.D
     ).withColumn("new_target", F.when(F.col("outcome") == "updated", sent))
     r = cut_lineage(r)
     result = r.select("request_id", F.col("path_id").alias("mapping_id"), "outcome", "new_target")
-    edits = r.where(F.col("outcome") == "updated")
-    reason = _reason_or(F.col("body.change_reason"), F.lit(None).cast("string"))
-    nxt, audit = _target_chain(m, edits, tables, reason)
-    return Edit(result, tables.replace(mappings=nxt, audit_log=tables.audit_log.unionByName(audit)), audit)
+
+    def build() -> tuple[Tables, DataFrame]:
+        edits = r.where(F.col("outcome") == "updated")
+        reason = _reason_or(F.col("body.change_reason"), F.lit(None).cast("string"))
+        nxt, audit = _target_chain(m, edits, tables, reason)
+        return tables.replace(mappings=nxt, audit_log=tables.audit_log.unionByName(audit)), audit
+
+    return Edit(result, build)
 
 
 def _bulk_selection(requests: DataFrame, m: DataFrame, client_id: str) -> DataFrame:
@@ -281,10 +306,14 @@ def bulk_update(tables: Tables, requests: DataFrame, client_id: str = rules.DEFA
     ).withColumn("rows", F.when(F.col("outcome") == "updated", F.coalesce(F.col("_rows"), F.lit(0))).otherwise(F.lit(0)))
     r = cut_lineage(r)
     result = r.select("request_id", "outcome", F.col("rows").cast("bigint").alias("rows"), "reason")
-    applied = sel.join(r.where(F.col("outcome") == "updated").select("request_id", "reason"), "request_id")
-    edits = applied.withColumn("new_target", F.col("body.target"))
-    nxt, audit = _target_chain(m, edits, tables, F.col("reason"))
-    return Edit(result, tables.replace(mappings=nxt, audit_log=tables.audit_log.unionByName(audit)), audit)
+
+    def build() -> tuple[Tables, DataFrame]:
+        applied = sel.join(r.where(F.col("outcome") == "updated").select("request_id", "reason"), "request_id")
+        edits = applied.withColumn("new_target", F.col("body.target"))
+        nxt, audit = _target_chain(m, edits, tables, F.col("reason"))
+        return tables.replace(mappings=nxt, audit_log=tables.audit_log.unionByName(audit)), audit
+
+    return Edit(result, build)
 
 
 # ---------------------------------------------------------------- delete and restore of single mappings
@@ -293,17 +322,24 @@ def bulk_update(tables: Tables, requests: DataFrame, client_id: str = rules.DEFA
 def _one_change_per_row(
     tables: Tables, r: DataFrame, eligible: Column, set_cols: dict[str, Column], reason: Column, result_cols: list[Column],
     outcome_hit: str, outcome_miss: str,
-) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Shared shape of edits where the first eligible request per row changes it and later ones miss."""
+) -> tuple[DataFrame, Callable[[], tuple[Tables, DataFrame]]]:
+    """Shared shape of edits where the first eligible request per row changes it and later ones miss.
+
+    Returns the per-request result and a builder of the next tables and audit rows.
+    """
     r = first_eligible(r, ["path_id"], F.coalesce(eligible, F.lit(False)), "_hit")
     r = r.withColumn("outcome", F.when(F.col("_hit"), F.lit(outcome_hit)).otherwise(F.lit(outcome_miss)))
     r = cut_lineage(r)
-    hits = r.where(F.col("_hit"))
-    changes = hits.select(F.col("path_id").alias("id"), F.struct(*[v.alias(k) for k, v in set_cols.items()]).alias("_set"))
-    nxt = set_fields(tables.mappings, changes)
-    new = image("_row", **set_cols)
-    audit = number_audit(change_rows(hits, "UPDATE", F.col("_row"), new, reason), tables)
-    return r.select(*result_cols), nxt, audit
+
+    def build() -> tuple[Tables, DataFrame]:
+        hits = r.where(F.col("_hit"))
+        changes = hits.select(F.col("path_id").alias("id"), F.struct(*[v.alias(k) for k, v in set_cols.items()]).alias("_set"))
+        nxt = set_fields(tables.mappings, changes)
+        new = image("_row", **set_cols)
+        audit = number_audit(change_rows(hits, "UPDATE", F.col("_row"), new, reason), tables)
+        return tables.replace(mappings=nxt, audit_log=tables.audit_log.unionByName(audit)), audit
+
+    return r.select(*result_cols), build
 
 
 def soft_delete(tables: Tables, requests: DataFrame, client_id: str = rules.DEFAULT_CLIENT) -> Edit:
@@ -320,10 +356,9 @@ def soft_delete(tables: Tables, requests: DataFrame, client_id: str = rules.DEFA
         "updated_by": F.col("session_id"),
     }
     reason = _reason_or(decode_query_value(query_param(F.col("path"), "changeReason")), F.lit("User deletion"))
-    result, nxt, audit = _one_change_per_row(
+    return Edit(*_one_change_per_row(
         tables, r, live, sets, reason, ["request_id", F.col("path_id").alias("mapping_id"), "outcome"], "deleted", "not_found"
-    )
-    return Edit(result, tables.replace(mappings=nxt, audit_log=tables.audit_log.unionByName(audit)), audit)
+    ))
 
 
 def restore_mappings(tables: Tables, requests: DataFrame, client_id: str = rules.DEFAULT_CLIENT) -> Edit:
@@ -337,11 +372,10 @@ def restore_mappings(tables: Tables, requests: DataFrame, client_id: str = rules
         "updated_at": _ts(),
         "updated_by": F.col("session_id"),
     }
-    result, nxt, audit = _one_change_per_row(
+    return Edit(*_one_change_per_row(
         tables, r, deleted, sets, F.lit("Restore deleted mapping"),
         ["request_id", F.col("path_id").alias("mapping_id"), "outcome"], "restored", "not_found",
-    )
-    return Edit(result, tables.replace(mappings=nxt, audit_log=tables.audit_log.unionByName(audit)), audit)
+    ))
 
 
 def hard_delete(tables: Tables, requests: DataFrame, client_id: str = rules.DEFAULT_CLIENT) -> Edit:
@@ -360,16 +394,16 @@ def hard_delete(tables: Tables, requests: DataFrame, client_id: str = rules.DEFA
     )
     r = cut_lineage(r)
     result = r.select("request_id", F.col("path_id").alias("mapping_id"), "outcome", "links")
-    gone = r.where(F.col("_hit")).select(F.col("path_id").alias("id"))
-    nxt = tables.mappings.join(gone, "id", "left_anti")
-    next_links = tables.import_batch_mappings.join(gone.withColumnRenamed("id", "mapping_id"), "mapping_id", "left_anti")
-    reason = _reason_or(decode_query_value(query_param(F.col("path"), "changeReason")), F.lit("User deletion"))
-    audit = number_audit(change_rows(r.where(F.col("_hit")), "DELETE", F.col("_row"), None, reason), tables)
-    return Edit(
-        result,
-        tables.replace(mappings=nxt, import_batch_mappings=next_links, audit_log=tables.audit_log.unionByName(audit)),
-        audit,
-    )
+
+    def build() -> tuple[Tables, DataFrame]:
+        gone = r.where(F.col("_hit")).select(F.col("path_id").alias("id"))
+        nxt = tables.mappings.join(gone, "id", "left_anti")
+        next_links = tables.import_batch_mappings.join(gone.withColumnRenamed("id", "mapping_id"), "mapping_id", "left_anti")
+        reason = _reason_or(decode_query_value(query_param(F.col("path"), "changeReason")), F.lit("User deletion"))
+        audit = number_audit(change_rows(r.where(F.col("_hit")), "DELETE", F.col("_row"), None, reason), tables)
+        return tables.replace(mappings=nxt, import_batch_mappings=next_links, audit_log=tables.audit_log.unionByName(audit)), audit
+
+    return Edit(result, build)
 
 
 # ---------------------------------------------------------------- data sources
@@ -399,16 +433,20 @@ def delete_source(tables: Tables, requests: DataFrame) -> Edit:
     )
     r = cut_lineage(r)
     result = r.select("request_id", "name", "outcome", "rows")
-    hits = r.where(F.col("_hit")).select("name", "ts", "session_id", "ip", "request_id")
-    touched = live.join(hits, live["data_source"] == hits["name"]).select(
-        image().alias("_row"), "name", "ts", "session_id", "ip", "request_id", F.col("id")
-    )
-    sets = {"deleted_at": _ts(), "deleted_by": F.col("session_id"), "status": F.lit("inactive")}
-    changes = touched.select("id", F.struct(*[v.alias(k) for k, v in sets.items()]).alias("_set"))
-    nxt = set_fields(m, changes)
-    reason = F.concat(F.lit("Delete data source: "), F.col("name"))
-    audit = number_audit(change_rows(touched, "UPDATE", F.col("_row"), image("_row", **sets), reason), tables)
-    return Edit(result, tables.replace(mappings=nxt, audit_log=tables.audit_log.unionByName(audit)), audit)
+
+    def build() -> tuple[Tables, DataFrame]:
+        hits = r.where(F.col("_hit")).select("name", "ts", "session_id", "ip", "request_id")
+        touched = live.join(hits, live["data_source"] == hits["name"]).select(
+            image().alias("_row"), "name", "ts", "session_id", "ip", "request_id", F.col("id")
+        )
+        sets = {"deleted_at": _ts(), "deleted_by": F.col("session_id"), "status": F.lit("inactive")}
+        changes = touched.select("id", F.struct(*[v.alias(k) for k, v in sets.items()]).alias("_set"))
+        nxt = set_fields(m, changes)
+        reason = F.concat(F.lit("Delete data source: "), F.col("name"))
+        audit = number_audit(change_rows(touched, "UPDATE", F.col("_row"), image("_row", **sets), reason), tables)
+        return tables.replace(mappings=nxt, audit_log=tables.audit_log.unionByName(audit)), audit
+
+    return Edit(result, build)
 
 
 def restore_source(tables: Tables, name: str, now, session_id: str, ip_address: str | None = None) -> Edit:
@@ -447,9 +485,13 @@ def restore_source(tables: Tables, name: str, now, session_id: str, ip_address:
         _ts().alias("updated_at"),
         F.col("session_id").alias("updated_by"),
     )
-    reason = F.lit(f"Restore data source: {name}")
-    audit = number_audit(change_rows(ctx, "UPDATE", F.col("_row"), image("_row", **sets), reason), tables)
-    return Edit(result, tables.replace(mappings=nxt, audit_log=tables.audit_log.unionByName(audit)), audit)
+
+    def build() -> tuple[Tables, DataFrame]:
+        reason = F.lit(f"Restore data source: {name}")
+        audit = number_audit(change_rows(ctx, "UPDATE", F.col("_row"), image("_row", **sets), reason), tables)
+        return tables.replace(mappings=nxt, audit_log=tables.audit_log.unionByName(audit)), audit
+
+    return Edit(result, build)
 
 
 def merge_steps(requests: DataFrame, names: DataFrame, max_rounds: int = 10_000) -> tuple[DataFrame, DataFrame]:
@@ -524,20 +566,24 @@ def merge_sources(tables: Tables, requests: DataFrame) -> Edit:
     )
     nxt = set_fields(m, sets)
     result = rows.select("id", F.col("cur").alias("data_source"), F.col("relabels").cast("bigint").alias("relabels"))
-    steps = previous_value(
-        steps, ["d0"], [], "seq", F.struct(_ts().alias("at"), F.col("session_id").alias("by")), "_prev"
-    )
-    per_row = rows.select("d0", "id", "_row").join(steps, "d0")
-    prev = F.col("_prev")
-    old = image(
-        "_row",
-        data_source=F.col("from_name"),
-        updated_at=F.when(prev.isNotNull(), prev.at).otherwise(F.col("_row.updated_at")),
-        updated_by=F.when(prev.isNotNull(), prev.by).otherwise(F.col("_row.updated_by")),
-    )
-    new = image("_row", data_source=F.col("to_name"), updated_at=_ts(), updated_by=F.col("session_id"))
-    audit = number_audit(change_rows(per_row, "UPDATE", old, new, F.col("reason")), tables)
-    return Edit(result, tables.replace(mappings=nxt, audit_log=tables.audit_log.unionByName(audit)), audit)
+
+    def build() -> tuple[Tables, DataFrame]:
+        steps = previous_value(
+            steps, ["d0"], [], "seq", F.struct(_ts().alias("at"), F.col("session_id").alias("by")), "_prev"
+        )
+        per_row = rows.select("d0", "id", "_row").join(steps, "d0")
+        prev = F.col("_prev")
+        old = image(
+            "_row",
+            data_source=F.col("from_name"),
+            updated_at=F.when(prev.isNotNull(), prev.at).otherwise(F.col("_row.updated_at")),
+            updated_by=F.when(prev.isNotNull(), prev.by).otherwise(F.col("_row.updated_by")),
+        )
+        new = image("_row", data_source=F.col("to_name"), updated_at=_ts(), updated_by=F.col("session_id"))
+        audit = number_audit(change_rows(per_row, "UPDATE", old, new, F.col("reason")), tables)
+        return tables.replace(mappings=nxt, audit_log=tables.audit_log.unionByName(audit)), audit
+
+    return Edit(result, build)
 
 
 # ---------------------------------------------------------------- undo from the audit log
@@ -586,19 +632,23 @@ def revert_updates(tables: Tables, requests: DataFrame) -> Edit:
         "outcome",
         *[F.when(ok, F.col(f"_old.{c}")).alias(c) for c in _REVERTED],
     )
-    edits = rank_within(r.where(ok), [F.col("ts"), F.col("request_id")], name="seq")
-    values = F.struct(*[F.col(f"_old.{c}").alias(c) for c in _REVERTED], _ts().alias("updated_at"), F.col("session_id").alias("updated_by"))
-    edits = previous_value(edits.withColumn("_vals", values), ["_record"], [], "seq", F.col("_vals"), "_prev")
-    edits = edits.join(m.select(F.col("id").alias("_record"), image().alias("_row")), "_record")
-    prev = F.col("_prev")
-    fields = _REVERTED + ["updated_at", "updated_by"]
-    old = image("_row", **{c: F.when(prev.isNotNull(), prev.getField(c)).otherwise(F.col(f"_row.{c}")) for c in fields})
-    new = image("_row", **{c: F.col(f"_vals.{c}") for c in fields})
-    reason = F.concat(F.lit("Rollback to audit #"), F.col("path_id").cast("string"))
-    audit = number_audit(change_rows(edits, "UPDATE", old, new, reason), tables)
-    last = edits.groupBy(F.col("_record").alias("id")).agg(F.max_by("_vals", F.col("order")).alias("_set"))
-    nxt = set_fields(m, last)
-    return Edit(result, tables.replace(mappings=nxt, audit_log=tables.audit_log.unionByName(audit)), audit)
+
+    def build() -> tuple[Tables, DataFrame]:
+        edits = rank_within(r.where(ok), [F.col("ts"), F.col("request_id")], name="seq")
+        values = F.struct(*[F.col(f"_old.{c}").alias(c) for c in _REVERTED], _ts().alias("updated_at"), F.col("session_id").alias("updated_by"))
+        edits = previous_value(edits.withColumn("_vals", values), ["_record"], [], "seq", F.col("_vals"), "_prev")
+        edits = edits.join(m.select(F.col("id").alias("_record"), image().alias("_row")), "_record")
+        prev = F.col("_prev")
+        fields = _REVERTED + ["updated_at", "updated_by"]
+        old = image("_row", **{c: F.when(prev.isNotNull(), prev.getField(c)).otherwise(F.col(f"_row.{c}")) for c in fields})
+        new = image("_row", **{c: F.col(f"_vals.{c}") for c in fields})
+        reason = F.concat(F.lit("Rollback to audit #"), F.col("path_id").cast("string"))
+        audit = number_audit(change_rows(edits, "UPDATE", old, new, reason), tables)
+        last = edits.groupBy(F.col("_record").alias("id")).agg(F.max_by("_vals", F.col("order")).alias("_set"))
+        nxt = set_fields(m, last)
+        return tables.replace(mappings=nxt, audit_log=tables.audit_log.unionByName(audit)), audit
+
+    return Edit(result, build)
 
 
 def undo_deletes(tables: Tables, requests: DataFrame) -> Edit:
@@ -634,27 +684,31 @@ def undo_deletes(tables: Tables, requests: DataFrame) -> Edit:
         F.when(hit, F.col("_status")).alias("status"),
         F.when(hit, F.col("_data_source")).alias("data_source"),
     )
-    restored = r.where(hit).select(
-        "*",
-        F.col("_record").alias("id"),
-        F.col("_client_id").alias("client_id"),
-        old.source.alias("source"),
-        old.target.alias("target"),
-        old.domain.alias("domain"),
-        F.col("_status").alias("status"),
-        F.col("_data_source").alias("data_source"),
-        old.created_at.alias("created_at"),
-        _ts().alias("updated_at"),
-        old.created_by.alias("created_by"),
-        F.col("session_id").alias("updated_by"),
-        F.lit(None).cast("timestamp_ntz").alias("deleted_at"),
-        F.lit(None).cast("string").alias("deleted_by"),
-        F.lit(None).cast("bigint").alias("import_batch_id"),
-    )
-    new_rows = restored.select(*MAPPING_COLUMNS)
-    reason = F.concat(F.lit("Rollback to audit #"), F.col("path_id").cast("string"))
-    audit = number_audit(change_rows(restored, "INSERT", None, image(), reason), tables)
-    return Edit(result, tables.replace(mappings=m.unionByName(new_rows), audit_log=tables.audit_log.unionByName(audit)), audit)
+
+    def build() -> tuple[Tables, DataFrame]:
+        restored = r.where(hit).select(
+            "*",
+            F.col("_record").alias("id"),
+            F.col("_client_id").alias("client_id"),
+            old.source.alias("source"),
+            old.target.alias("target"),
+            old.domain.alias("domain"),
+            F.col("_status").alias("status"),
+            F.col("_data_source").alias("data_source"),
+            old.created_at.alias("created_at"),
+            _ts().alias("updated_at"),
+            old.created_by.alias("created_by"),
+            F.col("session_id").alias("updated_by"),
+            F.lit(None).cast("timestamp_ntz").alias("deleted_at"),
+            F.lit(None).cast("string").alias("deleted_by"),
+            F.lit(None).cast("bigint").alias("import_batch_id"),
+        )
+        new_rows = restored.select(*MAPPING_COLUMNS)
+        reason = F.concat(F.lit("Rollback to audit #"), F.col("path_id").cast("string"))
+        audit = number_audit(change_rows(restored, "INSERT", None, image(), reason), tables)
+        return tables.replace(mappings=m.unionByName(new_rows), audit_log=tables.audit_log.unionByName(audit)), audit
+
+    return Edit(result, build)
 
 
 # ---------------------------------------------------------------- import batches
@@ -688,28 +742,28 @@ def rollback_batches(tables: Tables, requests: DataFrame) -> Edit:
     )
     r = cut_lineage(r)
     result = r.select("request_id", F.col("path_id").alias("batch_id"), "outcome", "rows")
-    hits = r.where(F.col("_hit")).select("path_id", "ts", "session_id", "ip", "request_id")
-    touched = live.join(hits, live["import_batch_id"] == hits["path_id"]).select(
-        image().alias("_row"), "id", "path_id", "ts", "session_id", "ip", "request_id"
-    )
-    sets = {"deleted_at": _ts(), "deleted_by": F.col("session_id"), "status": F.lit("inactive")}
-    nxt = set_fields(m, touched.select("id", F.struct(*[v.alias(k) for k, v in sets.items()]).alias("_set")))
-    marks = hits.select(F.col("path_id").alias("id"), _ts().alias("_at"), F.col("session_id").alias("_by"))
-    b = batches.join(marks, "id", "left")
-    next_batches = b.withColumns(
-        {
-            "status": F.when(F.col("_at").isNotNull(), F.lit("rolled_back")).otherwise(F.col("status")),
-            "deleted_at": F.coalesce("_at", "deleted_at"),
-            "deleted_by": F.when(F.col("_at").isNotNull(), F.col("_by")).otherwise(F.col("deleted_by")),
-        }
-    ).select(*batches.columns)
-    reason = F.concat(F.lit("Rollback import batch "), F.col("path_id").cast("string"))
-    audit = number_audit(change_rows(touched, "UPDATE", F.col("_row"), image("_row", **sets), reason), tables)
-    return Edit(
-        result,
-        tables.replace(mappings=nxt, import_batches=next_batches, audit_log=tables.audit_log.unionByName(audit)),
-        audit,
-    )
+
+    def build() -> tuple[Tables, DataFrame]:
+        hits = r.where(F.col("_hit")).select("path_id", "ts", "session_id", "ip", "request_id")
+        touched = live.join(hits, live["import_batch_id"] == hits["path_id"]).select(
+            image().alias("_row"), "id", "path_id", "ts", "session_id", "ip", "request_id"
+        )
+        sets = {"deleted_at": _ts(), "deleted_by": F.col("session_id"), "status": F.lit("inactive")}
+        nxt = set_fields(m, touched.select("id", F.struct(*[v.alias(k) for k, v in sets.items()]).alias("_set")))
+        marks = hits.select(F.col("path_id").alias("id"), _ts().alias("_at"), F.col("session_id").alias("_by"))
+        b = batches.join(marks, "id", "left")
+        next_batches = b.withColumns(
+            {
+                "status": F.when(F.col("_at").isNotNull(), F.lit("rolled_back")).otherwise(F.col("status")),
+                "deleted_at": F.coalesce("_at", "deleted_at"),
+                "deleted_by": F.when(F.col("_at").isNotNull(), F.col("_by")).otherwise(F.col("deleted_by")),
+            }
+        ).select(*batches.columns)
+        reason = F.concat(F.lit("Rollback import batch "), F.col("path_id").cast("string"))
+        audit = number_audit(change_rows(touched, "UPDATE", F.col("_row"), image("_row", **sets), reason), tables)
+        return tables.replace(mappings=nxt, import_batches=next_batches, audit_log=tables.audit_log.unionByName(audit)), audit
+
+    return Edit(result, build)
 
 
 def purge_batches(tables: Tables, requests: DataFrame) -> Edit:
@@ -748,21 +802,21 @@ def purge_batches(tables: Tables, requests: DataFrame) -> Edit:
         F.when(F.col("_hit"), F.coalesce(F.col("_n"), F.lit(0))).otherwise(F.lit(0)).cast("bigint").alias("rows"),
         F.coalesce(F.col("_links"), F.lit(0)).cast("bigint").alias("links"),
     )
-    gone_batches = purges.select(F.col("path_id").alias("id"))
-    removed = m.join(
-        r.where(F.col("_hit")).select(F.col("path_id").alias("import_batch_id"), "ts", "session_id", "ip", "request_id"),
-        "import_batch_id",
-    )
-    reason = F.concat(F.lit("Rollback import batch "), F.col("import_batch_id").cast("string"))
-    audit = number_audit(change_rows(removed.withColumn("_row", image()), "DELETE", F.col("_row"), None, reason), tables)
-    next_links = lk.where(F.col("_by").isNull()).select(*links.columns)
-    return Edit(
-        result,
-        tables.replace(
+
+    def build() -> tuple[Tables, DataFrame]:
+        gone_batches = purges.select(F.col("path_id").alias("id"))
+        removed = m.join(
+            r.where(F.col("_hit")).select(F.col("path_id").alias("import_batch_id"), "ts", "session_id", "ip", "request_id"),
+            "import_batch_id",
+        )
+        reason = F.concat(F.lit("Rollback import batch "), F.col("import_batch_id").cast("string"))
+        audit = number_audit(change_rows(removed.withColumn("_row", image()), "DELETE", F.col("_row"), None, reason), tables)
+        next_links = lk.where(F.col("_by").isNull()).select(*links.columns)
+        return tables.replace(
             mappings=m.join(removed.select("id"), "id", "left_anti"),
             import_batches=batches.join(gone_batches, "id", "left_anti"),
             import_batch_mappings=next_links,
             audit_log=tables.audit_log.unionByName(audit),
-        ),
-        audit,
-    )
+        ), audit
+
+    return Edit(result, build)
