@@ -568,10 +568,10 @@ def merge_sources(tables: Tables, requests: DataFrame) -> Edit:
     result = rows.select("id", F.col("cur").alias("data_source"), F.col("relabels").cast("bigint").alias("relabels"))
 
     def build() -> tuple[Tables, DataFrame]:
-        steps = previous_value(
+        chained = previous_value(
             steps, ["d0"], [], "seq", F.struct(_ts().alias("at"), F.col("session_id").alias("by")), "_prev"
         )
-        per_row = rows.select("d0", "id", "_row").join(steps, "d0")
+        per_row = rows.select("d0", "id", "_row").join(chained, "d0")
         prev = F.col("_prev")
         old = image(
             "_row",
