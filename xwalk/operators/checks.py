@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from xwalk.functions import rules
 from xwalk.functions.rules import format_hint, is_blank, target_error
+from xwalk.operators.ordering import join_null_safe
 from xwalk.operators.requests import distinct_requests
 
 
@@ -167,27 +168,62 @@ def apply_defaults(m: DataFrame) -> DataFrame:
     )
 
 
-def live_keys(m: DataFrame, client_id: str) -> DataFrame:
-    """Per exact business key of a tenant's live rows: the lowest id and the number of rows."""
-    return (
-        m.where(F.col("deleted_at").isNull() & (F.col("client_id") == client_id))
-        .groupBy("source", "domain")
-        .agg(F.min("id").alias("existing_id"), F.count(F.lit(1)).alias("matches"))
+def find_duplicates(
+    requests: DataFrame,
+    m: DataFrame,
+    client_id: str = "default",
+    include_deleted: bool = False,
+    exclude_self: bool = False,
+) -> DataFrame:
+    """Create requests whose exact (source, domain) already has a mapping in the tenant.
+
+    By default only live rows count.  ``include_deleted`` counts
+    soft-deleted rows too; ``exclude_self`` ignores a stored row whose id
+    equals the request body's first id (an edit checking against itself).
+    The stored keys are aggregated before the join when no id is excluded, so
+    each request meets at most one row and a heavily repeated key does not
+    fan out.
+    """
+    r = create_requests(requests).select(
+        "request_id",
+        F.col("body.source").alias("source"),
+        F.col("body.domain").alias("domain"),
+        F.get(F.col("body.ids"), 0).alias("_self"),
+    )
+    r = r.where((F.col("source") != "") & (F.col("domain") != ""))
+    rows = m.where(F.col("client_id") == client_id)
+    if not include_deleted:
+        rows = rows.where(F.col("deleted_at").isNull())
+    if not exclude_self:
+        keys = rows.groupBy("source", "domain").agg(F.min("id").alias("existing_id"), F.count(F.lit(1)).alias("matches"))
+        return r.join(keys, ["source", "domain"], "inner").select("request_id", "source", "domain", "existing_id", "matches")
+    pairs = r.join(rows.select("source", "domain", "id"), ["source", "domain"], "inner").where(
+        F.col("_self").isNull() | (F.col("id") != F.col("_self"))
+    )
+    return pairs.groupBy("request_id", "source", "domain").agg(
+        F.min("id").alias("existing_id"), F.count(F.lit(1)).alias("matches")
     )
 
 
-def find_duplicates(requests: DataFrame, m: DataFrame, client_id: str = "default") -> DataFrame:
-    """Create requests whose exact (source, domain) already has a live mapping in the tenant.
+def near_duplicate_sources(m: DataFrame) -> DataFrame:
+    """Live source spellings of a tenant and domain that differ only by case or white space.
 
-    The stored keys are aggregated before the join, so each request meets at
-    most one row and a heavily repeated key does not fan out.
+    Sources are compared after lower-casing, trimming and collapsing runs of
+    white space.  One row per exact spelling in a group with two or more
+    spellings: the normalised form, the spelling, its live rows and the
+    number of spellings in the group.  Aggregates only, so a common spelling
+    costs partial counts.
     """
-    r = create_requests(requests).select(
-        "request_id", F.col("body.source").alias("source"), F.col("body.domain").alias("domain")
+    live = m.where(F.col("deleted_at").isNull())
+    norm = F.regexp_replace(F.lower(F.trim(F.regexp_replace("source", r"\s+", " "))), r"\s+", " ")
+    spellings = live.groupBy("client_id", "domain", norm.alias("normalized"), "source").agg(
+        F.count(F.lit(1)).alias("rows")
     )
-    r = r.where((F.col("source") != "") & (F.col("domain") != ""))
-    return r.join(live_keys(m, client_id), ["source", "domain"], "inner").select(
-        "request_id", "source", "domain", "existing_id", "matches"
+    groups = spellings.groupBy("client_id", "domain", "normalized").agg(F.count(F.lit(1)).alias("spellings")).where(
+        F.col("spellings") > 1
+    )
+    return join_null_safe(spellings, groups, ["client_id", "domain", "normalized"]).select(
+        "client_id", "domain", "normalized", "source", "rows", "spellings"
     )
 
 
@@ -335,3 +371,13 @@ SELECT client_id, domain, count(*) AS mappings,
                         AND EXISTS (SELECT 1 FROM targets c WHERE c.client_id = m.client_id AND c.domain = m.domain AND c.code = m.target)) AS in_catalog
 FROM mappings m WHERE deleted_at IS NULL GROUP BY client_id, domain
 """
+
+NEAR_DUPLICATE_SOURCES_SQL = """
+WITH s AS (
+  SELECT client_id, domain, regexp_replace(lower(trim(regexp_replace(source, '\\s+', ' ', 'g'))), '\\s+', ' ', 'g') AS normalized,
+         source, count(*) AS rows
+  FROM mappings WHERE deleted_at IS NULL GROUP BY ALL
+)
+SELECT client_id, domain, normalized, source, rows, count(*) OVER (PARTITION BY client_id, domain, normalized) AS spellings
+FROM s QUALIFY spellings > 1
+"""

@@ -820,3 +820,47 @@ def purge_batches(tables: Tables, requests: DataFrame) -> Edit:
         ), audit
 
     return Edit(result, build)
+
+
+# ---------------------------------------------------------------- clearing
+
+
+def clear_mappings(tables: Tables, requests: DataFrame) -> Edit:
+    """Apply DELETE /api/sources/sample: hard-delete every mapping of every tenant, each one audited.
+
+    Only clears are applied, so the first request removes every stored row
+    and later ones find nothing.  Links of removed mappings cascade; batches
+    stay.  Reason 'Clear all data'.
+    """
+    m, links = tables.mappings, tables.import_batch_mappings
+    r = logged(requests, "DELETE", r"\A/api/sources/sample\z")
+    r = r.withColumn("_k", F.lit(0))
+    r = first_eligible(r, ["_k"], F.lit(True), "_hit").drop("_k")
+    totals = m.agg(F.count(F.lit(1)).alias("_n")).unionByName(
+        links.agg((-F.count(F.lit(1))).alias("_n"))
+    )
+    counts = totals.agg(
+        F.sum(F.when(F.col("_n") >= 0, F.col("_n"))).alias("_rows"), (-F.sum(F.when(F.col("_n") < 0, F.col("_n")))).alias("_links")
+    )
+    r = cut_lineage(r.withColumn("_one", F.lit(1)).join(F.broadcast(counts.withColumn("_one", F.lit(1))), "_one", "left").drop("_one"))
+    result = r.select(
+        "request_id",
+        F.when(F.col("_hit"), F.lit("cleared")).otherwise(F.lit("empty")).alias("outcome"),
+        F.when(F.col("_hit"), F.coalesce("_rows", F.lit(0))).otherwise(F.lit(0)).cast("bigint").alias("rows"),
+        F.when(F.col("_hit"), F.coalesce("_links", F.lit(0))).otherwise(F.lit(0)).cast("bigint").alias("links"),
+    )
+
+    def build() -> tuple[Tables, DataFrame]:
+        hit = r.where(F.col("_hit")).select("ts", "session_id", "ip", "request_id")
+        first = hit.withColumn("_one", F.lit(1))
+        removed = m.select(image().alias("_row"), F.lit(1).alias("_one")).join(F.broadcast(first), "_one").drop("_one")
+        audit = number_audit(change_rows(removed, "DELETE", F.col("_row"), None, F.lit("Clear all data")), tables)
+        cleared = hit.limit(1).count() > 0
+        nxt = tables.replace(
+            mappings=m.limit(0) if cleared else m,
+            import_batch_mappings=links.limit(0) if cleared else links,
+            audit_log=tables.audit_log.unionByName(audit),
+        )
+        return nxt, audit
+
+    return Edit(result, build)

@@ -128,3 +128,8 @@ def save_tables(spark: SparkSession, root: str, out_root: str | None = None) ->
     """Load the six stored tables with their schemas and write them as a new complete snapshot."""
     target = out_root or f"{ensure_checkpoint_dir(spark)}/snapshot-{uuid.uuid4().hex}"
     return tables_io.save_tables(load_tables(spark, root), target)
+
+
+def near_duplicate_sources(spark: SparkSession, root: str) -> DataFrame:
+    """Live source spellings that differ only by case or white space within a tenant and domain."""
+    return checks.near_duplicate_sources(_m(spark, root))

@@ -78,3 +78,8 @@ def purge_batches(spark: SparkSession, root: str) -> DataFrame:
 def write_edit(edit: edits.Edit, out_root: str) -> DataFrame:
     """Store the tables an edit leaves behind as a new snapshot root; returns rows written per table."""
     return save_tables(edit.tables, out_root)
+
+
+def clear_mappings(spark: SparkSession, root: str) -> DataFrame:
+    """Apply logged clears of all data: the first removes every mapping (audited) and its links."""
+    return edits.clear_mappings(*_args(spark, root)).result

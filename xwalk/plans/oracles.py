@@ -26,6 +26,7 @@ ORACLE_SQL: dict[str, str] = {
     "find_duplicates": checks.FIND_DUPLICATES_SQL,
     "unknown_targets": checks.UNKNOWN_TARGETS_SQL,
     "mapping_coverage": checks.MAPPING_COVERAGE_SQL,
+    "near_duplicate_sources": checks.NEAR_DUPLICATE_SOURCES_SQL,
     "batch_summary": batches.BATCH_SUMMARY_SQL,
     "import_history": batches.IMPORT_HISTORY_SQL,
     "batch_details": batches.BATCH_DETAILS_SQL,
