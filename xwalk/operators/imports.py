@@ -20,6 +20,7 @@ batch rows, lineage links, audit rows, rejects and the per-file reply.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -513,16 +514,52 @@ def batch_rows(batches: DataFrame) -> DataFrame:
     ).select(*BATCH_COLUMNS)
 
 
-@dataclass
 class ImportResult:
-    """Everything an import produces, as lazily planned DataFrames over one materialised classification."""
+    """Everything an import produces, planned over one materialised classification.
+
+    Batch rows, the reply and the rejects are planned at once; the key
+    summary behind the next tables, lineage and audit rows is built on first
+    use, so a caller asking only for batch rows does not pay for it.
+    """
 
-    batches: DataFrame
-    report: DataFrame
-    rejects: DataFrame
-    lineage: DataFrame
-    audit: DataFrame
-    tables: Tables
+    def __init__(self, tables: Tables, plan: ImportPlan, client_id: str):
+        self._tables = tables
+        self.plan = plan
+        self._client_id = client_id
+        self.batches = import_batches(plan)
+        self.report = import_report(plan)
+        self.rejects = import_rejects(plan.classified)
+
+    @cached_property
+    def keys(self) -> DataFrame:
+        t = self._tables
+        mapping_base = max(high_water(t.mappings, "id"), high_water(t.audit_log, "record_id"))
+        return cut_lineage(key_summary(self.plan, mapping_base))
+
+    @cached_property
+    def lineage(self) -> DataFrame:
+        return import_lineage(self.plan, self.keys).drop("ordinal")
+
+    @cached_property
+    def audit(self) -> DataFrame:
+        return import_audit(self.plan, self.keys, high_water(self._tables.audit_log, "id"), self._client_id)
+
+    @cached_property
+    def tables(self) -> Tables:
+        t = self._tables
+        link_base = high_water(t.import_batch_mappings, "id")
+        links = import_lineage(self.plan, self.keys).select(
+            (F.col("ordinal") + F.lit(link_base)).alias("id"),
+            F.col("batch_id").alias("import_batch_id"),
+            "mapping_id",
+            "action",
+        )
+        return t.replace(
+            mappings=next_mappings(self.plan, self.keys, self._client_id),
+            import_batches=t.import_batches.unionByName(batch_rows(self.batches)),
+            import_batch_mappings=t.import_batch_mappings.unionByName(links),
+            audit_log=t.audit_log.unionByName(self.audit),
+        )
 
 
 def import_mappings(
@@ -533,37 +570,10 @@ def import_mappings(
     Ids continue above the stored high-water marks: batches above the
     largest batch id, mappings above the largest mapping or audited record
     id (undo can re-insert audited ids), links and audit rows above theirs.
-    Only those four scalars reach the driver.
+    Only those scalars reach the driver.
     """
-    batch_base = high_water(tables.import_batches, "id")
-    mapping_base = max(high_water(tables.mappings, "id"), high_water(tables.audit_log, "record_id"))
-    audit_base = high_water(tables.audit_log, "id")
-    link_base = high_water(tables.import_batch_mappings, "id")
-    plan = plan_import(files, records, tables.mappings, batch_base, client_id)
-    keys = cut_lineage(key_summary(plan, mapping_base))
-    batches = import_batches(plan)
-    lineage = import_lineage(plan, keys)
-    links = lineage.select(
-        (F.col("ordinal") + F.lit(link_base)).alias("id"),
-        F.col("batch_id").alias("import_batch_id"),
-        "mapping_id",
-        "action",
-    )
-    audit = import_audit(plan, keys, audit_base, client_id)
-    next_tables = tables.replace(
-        mappings=next_mappings(plan, keys, client_id),
-        import_batches=tables.import_batches.unionByName(batch_rows(batches)),
-        import_batch_mappings=tables.import_batch_mappings.unionByName(links),
-        audit_log=tables.audit_log.unionByName(audit),
-    )
-    return ImportResult(
-        batches=batches,
-        report=import_report(plan),
-        rejects=import_rejects(plan.classified),
-        lineage=lineage.drop("ordinal"),
-        audit=audit,
-        tables=next_tables,
-    )
+    plan = plan_import(files, records, tables.mappings, high_water(tables.import_batches, "id"), client_id)
+    return ImportResult(tables, plan, client_id)
 
 
 # DuckDB statements of the record outcomes and what derives from them, over the
