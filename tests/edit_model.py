@@ -1,4 +1,4 @@
-"""Row-at-a-time models of the logged edits, used as brute-force references in tests.
+"""Row-at-a-time models of the logged edits, used as brute-force expectations in tests.
 
 Each model replays the requests of one kind in (ts, request_id) order
 against an in-memory copy of the mappings, one request at a time.

@@ -1,4 +1,4 @@
-"""A row-at-a-time model of the CSV import, used as the brute-force reference in tests.
+"""A row-at-a-time model of the CSV import, used as the brute-force expectation in tests.
 
 It walks files in arrival order and records in order, keeping a dictionary
 of live keys, exactly as a sequential importer would.
