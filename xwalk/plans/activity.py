@@ -18,14 +18,17 @@ def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def audit_summary(spark: SparkSession, root: str) -> DataFrame:
+    """One-row summary of the last 30 days of audit activity: counts by action, sessions, the most active one."""
     return audit_reports.audit_summary(_t(spark, root, "audit_log"), REPORT_NOW, 30)
 
 
 def audit_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Changes and distinct sessions per calendar day over the last 30 days."""
     return audit_reports.audit_daily(_t(spark, root, "audit_log"), REPORT_NOW, 30)
 
 
 def approx_daily_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Exact changes and approximate distinct sessions per day over the whole audit log."""
     return audit_reports.approx_daily_sessions(_t(spark, root, "audit_log"))
 
 
@@ -38,6 +41,7 @@ def audit_count(spark: SparkSession, root: str) -> DataFrame:
 
 
 def query_audit(spark: SparkSession, root: str) -> DataFrame:
+    """June 2024 updates of mappings, newest first, with the acting session's address and start."""
     return audit_reports.query_audit(_t(spark, root, "audit_log"), _t(spark, root, "user_sessions"), **AUDIT_SEARCH)
 
 
@@ -49,10 +53,12 @@ def audit_timeline(spark: SparkSession, root: str) -> DataFrame:
 
 
 def mapping_history(spark: SparkSession, root: str) -> DataFrame:
+    """The change history of every existing mapping of the default tenant, newest first."""
     return history.mapping_history(_t(spark, root, "audit_log"), _t(spark, root, "mappings"), "default")
 
 
 def field_changes(spark: SparkSession, root: str) -> DataFrame:
+    """One row per changed field of every audited update, with before and after values as text."""
     return history.field_changes(_t(spark, root, "audit_log"))
 
 
@@ -62,74 +68,90 @@ def mappings_as_of(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_changed_mappings(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 mappings with most audited changes, with their last change and current source."""
     return history.top_changed_mappings(_t(spark, root, "audit_log"), _t(spark, root, "mappings"), 20)
 
 
 def source_merge_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Data sources connected by audited relabels, grouped into connected components."""
     return history.source_merge_groups(_t(spark, root, "audit_log"))
 
 
 def parse_requests(spark: SparkSession, root: str) -> DataFrame:
+    """The request log without repeated deliveries, each path parsed into route and arguments."""
     return requests.parse_requests(_t(spark, root, "request_log"))
 
 
 def resolve_clients(spark: SparkSession, root: str) -> DataFrame:
+    """Each logged request's client address and user agent as the session tracker resolves them."""
     return sessions.resolve_clients(_t(spark, root, "request_log"))
 
 
 def upsert_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """The session table merged with the request log: first-seen facts kept, last activity advanced."""
     return sessions.upsert_sessions(_t(spark, root, "user_sessions"), _t(spark, root, "request_log"))
 
 
 def session_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Per session: requests, write requests, audited changes and the span of its requests."""
     return sessions.session_activity(
         _t(spark, root, "request_log"), _t(spark, root, "audit_log"), _t(spark, root, "user_sessions")
     )
 
 
 def session_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Each known session's changes newest first, with the mapping's current source and the session total."""
     return sessions.session_changes(_t(spark, root, "user_sessions"), _t(spark, root, "audit_log"), _t(spark, root, "mappings"))
 
 
 def expire_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions idle for more than 30 days at the start of 2025, with the references that expiry clears."""
     return sessions.expire_sessions(
         _t(spark, root, "user_sessions"), _t(spark, root, "audit_log"), _t(spark, root, "import_batches"), REPORT_NOW
     ).report
 
 
 def purge_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Audit retention at 180 days: cutoff, rows deleted and kept, and sessions expired at the same time."""
     return maintenance.purge_audit(load_tables(spark, root), REPORT_NOW, 180).report
 
 
 def cascade_deletes(spark: SparkSession, root: str) -> DataFrame:
+    """Rows affected when references to missing parents are cascaded or set to NULL."""
     return maintenance.cascade_deletes(load_tables(spark, root)).report
 
 
 def table_counts(spark: SparkSession, root: str) -> DataFrame:
+    """One labelled row count per stored table."""
     return maintenance.table_counts(load_tables(spark, root))
 
 
 def batch_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Each live import batch with its stored counters and its links counted by action."""
     return batches.batch_summary(_t(spark, root, "import_batches"), _t(spark, root, "import_batch_mappings"))
 
 
 def import_history(spark: SparkSession, root: str) -> DataFrame:
+    """Live import batches newest first with counters and distinct linked mappings by action."""
     return batches.import_history(_t(spark, root, "import_batches"), _t(spark, root, "import_batch_mappings"))
 
 
 def batch_details(spark: SparkSession, root: str) -> DataFrame:
+    """For every live batch, the current state of each mapping it linked."""
     return batches.batch_details(
         _t(spark, root, "import_batches"), _t(spark, root, "import_batch_mappings"), _t(spark, root, "mappings")
     )
 
 
 def rollback_preview(spark: SparkSession, root: str) -> DataFrame:
+    """Per live batch, the live mappings a rollback would soft-delete now."""
     return batches.rollback_preview(
         _t(spark, root, "import_batches"), _t(spark, root, "mappings"), _t(spark, root, "import_batch_mappings")
     )
 
 
 def batch_audit_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Each batch's stored counters reconciled with its audit rows and links."""
     return batches.batch_audit_activity(
         _t(spark, root, "import_batches"), _t(spark, root, "audit_log"), _t(spark, root, "import_batch_mappings")
     )

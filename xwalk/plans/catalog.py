@@ -54,58 +54,72 @@ def list_targets(spark: SparkSession, root: str) -> DataFrame:
 
 
 def source_statistics(spark: SparkSession, root: str) -> DataFrame:
+    """Live mappings per data source with their first and last creation times."""
     return data_sources.source_statistics(_m(spark, root))
 
 
 def source_overview(spark: SparkSession, root: str) -> DataFrame:
+    """Per-source statistics with display labels, led by an all-sources total that exists even for an empty table."""
     return data_sources.source_overview(_m(spark, root))
 
 
 def label_sources(spark: SparkSession, root: str) -> DataFrame:
+    """Every distinct data source with its human display label."""
     return data_sources.label_sources(_m(spark, root))
 
 
 def list_import_sources(spark: SparkSession, root: str) -> DataFrame:
+    """Data sources created by imports, newest first, with counts and display labels."""
     return data_sources.list_import_sources(_m(spark, root))
 
 
 def validate_targets(spark: SparkSession, root: str) -> DataFrame:
+    """Mappings whose target code breaks its domain's format rule, with the error and a format hint."""
     return checks.validate_targets(_m(spark, root))
 
 
 def validate_sources(spark: SparkSession, root: str) -> DataFrame:
+    """Create requests whose source or domain is missing, blank or too long."""
     return checks.validate_sources(load_table(spark, root, "request_log"))
 
 
 def check_constraints(spark: SparkSession, root: str) -> DataFrame:
+    """Every not-null, allowed-value and length violation in the stored tables."""
     return checks.check_constraints(load_tables(spark, root).as_dict())
 
 
 def check_unique_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Business keys held by more than one live mapping, with their ids and the one imports update."""
     return checks.check_unique_keys(_m(spark, root))
 
 
 def check_references(spark: SparkSession, root: str) -> DataFrame:
+    """References to batches, mappings and sessions that do not exist."""
     return checks.check_references(load_tables(spark, root).as_dict())
 
 
 def apply_defaults(spark: SparkSession, root: str) -> DataFrame:
+    """Mapping rows with the stored defaults filled in and empty targets stored as NULL."""
     return checks.apply_defaults(_m(spark, root))
 
 
 def find_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Create requests whose business key already has a live mapping in the default tenant."""
     return checks.find_duplicates(load_table(spark, root, "request_log"), _m(spark, root), DEFAULT_CLIENT)
 
 
 def unknown_targets(spark: SparkSession, root: str) -> DataFrame:
+    """Live mappings per tenant, domain and target whose code is missing from that tenant's catalog."""
     return checks.unknown_targets(_m(spark, root), load_table(spark, root, "targets"))
 
 
 def mapping_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """How complete the crosswalk is per tenant and domain: live, active, mapped and catalogued rows."""
     return checks.mapping_coverage(_m(spark, root), load_table(spark, root, "targets"))
 
 
 def approx_distinct_sources(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct source values per tenant and domain among live mappings (HLL sketches)."""
     return checks.approx_distinct_sources(_m(spark, root))
 
 

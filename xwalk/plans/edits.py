@@ -19,34 +19,42 @@ def _args(spark: SparkSession, root: str):
 
 
 def create_mappings(spark: SparkSession, root: str) -> DataFrame:
+    """Outcomes of logged create requests: created, conflict with a live key, or invalid."""
     return edits.create_mappings(*_args(spark, root)).result
 
 
 def update_targets(spark: SparkSession, root: str) -> DataFrame:
+    """Outcomes of logged single-mapping target edits."""
     return edits.update_targets(*_args(spark, root)).result
 
 
 def check_bulk_target(spark: SparkSession, root: str) -> DataFrame:
+    """For each logged bulk edit, its target checked against every domain among the selected live rows."""
     return edits.check_bulk_target(load_table(spark, root, "request_log"), load_table(spark, root, "mappings"))
 
 
 def bulk_update(spark: SparkSession, root: str) -> DataFrame:
+    """Outcomes of logged bulk target edits, applied all-or-nothing, with rows changed and the reason."""
     return edits.bulk_update(*_args(spark, root)).result
 
 
 def soft_delete(spark: SparkSession, root: str) -> DataFrame:
+    """Outcomes of logged deletions that keep a tombstone."""
     return edits.soft_delete(*_args(spark, root)).result
 
 
 def hard_delete(spark: SparkSession, root: str) -> DataFrame:
+    """Outcomes of logged permanent deletions, with the import links removed."""
     return edits.hard_delete(*_args(spark, root)).result
 
 
 def restore_mappings(spark: SparkSession, root: str) -> DataFrame:
+    """Outcomes of logged restores of soft-deleted mappings."""
     return edits.restore_mappings(*_args(spark, root)).result
 
 
 def delete_source(spark: SparkSession, root: str) -> DataFrame:
+    """Outcomes of logged deletions of imported data sources, with rows soft-deleted."""
     return edits.delete_source(*_args(spark, root)).result
 
 
@@ -56,22 +64,27 @@ def restore_source(spark: SparkSession, root: str) -> DataFrame:
 
 
 def merge_sources(spark: SparkSession, root: str) -> DataFrame:
+    """Mappings relabelled by logged data-source merges, with their final data source and relabel count."""
     return edits.merge_sources(*_args(spark, root)).result
 
 
 def revert_updates(spark: SparkSession, root: str) -> DataFrame:
+    """Outcomes of logged rollbacks of audited updates, with the values copied back."""
     return edits.revert_updates(*_args(spark, root)).result
 
 
 def undo_deletes(spark: SparkSession, root: str) -> DataFrame:
+    """Outcomes of logged rollbacks of audited hard deletes, with the re-inserted row's values."""
     return edits.undo_deletes(*_args(spark, root)).result
 
 
 def rollback_batches(spark: SparkSession, root: str) -> DataFrame:
+    """Outcomes of logged import rollbacks, with the rows each soft-deleted."""
     return edits.rollback_batches(*_args(spark, root)).result
 
 
 def purge_batches(spark: SparkSession, root: str) -> DataFrame:
+    """Outcomes of logged permanent batch deletions, with rows and links removed."""
     return edits.purge_batches(*_args(spark, root)).result
 
 

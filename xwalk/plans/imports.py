@@ -13,11 +13,13 @@ def _landed(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
 
 
 def tag_provenance(spark: SparkSession, root: str) -> DataFrame:
+    """The data source name each landed file's mappings will carry."""
     files, _ = _landed(spark, root)
     return imports.tag_provenance(files)
 
 
 def parse_import_records(spark: SparkSession, root: str) -> DataFrame:
+    """Landed CSV records of well-formed files with cells bound to the import columns by header name."""
     return imports.parse_import_records(*_landed(spark, root))
 
 
@@ -35,14 +37,17 @@ def _plan(spark: SparkSession, root: str) -> imports.ImportPlan:
 
 
 def import_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Every rejected or duplicate landed record with the message the import reports."""
     return imports.import_rejects(_plan(spark, root).classified)
 
 
 def import_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per landed file: counters, the first ten messages of each kind and has-more flags."""
     return imports.import_report(_plan(spark, root))
 
 
 def import_dry_run(spark: SparkSession, root: str) -> DataFrame:
+    """What the landed files would do, counted by file, domain and outcome, without writing anything."""
     return imports.import_dry_run(_plan(spark, root).classified)
 
 
@@ -62,4 +67,5 @@ def upsert_mappings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def import_lineage(spark: SparkSession, root: str) -> DataFrame:
+    """What each imported file did to each business key it touched: created, updated or skipped."""
     return _run(spark, root).lineage.select("file_id", "source", "domain", "mapping_id", "action")
