@@ -126,14 +126,16 @@ def classify_records(files: DataFrame, records: DataFrame, m: DataFrame, client_
     Adds ``error``, ``target_value`` (the target with '' as NULL), the
     ``prior`` state a valid record meets and the key's ``stored`` row.
     """
-    bound = bind_records(files, records).withColumns(
-        {
-            "target": F.coalesce("target", F.lit("")),
-            "status": F.coalesce("status", F.lit(rules.DEFAULT_STATUS)),
-        }
+    raw = bind_records(files, records)
+    target = F.coalesce(F.col("target"), F.lit(""))
+    status = F.coalesce(F.col("status"), F.lit(rules.DEFAULT_STATUS))
+    bound = raw.select(
+        *[c for c in raw.columns if c not in ("target", "status")],
+        target.alias("target"),
+        status.alias("status"),
+        record_error(F.col("source"), F.col("domain"), target, status).alias("error"),
+        F.nullif(target, F.lit("")).alias("target_value"),
     )
-    bound = bound.withColumn("error", record_error(F.col("source"), F.col("domain"), F.col("target"), F.col("status")))
-    bound = bound.withColumn("target_value", F.nullif(F.col("target"), F.lit("")))
     bound = bound.join(stored_keys(m, client_id), ["source", "domain"], "left")
     valid = F.col("error").isNull()
     state = F.when(valid, F.struct(F.col("target_value").alias("target"), F.col("status").alias("status")))
@@ -142,15 +144,15 @@ def classify_records(files: DataFrame, records: DataFrame, m: DataFrame, client_
         F.col("stored").isNotNull(),
         F.struct(F.nullif(F.col("stored.target"), F.lit("")).alias("target"), F.col("stored.status").alias("status")),
     )
-    c = c.withColumn("prior", F.when(valid, F.coalesce("prev_state", stored_state))).drop("prev_state")
-    same = F.col("prior.target").eqNullSafe(F.col("target_value")) & F.col("prior.status").eqNullSafe(F.col("status"))
-    return c.withColumn(
-        "outcome",
+    prior = F.when(valid, F.coalesce("prev_state", stored_state))
+    same = prior.getField("target").eqNullSafe(F.col("target_value")) & prior.getField("status").eqNullSafe(F.col("status"))
+    outcome = (
         F.when(~valid, F.lit("error"))
-        .when(F.col("prior").isNull(), F.lit("created"))
+        .when(prior.isNull(), F.lit("created"))
         .when(same, F.lit("duplicate"))
-        .otherwise(F.lit("updated")),
+        .otherwise(F.lit("updated"))
     )
+    return c.select(*[x for x in c.columns if x != "prev_state"], prior.alias("prior"), outcome.alias("outcome"))
 
 
 def reject_message(kind: Column, row_no: Column, error: Column, source: Column, domain: Column) -> Column:

@@ -142,12 +142,17 @@ def previous_value(
     chunk of a key.
     """
     chunk = "_chunk"
-    d = df.withColumn(chunk, F.floor(F.col(seq) / F.lit(chunk_size))).withColumn("_val", value)
     part = [*key, *order_prefix, chunk]
     inner = Window.partitionBy(*part).orderBy(seq).rowsBetween(Window.unboundedPreceding, -1)
-    d = d.withColumn("_prev_in", F.last("_val", ignorenulls=True).over(inner))
-    last = d.groupBy(*part).agg(F.max_by("_val", F.when(F.col("_val").isNotNull(), F.col(seq))).alias("_last"))
+    d = df.select(
+        "*", F.floor(F.col(seq) / F.lit(chunk_size)).alias(chunk), value.alias("_val")
+    ).withColumn("_prev_in", F.last("_val", ignorenulls=True).over(inner))
     across = Window.partitionBy(*key).orderBy(*order_prefix, chunk).rowsBetween(Window.unboundedPreceding, -1)
-    last = last.withColumn("_prev_chunk", F.last("_last", ignorenulls=True).over(across)).drop("_last")
+    last = (
+        d.groupBy(*part)
+        .agg(F.max_by("_val", F.when(F.col("_val").isNotNull(), F.col(seq))).alias("_last"))
+        .select(*part, F.last("_last", ignorenulls=True).over(across).alias("_prev_chunk"))
+    )
     d = join_null_safe(d, last, part)
-    return d.withColumn(name, F.coalesce("_prev_in", "_prev_chunk")).drop(chunk, "_val", "_prev_in", "_prev_chunk")
+    keep = [c for c in df.columns]
+    return d.select(*keep, F.coalesce("_prev_in", "_prev_chunk").alias(name))

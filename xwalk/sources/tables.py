@@ -53,16 +53,23 @@ def check_schema(found: T.StructType, expected: T.StructType, name: str) -> None
         raise SchemaMismatch(f"{name}: " + "; ".join(problems))
 
 
+_CHECKED: dict[tuple[int, str, str], bool] = {}
+
+
 def load_table(spark: SparkSession, root: str, name: str, schema: T.StructType | None = None) -> DataFrame:
     """Scan one table of a store root with its documented schema.
 
     The footer-only schema read costs no data scan; the explicit schema then
     keeps the plan's ReadSchema to exactly the documented columns, so later
-    projections prune further.
+    projections prune further.  Store roots are immutable snapshots (every
+    write goes to a new root), so a path's schema is checked once per session.
     """
     schema = schema or schemas.ALL_TABLES[name]
     path = table_path(root, name)
-    check_schema(spark.read.parquet(path).schema, schema, name)
+    key = (id(spark), path, schema.json())
+    if key not in _CHECKED:
+        check_schema(spark.read.parquet(path).schema, schema, name)
+        _CHECKED[key] = True
     return spark.read.schema(schema).parquet(path)
 
 
