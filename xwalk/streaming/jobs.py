@@ -19,6 +19,7 @@ from xwalk.functions.clients import client_agent, client_ip
 from xwalk.operators import imports
 from xwalk.operators.sessions import SESSION_IDLE_DAYS
 from xwalk.sources import schemas
+from xwalk.operators.ordering import join_null_safe
 from xwalk.sources.tables import Tables, load_table, load_tables
 from xwalk.streaming import versions
 
@@ -232,31 +233,40 @@ def stream_audit_daily(
 ) -> StreamingQuery:
     """Daily changes and distinct sessions over the growing audit log.
 
-    A tumbling one-day window with a watermark of ``delay``: a row later
-    than that behind the newest time already seen may be dropped; all others
-    count.  The per-day session sets are streaming state, evicted once the
-    watermark passes the day.  Each micro-batch merges the updated days into
-    the previous daily table.
+    The stream counts rows per one-day window and session with a watermark of
+    ``delay``: a row later than that behind the newest time already seen may
+    be dropped; all others count.  Streaming state is one small count per
+    (day, session), spread over partitions by that key, and evicted once the
+    watermark passes the day, so a busy day never becomes one large state
+    row.  Each micro-batch merges the updated (day, session) counts into the
+    previous pair table and recomputes the daily totals of the touched days.
     """
 
     def handle(batch: DataFrame, epoch: int) -> None:
         if versions.is_done(spark, out_root, epoch):
             return
         prev = versions.latest(spark, out_root, before=epoch)
-        updated = batch.select(
-            F.to_date(F.col("window.start")).alias("date"), "changes", F.size("sessions").cast("bigint").alias("sessions")
-        )
+        updated = batch.select(F.to_date(F.col("window.start")).alias("date"), "session_id", "changes")
         if prev:
-            old = spark.read.parquet(f"{prev}/daily.parquet")
-            updated = old.join(updated.select("date"), "date", "left_anti").unionByName(updated)
-        versions.write_epoch(spark, out_root, epoch, {"daily": updated})
+            pairs = spark.read.parquet(f"{prev}/pairs.parquet")
+            pairs = join_null_safe(pairs, updated.select("date", "session_id"), ["date", "session_id"], "left_anti").unionByName(updated)
+            daily = spark.read.parquet(f"{prev}/daily.parquet")
+        else:
+            pairs, daily = updated, None
+        days = updated.select("date").distinct()
+        fresh = pairs.join(days, "date", "left_semi").groupBy("date").agg(
+            F.sum("changes").cast("bigint").alias("changes"), F.count("session_id").cast("bigint").alias("sessions")
+        )
+        if daily is not None:
+            fresh = daily.join(days, "date", "left_anti").unionByName(fresh)
+        versions.write_epoch(spark, out_root, epoch, {"pairs": pairs, "daily": fresh})
 
     rows = _read(spark, audit_inbox, schemas.AUDIT_LOG, max_files_per_trigger).where(F.col("created_at").isNotNull())
     rows = rows.withColumn("_event", F.col("created_at").cast("timestamp"))
     agg = (
         rows.withWatermark("_event", delay)
-        .groupBy(F.window("_event", "1 day"))
-        .agg(F.count(F.lit(1)).alias("changes"), F.collect_set("session_id").alias("sessions"))
+        .groupBy(F.window("_event", "1 day"), "session_id")
+        .agg(F.count(F.lit(1)).alias("changes"))
     )
     return agg.writeStream.outputMode("update").foreachBatch(handle).option("checkpointLocation", checkpoint).trigger(
         **(trigger or {"availableNow": True})
