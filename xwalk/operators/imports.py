@@ -268,6 +268,15 @@ def plan_import(
     return ImportPlan(files=imported.drop("file_offset"), classified=cut_lineage(classified), mappings=m)
 
 
+def preview_import(files: DataFrame, records: DataFrame, m: DataFrame, client_id: str = rules.DEFAULT_CLIENT) -> ImportPlan:
+    """Classify the landed records without allocating batch ids, for replies and previews.
+
+    The classification is materialised once, since the reply reads it twice
+    (counters and message samples).
+    """
+    return ImportPlan(files=good_files(files, records), classified=cut_lineage(classify_records(files, records, m, client_id)), mappings=m)
+
+
 def import_batches(plan: ImportPlan) -> DataFrame:
     """One result row per imported file: the batch it records, with counters and first messages."""
     counts = file_counters(plan.classified)

@@ -30,25 +30,25 @@ def classify_import(spark: SparkSession, root: str) -> DataFrame:
     return c.select("file_id", "record_no", "row_no", "source", "domain", "target", "status", "outcome", "error")
 
 
-def _plan(spark: SparkSession, root: str) -> imports.ImportPlan:
+def _classified(spark: SparkSession, root: str) -> DataFrame:
     files, records = _landed(spark, root)
-    batches = load_table(spark, root, "import_batches")
-    return imports.plan_import(files, records, load_table(spark, root, "mappings"), imports.high_water(batches, "id"))
+    return imports.classify_records(files, records, load_table(spark, root, "mappings"))
 
 
 def import_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Every rejected or duplicate landed record with the message the import reports."""
-    return imports.import_rejects(_plan(spark, root).classified)
+    return imports.import_rejects(_classified(spark, root))
 
 
 def import_report(spark: SparkSession, root: str) -> DataFrame:
     """Per landed file: counters, the first ten messages of each kind and has-more flags."""
-    return imports.import_report(_plan(spark, root))
+    files, records = _landed(spark, root)
+    return imports.import_report(imports.preview_import(files, records, load_table(spark, root, "mappings")))
 
 
 def import_dry_run(spark: SparkSession, root: str) -> DataFrame:
     """What the landed files would do, counted by file, domain and outcome, without writing anything."""
-    return imports.import_dry_run(_plan(spark, root).classified)
+    return imports.import_dry_run(_classified(spark, root))
 
 
 def _run(spark: SparkSession, root: str) -> imports.ImportResult:
