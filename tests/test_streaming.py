@@ -130,3 +130,16 @@ def test_import_stream_equals_batch(spark, root):
     final = jobs.read_tables(spark, out)
     assert final.mappings.count() == batch.tables.mappings.count()
     assert final.audit_log.count() == batch.tables.audit_log.count()
+
+
+def test_session_stream_clears_expired_references(spark, root):
+    requests = load_table(spark, root, "request_log")
+    out = _run_in_two_parts(
+        spark, requests, "request_id",
+        lambda i, o, c: jobs.stream_sessions(spark, i, root, o, c, max_files_per_trigger=1),
+    )
+    expired = {r.session_id for r in spark.read.parquet(f"{jobs.versions.latest(spark, out)}/expired.parquet").collect()}
+    ref_root = jobs.references_root(spark, out, root)
+    audit = load_table(spark, ref_root, "audit_log")
+    assert expired and audit.where(F.col("session_id").isin(list(expired))).count() == 0
+    assert audit.count() == load_table(spark, root, "audit_log").count()

@@ -178,8 +178,9 @@ def stream_sessions(
 
     The state is one summary row per session and active day, so late and
     repeated requests merge exactly; each micro-batch writes the state, the
-    session table, the expired session ids, and the audit log and batches
-    with references to expired sessions nulled.
+    session table and the expired session ids.  When new sessions have
+    expired, it also writes the audit log and batches with references to
+    expired sessions nulled; ``references_root`` finds the newest such copy.
     """
 
     def handle(batch: DataFrame, epoch: int) -> None:
@@ -188,32 +189,27 @@ def stream_sessions(
         prev = versions.latest(spark, out_root, before=epoch)
         if prev:
             days = spark.read.schema(_DAY_SCHEMA).parquet(f"{prev}/activity.parquet")
-            audit = load_table(spark, prev, "audit_log")
-            batches = load_table(spark, prev, "import_batches")
+            was_expired = spark.read.parquet(f"{prev}/expired.parquet").select("session_id")
         else:
             days = stored_activity(load_table(spark, store_root, "user_sessions"))
-            audit = load_table(spark, store_root, "audit_log")
-            batches = load_table(spark, store_root, "import_batches")
+            was_expired = None
         days = merge_days(days, request_activity(batch.where(F.col("ts").isNotNull())))
         sessions, expired = sessions_from_days(days, idle_days)
-        gone = expired.select("session_id").withColumn("_gone", F.lit(True))
-
-        def clear(df: DataFrame) -> DataFrame:
-            j = df.join(gone, "session_id", "left")
-            return j.withColumn("session_id", F.when(F.col("_gone").isNull(), F.col("session_id"))).select(*df.columns)
-
-        versions.write_epoch(
-            spark,
-            out_root,
-            epoch,
-            {
-                "activity": days,
-                "user_sessions": sessions,
-                "expired": expired,
-                "audit_log": clear(audit),
-                "import_batches": clear(batches),
-            },
-        )
+        frames = {"activity": days, "user_sessions": sessions, "expired": expired}
+        newly = expired.select("session_id") if was_expired is None else expired.select("session_id").exceptAll(was_expired)
+        if not newly.isEmpty():
+            # References are rewritten only when the expired set grew; readers take the
+            # newest epoch that holds these tables (see references_root).
+            source = versions.latest_with(spark, out_root, "audit_log", before=epoch) or store_root
+            gone = expired.select("session_id").withColumn("_gone", F.lit(True))
+
+            def clear(df: DataFrame) -> DataFrame:
+                j = df.join(gone, "session_id", "left")
+                return j.withColumn("session_id", F.when(F.col("_gone").isNull(), F.col("session_id"))).select(*df.columns)
+
+            frames["audit_log"] = clear(load_table(spark, source, "audit_log"))
+            frames["import_batches"] = clear(load_table(spark, source, "import_batches"))
+        versions.write_epoch(spark, out_root, epoch, frames)
 
     stream = _read(spark, requests_inbox, schemas.REQUEST_LOG, max_files_per_trigger)
     return _start(stream, handle, checkpoint, trigger or {"availableNow": True})
@@ -332,6 +328,11 @@ def read_daily(spark: SparkSession, out_root: str) -> DataFrame:
     return spark.read.parquet(f"{versions.latest(spark, out_root)}/daily.parquet")
 
 
+def references_root(spark: SparkSession, out_root: str, store_root: str) -> str:
+    """Root holding the newest audit log and batches of a session stream (the store's if none was rewritten)."""
+    return versions.latest_with(spark, out_root, "audit_log") or store_root
+
+
 def read_sessions(spark: SparkSession, out_root: str) -> DataFrame:
     return spark.read.parquet(f"{versions.latest(spark, out_root)}/user_sessions.parquet")
 

@@ -72,3 +72,14 @@ def write_epoch(spark: SparkSession, root: str, epoch: int, frames: dict[str, Da
         df.write.parquet(f"{folder}/{name}.parquet")
     mark_complete(spark, folder)
     return folder
+
+
+def latest_with(spark: SparkSession, root: str, name: str, before: int | None = None) -> str | None:
+    """Folder of the newest complete epoch (below ``before`` when given) that holds table ``name``."""
+    fs, _ = _fs(spark, root)
+    for epoch, folder in sorted(complete_epochs(spark, root).items(), reverse=True):
+        if before is not None and epoch >= before:
+            continue
+        if fs.exists(spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/{name}.parquet")):
+            return folder
+    return None
