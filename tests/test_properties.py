@@ -69,3 +69,19 @@ def test_plans_have_no_python_and_push_filters(spark, job):
     df = job(spark, os.path.join(data_dir(), "sf0.001"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert not re.search(r"BatchEvalPython|ArrowEvalPython|MapInPandas|FlatMapGroupsInPandas", plan)
+
+
+def test_results_do_not_depend_on_session_time_zone(spark):
+    root = os.path.join(data_dir(), "sf0.01")
+    jobs = [
+        activity.audit_summary, activity.audit_daily, activity.query_audit, activity.audit_timeline,
+        activity.mappings_as_of, activity.expire_sessions, activity.purge_audit, catalog.label_sources,
+        import_jobs.tag_provenance,
+    ]
+    base = {job.__name__: sorted(map(str, job(spark, root).collect())) for job in jobs}
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        for job in jobs:
+            assert sorted(map(str, job(spark, root).collect())) == base[job.__name__], job.__name__
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")

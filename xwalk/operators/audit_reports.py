@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from xwalk.operators.ordering import rank_within
+from xwalk.functions.times import wall_time
 
 
 def since(now: dt.datetime, days: int) -> dt.datetime:
@@ -19,7 +20,7 @@ def since(now: dt.datetime, days: int) -> dt.datetime:
 
 
 def _recent(audit: DataFrame, now: dt.datetime, days: int) -> DataFrame:
-    return audit.where(F.col("created_at") >= F.lit(since(now, days)).cast("timestamp_ntz"))
+    return audit.where(F.col("created_at") >= wall_time(since(now, days)))
 
 
 def _sum0(c: str) -> Column:
@@ -82,7 +83,7 @@ def _bound(value: str | dt.datetime | None) -> Column | None:
         return None
     if isinstance(value, str):
         return F.to_timestamp_ntz(F.lit(value))
-    return F.lit(value).cast("timestamp_ntz")
+    return wall_time(value)
 
 
 def audit_filter(

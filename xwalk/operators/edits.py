@@ -27,6 +27,7 @@ from xwalk.operators.requests import decode_path_segment, decode_query_value, di
 from xwalk.session import cut_lineage
 from xwalk.sources.schemas import MAPPING_COLUMNS, MAPPINGS
 from xwalk.sources.tables import Tables
+from xwalk.functions.times import wall_time
 
 
 class Edit:
@@ -462,7 +463,7 @@ def restore_source(tables: Tables, name: str, now, session_id: str, ip_address:
     ctx = rows.select(
         image().alias("_row"),
         "id",
-        F.lit(now).cast("timestamp_ntz").alias("ts"),
+        wall_time(now).alias("ts"),
         F.lit(session_id).alias("session_id"),
         F.lit(ip_address).cast("string").alias("ip"),
         F.lit(0).cast("bigint").alias("request_id"),

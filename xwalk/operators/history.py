@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from xwalk.operators.ordering import rank_within, top_k
 from xwalk.session import cut_lineage
 from xwalk.sources.schemas import MAPPINGS
+from xwalk.functions.times import wall_time
 
 _IMAGE_OUT = ["client_id", "source", "target", "domain", "status", "data_source", "deleted_at", "import_batch_id"]
 
@@ -65,7 +66,7 @@ def mappings_as_of(audit: DataFrame, cutoff: dt.datetime) -> DataFrame:
     owns a large share of the log costs one partial row per task.
     """
     rows = audit.where(
-        (F.col("table_name") == "mappings") & (F.col("created_at") < F.lit(cutoff).cast("timestamp_ntz"))
+        (F.col("table_name") == "mappings") & (F.col("created_at") < wall_time(cutoff))
     )
     latest = rows.groupBy("record_id").agg(
         F.max_by(

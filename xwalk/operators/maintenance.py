@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from xwalk.operators.sessions import expire_sessions
 from xwalk.sources.tables import Tables
+from xwalk.functions.times import wall_time
 
 AUDIT_RETENTION_DAYS = 180
 MIN_AUDIT_RETENTION_DAYS = 30
@@ -43,7 +44,7 @@ def purge_audit(tables: Tables, now: dt.datetime, retention_days: int = AUDIT_RE
     if retention_days < MIN_AUDIT_RETENTION_DAYS:
         raise ValueError(f"retention must be at least {MIN_AUDIT_RETENTION_DAYS} days")
     cutoff = now - dt.timedelta(days=retention_days)
-    old = F.coalesce(F.col("created_at") < F.lit(cutoff).cast("timestamp_ntz"), F.lit(False))
+    old = F.coalesce(F.col("created_at") < wall_time(cutoff), F.lit(False))
     kept_audit = tables.audit_log.where(~old)
     expiry = expire_sessions(tables.user_sessions, kept_audit, tables.import_batches, now)
     # Two one-row counts combined by a union and a sum, so no join is needed.
@@ -54,7 +55,7 @@ def purge_audit(tables: Tables, now: dt.datetime, retention_days: int = AUDIT_RE
         F.lit(0).cast("bigint").alias("deleted"), F.lit(0).cast("bigint").alias("kept"), F.lit(1).cast("bigint").alias("sessions_expired")
     )
     report = audit_counts.unionByName(expired).agg(
-        F.lit(cutoff).cast("timestamp_ntz").alias("cutoff"),
+        wall_time(cutoff).alias("cutoff"),
         *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in ("deleted", "kept", "sessions_expired")],
     )
     return Maintenance(

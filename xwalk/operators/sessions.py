@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from xwalk.functions.clients import client_agent, client_ip
 from xwalk.operators.ordering import rank_within
 from xwalk.operators.requests import distinct_requests
+from xwalk.functions.times import wall_time
 
 SESSION_IDLE_DAYS = 30
 
@@ -116,7 +117,7 @@ def expire_sessions(
     sessions: DataFrame, audit: DataFrame, batches: DataFrame, now: dt.datetime, idle_days: int = SESSION_IDLE_DAYS
 ) -> Expiry:
     """Drop sessions idle since before ``now - idle_days`` and null references to them."""
-    cutoff = F.lit(now - dt.timedelta(days=idle_days)).cast("timestamp_ntz")
+    cutoff = wall_time(now - dt.timedelta(days=idle_days))
     expired = sessions.where(F.col("last_activity") < cutoff).select("session_id", "last_activity")
     gone = expired.select("session_id").distinct().withColumn("_gone", F.lit(True))
     a_counts = audit.join(gone, "session_id", "left_semi").groupBy("session_id").agg(F.count(F.lit(1)).alias("audit_rows"))

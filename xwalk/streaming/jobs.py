@@ -22,6 +22,7 @@ from xwalk.sources import schemas
 from xwalk.operators.ordering import join_null_safe
 from xwalk.sources.tables import Tables, load_table, load_tables
 from xwalk.streaming import versions
+from xwalk.functions.times import wall_time
 
 
 def _start(stream: DataFrame, handler, checkpoint: str, trigger: dict) -> StreamingQuery:
@@ -160,7 +161,7 @@ def sessions_from_days(days: DataFrame, idle_days: int = SESSION_IDLE_DAYS) -> t
     )
     if newest_ts is None:
         return sessions, sessions.limit(0)
-    limit = F.lit(newest_ts - dt.timedelta(days=idle_days)).cast("timestamp_ntz")
+    limit = wall_time(newest_ts - dt.timedelta(days=idle_days))
     return sessions.where(F.col("last_activity") >= limit), sessions.where(F.col("last_activity") < limit)
 
 
@@ -242,26 +243,29 @@ def stream_audit_daily(
         if versions.is_done(spark, out_root, epoch):
             return
         prev = versions.latest(spark, out_root, before=epoch)
-        updated = batch.select(F.to_date(F.col("window.start")).alias("date"), "session_id", "changes")
+        key = ["w", "date", "session_id"]
+        updated = batch.select(F.col("window.start").alias("w"), "date", "session_id", "changes")
         if prev:
             pairs = spark.read.parquet(f"{prev}/pairs.parquet")
-            pairs = join_null_safe(pairs, updated.select("date", "session_id"), ["date", "session_id"], "left_anti").unionByName(updated)
+            pairs = join_null_safe(pairs, updated.select(*key), key, "left_anti").unionByName(updated)
             daily = spark.read.parquet(f"{prev}/daily.parquet")
         else:
             pairs, daily = updated, None
         days = updated.select("date").distinct()
         fresh = pairs.join(days, "date", "left_semi").groupBy("date").agg(
-            F.sum("changes").cast("bigint").alias("changes"), F.count("session_id").cast("bigint").alias("sessions")
+            F.sum("changes").cast("bigint").alias("changes"), F.count_distinct("session_id").cast("bigint").alias("sessions")
         )
         if daily is not None:
             fresh = daily.join(days, "date", "left_anti").unionByName(fresh)
         versions.write_epoch(spark, out_root, epoch, {"pairs": pairs, "daily": fresh})
 
+    # The window on the zoned event time bounds state; the day label comes from
+    # the stored wall time, so it is right in any session time zone.
     rows = _read(spark, audit_inbox, schemas.AUDIT_LOG, max_files_per_trigger).where(F.col("created_at").isNotNull())
     rows = rows.withColumn("_event", F.col("created_at").cast("timestamp"))
     agg = (
         rows.withWatermark("_event", delay)
-        .groupBy(F.window("_event", "1 day"), "session_id")
+        .groupBy(F.window("_event", "1 day"), F.to_date("created_at").alias("date"), "session_id")
         .agg(F.count(F.lit(1)).alias("changes"))
     )
     return agg.writeStream.outputMode("update").foreachBatch(handle).option("checkpointLocation", checkpoint).trigger(
