@@ -74,14 +74,15 @@ def test_daily_equals_batch_counts(spark, root):
 
 
 def _session_model(stored, requests, idle=dt.timedelta(days=30)):
+    """Sessions as a sequential tracker keeps them; expiry is measured from the newest request in the log."""
     points = {}
+    newest = max(r["ts"] for r in requests)
     for s in stored:
         for t in (s["created_at"], s["last_activity"]):
             if t is not None:
                 points.setdefault(s["session_id"], []).append((t, -1, (s["ip_address"], s["user_agent"])))
     for r in requests:
         points.setdefault(r["session_id"], []).append((r["ts"], r["request_id"], (r["ip"], r["agent"])))
-    newest = max(t for pts in points.values() for t, _, _ in pts)
     out = {}
     for sid, pts in points.items():
         pts.sort(key=lambda p: (p[0], p[1]))

@@ -132,15 +132,18 @@ def merge_days(a: DataFrame, b: DataFrame) -> DataFrame:
     )
 
 
-def sessions_from_days(days: DataFrame, idle_days: int = SESSION_IDLE_DAYS) -> tuple[DataFrame, DataFrame]:
+def sessions_from_days(
+    days: DataFrame, newest_request: dt.datetime | None, idle_days: int = SESSION_IDLE_DAYS
+) -> tuple[DataFrame, DataFrame]:
     """Current sessions from day summaries, and the sessions that have expired.
 
     A gap of more than ``idle_days`` between consecutive activity times
     restarts a session; no such gap fits inside one day, so comparing the
     last time of each active day with the first time of the next is exact.
-    A session idle for more than ``idle_days`` before the latest activity
-    anywhere has expired.  The window runs over one row per active day of a
-    session, which stays small however many requests a session sends.
+    A session whose last activity is more than ``idle_days`` before the
+    newest request in the log has expired.  The window runs over one row per
+    active day of a session, which stays small however many requests a
+    session sends.
     """
     w = Window.partitionBy("session_id").orderBy("day")
     gap = F.col("first_ts") > F.lag("last_ts").over(w) + F.make_dt_interval(F.lit(idle_days))
@@ -149,9 +152,6 @@ def sessions_from_days(days: DataFrame, idle_days: int = SESSION_IDLE_DAYS) -> t
         F.max_by(F.struct("first_ts", "first_client"), F.when(F.col("_start"), F.col("day"))).alias("_run"),
         F.max("last_ts").alias("last_activity"),
     )
-    newest = days.agg(F.max("last_ts").alias("_newest"))
-    cutoff_row = newest.first()
-    newest_ts = cutoff_row["_newest"] if cutoff_row else None
     sessions = per.select(
         "session_id",
         F.col("_run.first_client.ip").alias("ip_address"),
@@ -159,9 +159,9 @@ def sessions_from_days(days: DataFrame, idle_days: int = SESSION_IDLE_DAYS) -> t
         F.col("_run.first_ts").alias("created_at"),
         "last_activity",
     )
-    if newest_ts is None:
+    if newest_request is None:
         return sessions, sessions.limit(0)
-    limit = wall_time(newest_ts - dt.timedelta(days=idle_days))
+    limit = wall_time(newest_request - dt.timedelta(days=idle_days))
     return sessions.where(F.col("last_activity") >= limit), sessions.where(F.col("last_activity") < limit)
 
 
@@ -178,7 +178,8 @@ def stream_sessions(
     """Keep the session table current from the request stream and expire idle sessions.
 
     The state is one summary row per session and active day, so late and
-    repeated requests merge exactly; each micro-batch writes the state, the
+    repeated requests merge exactly, plus the newest request time seen, which
+    sets the expiry cutoff; each micro-batch writes the state, the
     session table and the expired session ids.  When new sessions have
     expired, it also writes the audit log and batches with references to
     expired sessions nulled; ``references_root`` finds the newest such copy.
@@ -191,12 +192,17 @@ def stream_sessions(
         if prev:
             days = spark.read.schema(_DAY_SCHEMA).parquet(f"{prev}/activity.parquet")
             was_expired = spark.read.parquet(f"{prev}/expired.parquet").select("session_id")
+            newest = spark.read.parquet(f"{prev}/newest.parquet").first()["newest"]
         else:
             days = stored_activity(load_table(spark, store_root, "user_sessions"))
-            was_expired = None
-        days = merge_days(days, request_activity(batch.where(F.col("ts").isNotNull())))
-        sessions, expired = sessions_from_days(days, idle_days)
-        frames = {"activity": days, "user_sessions": sessions, "expired": expired}
+            was_expired, newest = None, None
+        requests = batch.where(F.col("ts").isNotNull())
+        batch_newest = requests.agg(F.max("ts")).first()[0]
+        newest = max([t for t in (newest, batch_newest) if t is not None], default=None)
+        days = merge_days(days, request_activity(requests))
+        sessions, expired = sessions_from_days(days, newest, idle_days)
+        newest_row = spark.createDataFrame([(newest,)], "newest timestamp_ntz")
+        frames = {"activity": days, "user_sessions": sessions, "expired": expired, "newest": newest_row}
         newly = expired.select("session_id") if was_expired is None else expired.select("session_id").exceptAll(was_expired)
         if not newly.isEmpty():
             # References are rewritten only when the expired set grew; readers take the
