@@ -40,6 +40,7 @@ def run_model(files: list[dict], records: list[dict], mappings: list[dict], clie
     for r in records:
         by_file.setdefault(r["file_id"], {})[r["record_no"]] = r
     outcomes, links, counters = {}, {}, {}
+    provenance: dict[tuple, dict] = {}
     for f in sorted(files, key=lambda f: (f["received_at"], f["file_id"])):
         recs = [by_file.get(f["file_id"], {})[k] for k in sorted(by_file.get(f["file_id"], {}))]
         if any(len(r["cells"]) != len(f["header"]) for r in recs):
@@ -69,10 +70,16 @@ def run_model(files: list[dict], records: list[dict], mappings: list[dict], clie
                     outcome = "updated"
                 state[key] = value
                 flinks[key] = {"created": "created", "updated": "updated", "duplicate": "skipped"}[outcome]
+                if outcome == "created":
+                    provenance[key] = {"created_at": f["received_at"], "created_by": f["session_id"], "new": True}
+                if outcome in ("created", "updated"):
+                    p = provenance.setdefault(key, {"new": False})
+                    p["updated_at"], p["updated_by"] = f["received_at"], f["session_id"]
+                    p["file_id"] = f["file_id"]
             outcomes[(f["file_id"], r["record_no"])] = (outcome, err)
             cnt[outcome] += 1
             cnt["total"] += 1
         for key, action in flinks.items():
             links[(f["file_id"], key)] = action
         counters[f["file_id"]] = cnt
-    return {"outcomes": outcomes, "state": state, "links": links, "counters": counters}
+    return {"outcomes": outcomes, "state": state, "links": links, "counters": counters, "provenance": provenance}

@@ -44,6 +44,17 @@ def test_import_tables_match_model(case):
         state.setdefault((r.source, r.domain), ((r.target or None), r.status))
     for key, value in model["state"].items():
         assert state[key] == value, key
+    rows = {}
+    for r in nxt.orderBy("id").collect():
+        rows.setdefault((r.source, r.domain), r)
+    sources = {r.data_source: r.batch_id for r in result.batches.collect()}
+    names = {r.file_id: r.data_source for r in imports.tag_provenance(files).collect()}
+    for key, p in model["provenance"].items():
+        row = rows[key]
+        assert (row.updated_at, row.updated_by, row.data_source) == (p["updated_at"], p["updated_by"], names[p["file_id"]]), key
+        assert row.import_batch_id == sources[row.data_source]
+        if p["new"]:
+            assert (row.created_at, row.created_by, row.client_id, row.deleted_at) == (p["created_at"], p["created_by"], "default", None)
     links = {(r.file_id, (r.source, r.domain)): r.action for r in result.lineage.collect()}
     assert links == model["links"]
     for r in result.batches.collect():
