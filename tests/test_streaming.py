@@ -128,9 +128,12 @@ def test_import_stream_equals_batch(spark, root):
     batch = imports.import_mappings(load_tables(spark, root), files, load_table(spark, root, "import_records"))
     want = sorted(tuple(r) for r in batch.batches.select(*cols).collect())
     assert got == want
-    final = jobs.read_tables(spark, out)
+    final = jobs.read_tables(spark, out, root)
     assert final.mappings.count() == batch.tables.mappings.count()
     assert final.audit_log.count() == batch.tables.audit_log.count()
+    assert final.import_batch_mappings.count() == batch.tables.import_batch_mappings.count()
+    assert final.audit_log.select("id").distinct().count() == final.audit_log.count()
+    assert final.mappings.select("id").distinct().count() == final.mappings.count()
 
 
 def test_session_stream_clears_expired_references(spark, root):

@@ -533,19 +533,30 @@ class ImportResult:
     use, so a caller asking only for batch rows does not pay for it.
     """
 
-    def __init__(self, tables: Tables, plan: ImportPlan, client_id: str):
+    def __init__(self, tables: Tables, plan: ImportPlan, client_id: str, marks: dict[str, int] | None = None):
         self._tables = tables
         self.plan = plan
         self._client_id = client_id
+        self._marks = dict(marks or {})
         self.batches = import_batches(plan)
         self.report = import_report(plan)
         self.rejects = import_rejects(plan.classified)
 
+    def _mark(self, name: str) -> int:
+        """A stored high-water mark, computed from the tables unless the caller supplied it."""
+        if name not in self._marks:
+            t = self._tables
+            if name == "mapping":
+                self._marks[name] = max(high_water(t.mappings, "id"), high_water(t.audit_log, "record_id"))
+            elif name == "audit":
+                self._marks[name] = high_water(t.audit_log, "id")
+            elif name == "link":
+                self._marks[name] = high_water(t.import_batch_mappings, "id")
+        return self._marks[name]
+
     @cached_property
     def keys(self) -> DataFrame:
-        t = self._tables
-        mapping_base = max(high_water(t.mappings, "id"), high_water(t.audit_log, "record_id"))
-        return cut_lineage(key_summary(self.plan, mapping_base))
+        return cut_lineage(key_summary(self.plan, self._mark("mapping")))
 
     @cached_property
     def lineage(self) -> DataFrame:
@@ -553,38 +564,68 @@ class ImportResult:
 
     @cached_property
     def audit(self) -> DataFrame:
-        return import_audit(self.plan, self.keys, high_water(self._tables.audit_log, "id"), self._client_id)
+        return import_audit(self.plan, self.keys, self._mark("audit"), self._client_id)
 
     @cached_property
-    def tables(self) -> Tables:
-        t = self._tables
-        link_base = high_water(t.import_batch_mappings, "id")
-        links = import_lineage(self.plan, self.keys).select(
-            (F.col("ordinal") + F.lit(link_base)).alias("id"),
+    def new_links(self) -> DataFrame:
+        """Link rows this import adds to ``import_batch_mappings``."""
+        return import_lineage(self.plan, self.keys).select(
+            (F.col("ordinal") + F.lit(self._mark("link"))).alias("id"),
             F.col("batch_id").alias("import_batch_id"),
             "mapping_id",
             "action",
         )
+
+    @cached_property
+    def new_batches(self) -> DataFrame:
+        """Batch rows this import adds to ``import_batches``."""
+        return batch_rows(self.batches)
+
+    @cached_property
+    def next_mappings(self) -> DataFrame:
+        return next_mappings(self.plan, self.keys, self._client_id)
+
+    def next_marks(self) -> dict[str, int]:
+        """High-water marks after this import, for a caller that chains imports without rescanning tables."""
+        return {
+            "batch": max(self._marks.get("batch", 0), high_water(self.new_batches, "id")),
+            "mapping": max(self._mark("mapping"), high_water(self.next_mappings, "id")),
+            "audit": max(self._mark("audit"), high_water(self.audit, "id")),
+            "link": max(self._mark("link"), high_water(self.new_links, "id")),
+        }
+
+    @cached_property
+    def tables(self) -> Tables:
+        t = self._tables
         return t.replace(
-            mappings=next_mappings(self.plan, self.keys, self._client_id),
-            import_batches=t.import_batches.unionByName(batch_rows(self.batches)),
-            import_batch_mappings=t.import_batch_mappings.unionByName(links),
+            mappings=self.next_mappings,
+            import_batches=t.import_batches.unionByName(self.new_batches),
+            import_batch_mappings=t.import_batch_mappings.unionByName(self.new_links),
             audit_log=t.audit_log.unionByName(self.audit),
         )
 
 
 def import_mappings(
-    tables: Tables, files: DataFrame, records: DataFrame, client_id: str = rules.DEFAULT_CLIENT
+    tables: Tables,
+    files: DataFrame,
+    records: DataFrame,
+    client_id: str = rules.DEFAULT_CLIENT,
+    marks: dict[str, int] | None = None,
 ) -> ImportResult:
     """Import every landed file, one batch per file in arrival order.
 
     Ids continue above the stored high-water marks: batches above the
     largest batch id, mappings above the largest mapping or audited record
     id (undo can re-insert audited ids), links and audit rows above theirs.
-    Only those scalars reach the driver.
+    Only those scalars reach the driver.  A caller chaining imports can pass
+    the marks (keys ``batch``, ``mapping``, ``audit``, ``link``) instead of
+    having the tables scanned.
     """
-    plan = plan_import(files, records, tables.mappings, high_water(tables.import_batches, "id"), client_id)
-    return ImportResult(tables, plan, client_id)
+    marks = dict(marks or {})
+    if "batch" not in marks:
+        marks["batch"] = high_water(tables.import_batches, "id")
+    plan = plan_import(files, records, tables.mappings, marks["batch"], client_id)
+    return ImportResult(tables, plan, client_id, marks)
 
 
 # DuckDB statements of the record outcomes and what derives from them, over the

@@ -39,6 +39,39 @@ def _read(spark: SparkSession, folder: str, schema, max_files: int | None) -> Da
 # ---------------------------------------------------------------- imports
 
 
+_APPENDED = ("audit_log", "import_batch_mappings", "import_batches")
+
+
+def _epoch_folders(spark: SparkSession, out_root: str, before: int | None = None) -> list[str]:
+    return [f for e, f in sorted(versions.complete_epochs(spark, out_root).items()) if before is None or e < before]
+
+
+def _appended(spark: SparkSession, store_root: str, folders: list[str], name: str) -> DataFrame:
+    """A table as the store holds it plus the rows every committed epoch added."""
+    base = load_table(spark, store_root, name)
+    added = [f"{f}/{name}_added.parquet" for f in folders]
+    if not added:
+        return base
+    return base.unionByName(spark.read.schema(schemas.ALL_TABLES[name]).parquet(*added))
+
+
+def import_state(spark: SparkSession, out_root: str, store_root: str, before: int | None = None) -> Tables:
+    """The crosswalk tables after the committed epochs of an import stream (below ``before`` when given).
+
+    Mappings come from the newest epoch (imports update rows); the audit
+    log, links and batches are the store's rows plus each epoch's additions,
+    so no epoch rewrites those growing tables.
+    """
+    folders = _epoch_folders(spark, out_root, before)
+    mappings_root = folders[-1] if folders else store_root
+    return Tables(
+        mappings=load_table(spark, mappings_root, "mappings"),
+        targets=load_table(spark, store_root, "targets"),
+        user_sessions=load_table(spark, store_root, "user_sessions"),
+        **{name: _appended(spark, store_root, folders, name) for name in _APPENDED},
+    )
+
+
 def stream_import(
     spark: SparkSession,
     files_inbox: str,
@@ -53,26 +86,43 @@ def stream_import(
 
     ``files_inbox`` receives ``import_files`` rows; a manifest lands after
     its file's records are in ``records_dir`` (``import_records`` rows).
-    Each micro-batch imports its files in arrival order against the snapshot
-    the previous micro-batch wrote (or ``store_root`` at first) and writes
-    the next snapshot, plus the cumulative per-file results, as one epoch.
-    Files already imported are skipped, so a manifest seen twice imports
-    once.
+    Each micro-batch imports its files in arrival order against the state
+    the committed epochs left and writes one epoch: the next mappings table,
+    the audit rows, links and batch rows it added, its per-file results and
+    the id high-water marks, which the next micro-batch reads instead of
+    rescanning the growing tables.  Files already imported are skipped, so a
+    manifest seen twice imports once.
     """
 
     def handle(batch: DataFrame, epoch: int) -> None:
         if versions.is_done(spark, out_root, epoch):
             return
-        prev = versions.latest(spark, out_root, before=epoch)
-        tables = load_tables(spark, prev or store_root)
-        done = spark.read.parquet(f"{prev}/imports.parquet") if prev else None
+        folders = _epoch_folders(spark, out_root, epoch)
+        tables = import_state(spark, out_root, store_root, epoch)
+        if folders:
+            marks = spark.read.parquet(f"{folders[-1]}/marks.parquet").first().asDict()
+            done = spark.read.parquet(*[f"{f}/imports.parquet" for f in folders]).select("file_id")
+        else:
+            marks, done = None, None
         files = batch.dropDuplicates(["file_id"])
         if done is not None:
-            files = files.join(done.select("file_id"), "file_id", "left_anti")
+            files = files.join(done, "file_id", "left_anti")
         records = load_table(spark, records_dir, "import_records").join(files.select("file_id"), "file_id", "left_semi")
-        result = imports.import_mappings(tables, files, records)
-        results = result.batches if done is None else done.unionByName(result.batches)
-        versions.write_epoch(spark, out_root, epoch, {**result.tables.as_dict(), "imports": results})
+        result = imports.import_mappings(tables, files, records, marks=marks)
+        next_marks = spark.createDataFrame([result.next_marks()], "batch long, mapping long, audit long, link long")
+        versions.write_epoch(
+            spark,
+            out_root,
+            epoch,
+            {
+                "mappings": result.next_mappings,
+                "audit_log_added": result.audit,
+                "import_batch_mappings_added": result.new_links,
+                "import_batches_added": result.new_batches,
+                "imports": result.batches,
+                "marks": next_marks,
+            },
+        )
 
     stream = _read(spark, files_inbox, schemas.IMPORT_FILES, max_files_per_trigger)
     return _start(stream, handle, checkpoint, trigger or {"availableNow": True})
@@ -80,10 +130,10 @@ def stream_import(
 
 def imported_files(spark: SparkSession, out_root: str) -> DataFrame:
     """Per-file results of every import the stream has committed."""
-    folder = versions.latest(spark, out_root)
-    if folder is None:
+    folders = _epoch_folders(spark, out_root)
+    if not folders:
         raise FileNotFoundError(f"no committed import under {out_root}")
-    return spark.read.parquet(f"{folder}/imports.parquet")
+    return spark.read.parquet(*[f"{f}/imports.parquet" for f in folders])
 
 
 # ---------------------------------------------------------------- sessions
@@ -347,5 +397,6 @@ def read_sessions(spark: SparkSession, out_root: str) -> DataFrame:
     return spark.read.parquet(f"{versions.latest(spark, out_root)}/user_sessions.parquet")
 
 
-def read_tables(spark: SparkSession, out_root: str) -> Tables:
-    return load_tables(spark, versions.latest(spark, out_root))
+def read_tables(spark: SparkSession, out_root: str, store_root: str) -> Tables:
+    """The crosswalk tables after every committed epoch of an import stream."""
+    return import_state(spark, out_root, store_root)
