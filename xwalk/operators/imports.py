@@ -260,7 +260,9 @@ def plan_import(
         [F.col("received_at"), F.col("file_id")],
         {"_before": F.lit(1), "file_offset": F.coalesce(F.col("_span"), F.lit(0)) + F.lit(1)},
     )
-    imported = imported.withColumn("batch_id", F.col("_before") + F.lit(batch_base + 1)).drop("_before", "_span")
+    imported = imported.withColumn("batch_id", F.col("_before") + F.lit(batch_base + 1)).withColumn(
+        "ordinal_end", F.col("file_offset") + F.coalesce(F.col("_span"), F.lit(0))
+    ).drop("_before", "_span")
     classified = classify_records(files, records, m, client_id)
     classified = classified.join(
         imported.select("file_id", "batch_id", "data_source", "file_size", "file_offset"), "file_id"
@@ -268,6 +270,12 @@ def plan_import(
     return ImportPlan(files=imported.drop("file_offset"), classified=cut_lineage(classified), mappings=m)
 
 
+def ordinal_bounds(plan: ImportPlan) -> tuple[int, int]:
+    """The largest batch id and the largest record ordinal of an import (0 when nothing is imported)."""
+    row = plan.files.agg(F.max("batch_id").alias("b"), F.max("ordinal_end").alias("o")).first()
+    return int(row["b"] or 0), int(row["o"] or 0)
+
+
 def preview_import(files: DataFrame, records: DataFrame, m: DataFrame, client_id: str = rules.DEFAULT_CLIENT) -> ImportPlan:
     """Classify the landed records without allocating batch ids, for replies and previews.
 
@@ -586,12 +594,17 @@ class ImportResult:
         return next_mappings(self.plan, self.keys, self._client_id)
 
     def next_marks(self) -> dict[str, int]:
-        """High-water marks after this import, for a caller that chains imports without rescanning tables."""
+        """High-water marks after this import, for a caller that chains imports without rescanning tables.
+
+        Every id the import allocates is a base plus a record ordinal, so the
+        largest ordinal bounds them all; this reads only the per-file table.
+        """
+        last_batch, last_ordinal = ordinal_bounds(self.plan)
         return {
-            "batch": max(self._marks.get("batch", 0), high_water(self.new_batches, "id")),
-            "mapping": max(self._mark("mapping"), high_water(self.next_mappings, "id")),
-            "audit": max(self._mark("audit"), high_water(self.audit, "id")),
-            "link": max(self._mark("link"), high_water(self.new_links, "id")),
+            "batch": max(self._marks.get("batch", 0), last_batch),
+            "mapping": self._mark("mapping") + last_ordinal,
+            "audit": self._mark("audit") + last_ordinal,
+            "link": self._mark("link") + last_ordinal,
         }
 
     @cached_property
