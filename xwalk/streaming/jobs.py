@@ -20,7 +20,7 @@ from xwalk.operators import imports
 from xwalk.operators.sessions import SESSION_IDLE_DAYS
 from xwalk.sources import schemas
 from xwalk.operators.ordering import join_null_safe
-from xwalk.sources.tables import Tables, load_table, load_tables
+from xwalk.sources.tables import Tables, load_table
 from xwalk.streaming import versions
 from xwalk.functions.times import wall_time
 
@@ -355,33 +355,34 @@ def stream_audit_replica(
 ) -> StreamingQuery:
     """Maintain a replica of the mappings table from the audit log read as a change stream.
 
-    Each micro-batch reduces its rows to the latest change per mapping and
-    merges them with the previous replica by audit id, so only id order
-    matters and a replayed micro-batch changes nothing.
+    Each micro-batch writes only the latest change per mapping among its own
+    rows (deletions kept as tombstones), so its cost follows the batch, not
+    the replica.  The replica is the change with the highest audit id per
+    mapping across all committed epochs, so only id order matters and a
+    replayed micro-batch changes nothing.
     """
 
     def handle(batch: DataFrame, epoch: int) -> None:
         if versions.is_done(spark, out_root, epoch):
             return
-        prev = versions.latest(spark, out_root, before=epoch)
-        changes = replica_changes(batch)
-        if prev:
-            old = spark.read.parquet(f"{prev}/replica.parquet")
-            both = old.unionByName(changes)
-            changes = both.groupBy("record_id").agg(
-                F.max_by(F.struct(*[c for c in both.columns if c != "record_id"]), F.col("last_audit_id")).alias("_c")
-            ).select("record_id", "_c.*")
-        versions.write_epoch(spark, out_root, epoch, {"replica": changes})
+        versions.write_epoch(spark, out_root, epoch, {"changes": replica_changes(batch)})
 
     stream = _read(spark, audit_inbox, schemas.AUDIT_LOG, max_files_per_trigger)
     return _start(stream, handle, checkpoint, trigger or {"availableNow": True})
 
 
 def read_replica(spark: SparkSession, out_root: str) -> DataFrame:
-    """The replica's live rows: one per mapping whose last change is not a deletion."""
-    folder = versions.latest(spark, out_root)
-    df = spark.read.parquet(f"{folder}/replica.parquet")
-    return df.where(~F.col("is_delete")).select("record_id", "last_audit_id", *_REPLICA_FIELDS)
+    """The replica's live rows: per mapping, the committed change with the highest audit id, unless a deletion.
+
+    An aggregate with map-side partial ``max_by``, so a mapping changed in
+    many epochs costs one partial row per task.
+    """
+    folders = _epoch_folders(spark, out_root)
+    changes = spark.read.parquet(*[f"{f}/changes.parquet" for f in folders])
+    latest = changes.groupBy("record_id").agg(
+        F.max_by(F.struct(*[c for c in changes.columns if c != "record_id"]), F.col("last_audit_id")).alias("_c")
+    ).select("record_id", "_c.*")
+    return latest.where(~F.col("is_delete")).select("record_id", "last_audit_id", *_REPLICA_FIELDS)
 
 
 def read_daily(spark: SparkSession, out_root: str) -> DataFrame:
