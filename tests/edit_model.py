@@ -270,3 +270,16 @@ def model_purge_batches(requests, batches, mappings, links):
 def decoded_reason(path):
     q = query(path, "changeReason")
     return None if q is None else unquote_plus(q)
+
+
+def model_check_bulk(requests, mappings, client="default"):
+    rows = {m["id"]: m for m in mappings}
+    out = set()
+    for r in ordered(requests, "PUT", r"^/api/mappings/bulk$"):
+        b = r["body"] or {}
+        ids = b.get("ids") or []
+        domains = {rows[i]["domain"] for i in ids if i in rows and rows[i]["deleted_at"] is None and rows[i]["client_id"] == client}
+        for d in domains:
+            err = target_error(d, b.get("target"))
+            out.add((r["request_id"], d, err is None, err))
+    return out

@@ -148,3 +148,9 @@ def test_batches(store):
     assert {r.request_id: (r.outcome, r.rows, r.links) for r in e.result.collect()} == want
     assert {r.id for r in e.tables.mappings.select("id").collect()} == set(rows)
     _check_audit(e, tables)
+
+
+def test_check_bulk_target(store):
+    tables, requests, raw = store
+    got = {tuple(r) for r in edits.check_bulk_target(requests, tables.mappings).collect()}
+    assert got == em.model_check_bulk(raw["requests"], raw["mappings"])
