@@ -3,17 +3,26 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from xwalk.llm import language, packing, quality, sharding
+from xwalk.llm import language, packing, quality, secrets, sharding, url_filter
 
 #: Shards that the corpus is spread over.
 SHARDS = 8
 #: Vocabulary file, in the folder that TOKENIZER_DIR names, and the id that ends a document.
 TOKENIZER = "byte_bpe_50k.json"
 END_TOKEN = 2
+#: Hosts whose pages are always or never taken.
+HOST_RULES = [
+    url_filter.HostRule("allow", "com", "/"),
+    url_filter.HostRule("block", "example.com", "/en/"),
+    url_filter.HostRule("allow", "www.example.com", "/en/"),
+    url_filter.HostRule("block", "net", "/es/"),
+    url_filter.HostRule("block", "net", "/fr/"),
+]
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -63,3 +72,31 @@ def pack_sequences(spark: SparkSession, root: str) -> DataFrame:
     docs = _table(spark, root, "documents").select("doc_id", "text")
     packed = packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER), END_TOKEN)
     return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+
+
+def judge_urls(spark: SparkSession, root: str) -> DataFrame:
+    """Allow or block every page by its url: written host rules first, mined token rules for the rest."""
+    return url_filter.judge_urls(_table(spark, root, "pages"), HOST_RULES)
+
+
+def _of_kind(kind: str) -> Callable[[Column], Column]:
+    return lambda span: span["kind"] == kind
+
+
+def _span_label(span: Column) -> Column:
+    return F.concat_ws(":", span["kind"], span["start"].cast("string"), span["end"].cast("string"))
+
+
+def scan_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Credentials in every document, with counts by kind and a digest of the pattern matches."""
+    found = secrets.find_secrets(_table(spark, root, "documents"))
+    spans = F.col("secrets")
+    base = F.filter(spans, lambda s: s["kind"] != secrets.BARE.kind)
+    counts = {f"n_{p.kind}": F.size(F.filter(spans, _of_kind(p.kind))).cast("long") for p in secrets.PATTERNS}
+    return found.select(
+        "doc_id",
+        *[c.alias(name) for name, c in counts.items()],
+        F.sha2(F.concat_ws(",", F.transform(base, _span_label)), 256).alias("base_sha256"),
+        F.concat_ws(",", F.transform(spans, _span_label)).alias("spans"),
+        F.size(F.filter(spans, lambda s: s["live"])).cast("long").alias("n_live"),
+    )

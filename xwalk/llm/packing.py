@@ -23,7 +23,7 @@ from xwalk.llm.blocks import code_points, hash_spans, text_blocks
 
 SEQUENCE_TOKENS = 1024
 #: Text, in bytes, whose tokens one packing task holds.
-PACK_BYTES = 32 << 20
+PACK_BYTES = 16 << 20
 
 _SPACE, _LETTER, _NUMBER, _OTHER = range(4)
 
