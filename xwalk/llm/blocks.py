@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -92,18 +92,21 @@ def code_points(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nd
     return points[lead], before[bounds]
 
 
-def word_spans(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Starts and ends of the words (runs without ASCII white space), and the word index at which each text begins."""
-    inside = ~SPACE[data]
-    fresh = np.zeros(data.size + 1, bool)
+def runs(inside: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts and ends of the runs of marked bytes within each text, and the run index at which each text begins."""
+    fresh = np.zeros(inside.size + 1, bool)
     fresh[bounds] = True
-    fresh[1:] |= ~np.append(inside[:-1], False) if data.size else False
+    fresh[1:] |= np.append(~inside[:-1], True) if inside.size else False
     starts = np.flatnonzero(inside & fresh[:-1])
-    closes = np.append(~inside[1:], True) | fresh[1:]
-    ends = np.flatnonzero(inside & closes) + 1
+    ends = np.flatnonzero(inside & (np.append(~inside[1:], True) | fresh[1:])) + 1
     return starts, ends, np.searchsorted(starts, bounds)
 
 
+def word_spans(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``runs`` of the words, which ASCII white space parts."""
+    return runs(~SPACE[data], bounds)
+
+
 def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold: bool = False) -> np.ndarray:
     """A 64-bit hash of the bytes of each span; ``fold`` takes A-Z as a-z."""
     sums = np.zeros(data.size + 1, np.uint64)
@@ -111,25 +114,40 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold: boo
     return mix((sums[ends] - sums[starts]) * _INVERSE[starts])
 
 
-def word_hashes(texts: pa.Array, fold: bool = True) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Yield ``(hashes, bounds, rows)`` for groups of whole texts, however long: one hash per word."""
+def whole_texts(
+    texts: pa.Array, encode: Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Yield ``(values, bounds, rows)`` for groups of whole texts, however long.
+
+    ``encode`` turns the bytes and bounds of a block into values and bounds;
+    what it gives for the parts of a long text is joined.
+    """
     held: list[np.ndarray] = []
     held_row = -1
     for data, bounds, rows in text_blocks(texts):
-        starts, ends, word_bounds = word_spans(data, bounds)
-        hashes = hash_spans(data, starts, ends, fold)
+        values, value_bounds = encode(data, bounds)
         if held and rows[0] != held_row:
             joined = np.concatenate(held)
-            yield joined, np.array([0, joined.size]), np.array([held_row])
+            yield joined, np.array([0, len(joined)]), np.array([held_row])
             held = []
         if len(rows) == 1:
-            held.append(hashes)
+            held.append(values)
             held_row = rows[0]
         else:
-            yield hashes, word_bounds, rows
+            yield values, value_bounds, rows
     if held:
         joined = np.concatenate(held)
-        yield joined, np.array([0, joined.size]), np.array([held_row])
+        yield joined, np.array([0, len(joined)]), np.array([held_row])
+
+
+def word_hashes(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """``whole_texts`` with one hash per word, A-Z taken as a-z."""
+
+    def encode(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        starts, ends, word_bounds = word_spans(data, bounds)
+        return hash_spans(data, starts, ends, fold=True), word_bounds
+
+    return whole_texts(texts, encode)
 
 
 def sum_by_text(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:

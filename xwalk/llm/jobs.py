@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from xwalk.llm import language, packing, quality, secrets, sharding, url_filter
+from xwalk.llm import decontaminate, language, near_dedup, packing, quality, secrets, sharding, url_filter
 
 #: Shards that the corpus is spread over.
 SHARDS = 8
@@ -100,3 +100,14 @@ def scan_secrets(spark: SparkSession, root: str) -> DataFrame:
         F.concat_ws(",", F.transform(spans, _span_label)).alias("spans"),
         F.size(F.filter(spans, lambda s: s["live"])).cast("long").alias("n_live"),
     )
+
+
+def group_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Group the documents that share at least 80 % of their word pairs; the least id of each group is kept."""
+    found = near_dedup.near_duplicates(_table(spark, root, "documents"), words=2)
+    return found.withColumn("kept", near_dedup.kept(F.col("component_id"), F.col("doc_id")))
+
+
+def find_contamination(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that hold a benchmark item, also with changed numbers, units or names."""
+    return decontaminate.find_contamination(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
