@@ -56,15 +56,19 @@ _UNIT_HASHES = _unit_hashes()
 def template_words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Rows of (template hash, value hash) per word, and the text bounds among them; words have value 0.
 
-    A number starts with a digit, a unit follows a number, and a name starts
-    with a capital A-Z inside a sentence.
+    A number starts with a digit, a unit follows a number, and a name has a
+    capital A-Z and then a small letter, inside a sentence.  All else is
+    compared without regard to case, for A-Z and the capitals of Latin-1.
     """
     inside = _WORD[data]
+    capital = np.zeros(data.size, bool)
+    capital[1:] = (data[:-1] == 0xC3) & (data[1:] >= 0x80) & (data[1:] <= 0x9E) & (data[1:] != 0x97)
+    folded = np.where(capital, data + np.uint8(0x20), data)
     if data.size > 2:
         joint = (data[1:-1] == ord(".")) | (data[1:-1] == ord(","))
         inside[1:-1] |= joint & _DIGIT[data[:-2]] & _DIGIT[data[2:]]
     starts, ends, word_bounds = runs(inside, bounds)
-    value = hash_spans(data, starts, ends, fold=True)
+    value = hash_spans(folded, starts, ends, fold=True)
     number = _DIGIT[data[starts]]
     opens = np.zeros(starts.size, bool)
     opens[word_bounds[:-1][word_bounds[:-1] < starts.size]] = True
@@ -73,7 +77,8 @@ def template_words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np
     stops = np.concatenate(([0], np.cumsum(_STOP[data])))
     previous = np.concatenate(([0], ends[:-1]))[: starts.size]
     opens |= stops[starts] > stops[np.minimum(previous, starts)]
-    name = _UPPER[data[starts]] & ~opens
+    second = data[np.minimum(starts + 1, data.size - 1)]
+    name = _UPPER[data[starts]] & (ends > starts + 1) & ~_UPPER[second] & ~_DIGIT[second] & ~opens
     template = np.select([number, unit, name], [_NUMBER, _UNIT, _NAME], value)
     return np.column_stack((template, np.where(number | unit | name, value, np.uint64(0)))), word_bounds
 
