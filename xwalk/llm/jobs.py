@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from xwalk.llm import decontaminate, language, near_dedup, packing, quality, secrets, sharding, url_filter
+from xwalk.llm import decontaminate, language, line_dedup, near_dedup, packing, quality, secrets, sharding, url_filter
 
 #: Shards that the corpus is spread over.
 SHARDS = 8
@@ -111,3 +111,8 @@ def group_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
 def find_contamination(spark: SparkSession, root: str) -> DataFrame:
     """Documents that hold a benchmark item, also with changed numbers, units or names."""
     return decontaminate.find_contamination(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
+def drop_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """All documents without the later copies of line runs of 50 or more words that repeat in the corpus."""
+    return line_dedup.drop_repeated_lines(_table(spark, root, "documents"))
