@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from xwalk.llm import decontaminate, language, line_dedup, near_dedup, packing, quality, secrets, sharding, url_filter
+from xwalk.llm import decontaminate, language, line_dedup, near_dedup, neighbours, packing, quality, secrets, sharding, url_filter
 
 #: Shards that the corpus is spread over.
 SHARDS = 8
@@ -29,6 +29,11 @@ def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
+def tokenizer_file() -> str:
+    """Path of the vocabulary file, which every executor must be able to open."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+
+
 def _fold(key: str, folds: int) -> Column:
     """Fold of a row: the CRC-32 of its key as text, modulo the number of folds."""
     return F.crc32(F.coalesce(F.col(key).cast("string"), F.lit("")).cast("binary")) % folds
@@ -70,7 +75,7 @@ def score_quality(spark: SparkSession, root: str) -> DataFrame:
 def pack_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Pack all documents into sequences of 1024 tokens; one row per piece with a checksum of its ids."""
     docs = _table(spark, root, "documents").select("doc_id", "text")
-    packed = packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER), END_TOKEN)
+    packed = packing.pack_documents(docs, tokenizer_file(), END_TOKEN)
     return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
 
 
@@ -116,3 +121,9 @@ def find_contamination(spark: SparkSession, root: str) -> DataFrame:
 def drop_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
     """All documents without the later copies of line runs of 50 or more words that repeat in the corpus."""
     return line_dedup.drop_repeated_lines(_table(spark, root, "documents"))
+
+
+def search_neighbours(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector, among all others."""
+    vectors = _table(spark, root, "embeddings")
+    return neighbours.nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 20 == 0))
