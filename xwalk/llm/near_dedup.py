@@ -32,7 +32,7 @@ BASE = 1.001
 #: Candidates whose estimated similarity is lower than the wanted one by more than this are discarded; 6 standard errors.
 MARGIN = 0.18
 #: Shingles sketched at a time.
-SKETCH_SHINGLES = 1 << 20
+SKETCH_SHINGLES = 1 << 19
 
 
 def shingle_sets(texts: pa.Array, words: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:

@@ -85,7 +85,7 @@ class PieceCache:
     """Token ids of word pieces seen so far, in a table of fixed size; the tokenizer encodes only what is missing."""
 
     SLOTS = 1 << 20
-    POOL = 1 << 23
+    POOL = 1 << 22
 
     def __init__(self, tokenizer_file: str):
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
