@@ -75,27 +75,65 @@ def test_daily_equals_batch_counts(spark, root):
 
 def _session_model(stored, requests, idle=dt.timedelta(days=30)):
     """Sessions as a sequential tracker keeps them; expiry is measured from the newest request in the log."""
-    points = {}
     newest = max(r["ts"] for r in requests)
-    for s in stored:
-        for t in (s["created_at"], s["last_activity"]):
-            if t is not None:
-                points.setdefault(s["session_id"], []).append((t, -1, (s["ip_address"], s["user_agent"])))
-    for r in requests:
-        points.setdefault(r["session_id"], []).append((r["ts"], r["request_id"], (r["ip"], r["agent"])))
+    kept = {s["session_id"]: s for s in stored}
+    sent = {}
+    for r in sorted(requests, key=lambda r: (r["ts"], r["request_id"])):
+        sent.setdefault(r["session_id"], []).append(r)
     out = {}
-    for sid, pts in points.items():
-        pts.sort(key=lambda p: (p[0], p[1]))
-        start = pts[0]
-        for prev, cur in zip(pts, pts[1:]):
-            if cur[0] - prev[0] > idle:
-                start = cur
-        last = pts[-1][0]
-        if last >= newest - idle:
-            out[sid] = (start[2][0], start[2][1], start[0], last)
+    for sid in kept.keys() | sent.keys():
+        own, log = kept.get(sid), sent.get(sid, [])
+        spans = [(r["ts"], 1, r["ts"], r) for r in log]
+        if own:
+            times = [t for t in (own["created_at"], own["last_activity"]) if t is not None] or [r["ts"] for r in log[:1]]
+            if not times:
+                out[sid] = (own["ip_address"], own["user_agent"], None, None)
+                continue
+            spans.append((min(times), 0, max(times), None))
+        spans.sort(key=lambda x: x[:2])
+        stretch, end = [], None
+        for first, _, last, r in spans:
+            if end is not None and first - end > idle:
+                stretch = []
+            stretch.append(r)
+            end = last if end is None else max(end, last)
+        last = max([r["ts"] for r in log] + ([own["last_activity"]] if own and own["last_activity"] else []), default=None)
+        if last is not None and last < newest - idle:
+            continue
+        if None in stretch:
+            out[sid] = (own["ip_address"], own["user_agent"], own["created_at"], last)
+        else:
+            out[sid] = (stretch[0]["ip"], stretch[0]["agent"], stretch[0]["ts"], last)
     return out
 
 
+def test_session_starts_around_gaps_and_missing_times(spark):
+    def day(n: int) -> dt.datetime:
+        return dt.datetime(2024, 1, 1) + dt.timedelta(days=n)
+
+    stored = [
+        ("after gap", "s", "s", day(60), day(90)),
+        ("before start", "s", "s", day(80), day(90)),
+        ("gap since", "s", "s", day(0), day(10)),
+        ("no times", "s", "s", None, None),
+        ("nothing known", "s", "s", None, None),
+        ("one time", "s", "s", None, day(85)),
+    ]
+    sent = [("after gap", 5), ("before start", 70), ("gap since", 75), ("gap since", 76), ("no times", 88), ("new", 95), ("one time", 95)]
+    log = [{"session_id": s, "ts": day(n), "request_id": k, "ip": f"r{k}", "agent": "a"} for k, (s, n) in enumerate(sent)]
+    days = jobs._days(
+        spark.createDataFrame(
+            [(r["session_id"], r["ts"], r["request_id"], (r["ip"], r["agent"])) for r in log],
+            "session_id string, ts timestamp_ntz, rid long, client struct<ip: string, agent: string>",
+        )
+    )
+    table = spark.createDataFrame(stored, "session_id string, ip_address string, user_agent string, created_at timestamp_ntz, last_activity timestamp_ntz")
+    current, expired = jobs.sessions_from_days(days, table, day(95))
+    got = {r.session_id: (r.ip_address, r.user_agent, r.created_at, r.last_activity) for r in current.collect()}
+    assert got == _session_model([dict(zip(table.columns, s)) for s in stored], log)
+    assert got["gap since"][0] == "r2" and got["before start"][2] == day(80) and expired.count() == 0
+
+
 def test_sessions_equal_model(spark, root):
     requests = load_table(spark, root, "request_log")
     out = _run_in_two_parts(

@@ -33,14 +33,15 @@ from xwalk.functions.times import wall_time
 class Edit:
     """The outcome of replaying one kind of edit: per-request results, next tables and new audit rows.
 
-    The result is planned at once; the next tables and the audit rows are
-    planned on first use, so a caller that only reports outcomes does not pay
-    for numbering audit rows.
+    The result is planned at once, the next tables and the audit rows on first
+    use.
     """
 
-    def __init__(self, result: DataFrame, build: Callable[[], tuple[Tables, DataFrame]]):
+    def __init__(self, result: DataFrame, build: Callable[[], tuple[Tables, DataFrame]], rewrites_audit: bool = False):
         self.result = result
         self._build = build
+        #: True where stored audit rows change as well; else the audit log only grows by ``audit``.
+        self.rewrites_audit = rewrites_audit
 
     @cached_property
     def _built(self) -> tuple[Tables, DataFrame]:
@@ -55,14 +56,15 @@ class Edit:
         return self._built[1]
 
 
-def logged(requests: DataFrame, method: str, pattern: str) -> DataFrame:
-    """Distinct requests of one method whose path (before '?') matches ``pattern``.
+def logged(requests: DataFrame, method: str, pattern: str, whole_path: bool = False) -> DataFrame:
+    """Distinct requests of one method whose path matches ``pattern``: up to '?', or with ``whole_path`` all of it.
 
+    Repeats in the log are exact copies, so they are dropped after the filter.
     Adds ``path_id`` (the first integer segment), ``ip`` (the client address)
     and the ``order`` struct (ts, request_id) that sequences the log.
     """
-    p = path_only(F.col("path"))
-    r = distinct_requests(requests).where((F.col("method") == method) & p.rlike(pattern))
+    p = F.col("path") if whole_path else path_only(F.col("path"))
+    r = distinct_requests(requests.where((F.col("method") == method) & p.rlike(pattern)))
     return r.withColumns(
         {
             "path_id": F.regexp_extract(p, r"/([0-9]+)(/|\z)", 1).try_cast("bigint"),
@@ -156,7 +158,7 @@ def create_mappings(tables: Tables, requests: DataFrame, client_id: str = rules.
     the first valid request creates, and none does when the key is stored.
     """
     m = tables.mappings
-    r = logged(requests, "POST", r"\A/api/mappings\z")
+    r = logged(requests, "POST", r"\A/api/mappings\z", whole_path=True)
     b = F.col("body")
     r = r.select(
         "*",
@@ -263,7 +265,7 @@ def update_targets(tables: Tables, requests: DataFrame, client_id: str = rules.D
 
 
 def _bulk_selection(requests: DataFrame, m: DataFrame, client_id: str) -> DataFrame:
-    r = logged(requests, "PUT", r"\A/api/mappings/bulk\z")
+    r = logged(requests, "PUT", r"\A/api/mappings/bulk\z", whole_path=True)
     ids = r.where(F.size("body.ids") > 0).select(
         "request_id", "order", "ts", "session_id", "ip", "body", F.explode("body.ids").alias("path_id")
     ).dropDuplicates(["request_id", "path_id"])
@@ -289,7 +291,7 @@ def bulk_update(tables: Tables, requests: DataFrame, client_id: str = rules.DEFA
     request touching a row sets its target.
     """
     m = tables.mappings
-    r = logged(requests, "PUT", r"\A/api/mappings/bulk\z")
+    r = logged(requests, "PUT", r"\A/api/mappings/bulk\z", whole_path=True)
     sel = _bulk_selection(requests, m, client_id)
     err = target_error(F.col("domain"), F.col("body.target"))
     per_req = sel.groupBy("request_id").agg(
@@ -495,7 +497,7 @@ def restore_source(tables: Tables, name: str, now, session_id: str, ip_address:
     return Edit(result, build)
 
 
-def merge_steps(requests: DataFrame, names: DataFrame, max_rounds: int = 10_000) -> tuple[DataFrame, DataFrame]:
+def merge_steps(requests: DataFrame, names: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Follow data-source names through POST /api/sources/merge requests in log order.
 
     ``names`` has one column ``d0``: the starting names.  Every live row with
@@ -503,7 +505,8 @@ def merge_steps(requests: DataFrame, names: DataFrame, max_rounds: int = 10_000)
     not per row: each round finds, for every name still moving, the next
     request after its last one that lists its current name.  Returns the
     steps (``d0``, request, ``from_name``, ``to_name``) and the final state
-    (``d0``, ``cur``, ``relabels``).  Rounds are bounded by the longest chain.
+    (``d0``, ``cur``, ``relabels``).  Each round moves on in the log, so the walk
+    ends after as many rounds as the longest chain has links.
     """
     r = logged(requests, "POST", r"\A/api/sources/merge\z")
     b = F.col("body")
@@ -522,7 +525,7 @@ def merge_steps(requests: DataFrame, names: DataFrame, max_rounds: int = 10_000)
         )
     )
     steps = None
-    for _ in range(max_rounds):
+    while True:
         cand = state.join(listed, (state["cur"] == listed["name"]) & (listed["seq"] > state["t"]))
         nxt = cand.groupBy("d0").agg(
             F.min_by(F.struct("seq", "request_id", "ts", "session_id", "ip", "to_name", "reason", F.col("cur").alias("from_name")), F.col("seq")).alias("s")
@@ -540,8 +543,6 @@ def merge_steps(requests: DataFrame, names: DataFrame, max_rounds: int = 10_000)
                 (F.col("relabels") + F.when(F.col("_t").isNotNull(), 1).otherwise(0)).alias("relabels"),
             )
         )
-    else:
-        raise RuntimeError("merge chains did not settle")
     if steps is None:
         steps = listed.limit(0).select(
             F.lit(None).cast("string").alias("d0"), "seq", "request_id", "ts", "session_id", "ip", "to_name", "reason",
@@ -767,6 +768,13 @@ def rollback_batches(tables: Tables, requests: DataFrame) -> Edit:
     return Edit(result, build)
 
 
+def _without_batches(audit: DataFrame, gone: DataFrame) -> DataFrame:
+    """Audit rows whose reference to a batch in ``gone`` (column ``id``) is NULL."""
+    marks = gone.select(F.col("id").alias("import_batch_id"), F.lit(True).alias("_gone"))
+    cleared = F.when(F.col("_gone").isNull(), F.col("import_batch_id")).alias("import_batch_id")
+    return audit.join(marks, "import_batch_id", "left").select(*[cleared if c == "import_batch_id" else F.col(c) for c in audit.columns])
+
+
 def purge_batches(tables: Tables, requests: DataFrame) -> Edit:
     """Apply DELETE /api/import/batch/<id> with 'permanent' (any value): remove the batch, its rows and links.
 
@@ -817,10 +825,10 @@ def purge_batches(tables: Tables, requests: DataFrame) -> Edit:
             mappings=m.join(removed.select("id"), "id", "left_anti"),
             import_batches=batches.join(gone_batches, "id", "left_anti"),
             import_batch_mappings=next_links,
-            audit_log=tables.audit_log.unionByName(audit),
+            audit_log=_without_batches(tables.audit_log, gone_batches).unionByName(_without_batches(audit, gone_batches)),
         ), audit
 
-    return Edit(result, build)
+    return Edit(result, build, rewrites_audit=True)
 
 
 # ---------------------------------------------------------------- clearing

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from xwalk.operators.graph import connected_components
 from xwalk.operators.ordering import rank_within, top_k
 from xwalk.session import cut_lineage
 from xwalk.sources.schemas import MAPPINGS
@@ -104,40 +105,12 @@ def relabel_edges(audit: DataFrame) -> DataFrame:
     return rows.select(F.least(old, new).alias("a"), F.greatest(old, new).alias("b")).distinct()
 
 
-def connected_components(edges: DataFrame, max_iterations: int = 200) -> DataFrame:
-    """Label each vertex of an undirected graph with the least vertex of its component.
-
-    Iterative min-label propagation with pointer jumping: each round every
-    vertex takes the least label among itself and its neighbours, then the
-    label of its label.  Each round is a join and an aggregate, cut with a
-    checkpoint; only the number of changed labels reaches the driver.
-    """
-    both = edges.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
-        edges.select(F.col("b").alias("src"), F.col("a").alias("dst"))
-    )
-    both = cut_lineage(both)
-    labels = cut_lineage(both.select(F.col("src").alias("v")).distinct().withColumn("label", F.col("v")))
-    for _ in range(max_iterations):
-        offers = both.join(labels.withColumnRenamed("v", "src"), "src").groupBy(F.col("dst").alias("v")).agg(
-            F.min("label").alias("offer")
-        )
-        step = labels.join(offers, "v", "left").select("v", F.least("label", "offer").alias("label"))
-        hop = step.select(F.col("v").alias("label"), F.col("label").alias("hop"))
-        step = step.join(hop, "label", "left").select("v", F.least("label", F.coalesce("hop", "label")).alias("label"))
-        step = cut_lineage(step)
-        changed = step.join(labels.withColumnRenamed("label", "old"), "v").where(F.col("label") != F.col("old")).count()
-        labels = step
-        if changed == 0:
-            return labels
-    raise RuntimeError("connected components did not converge")
-
-
 def source_merge_groups(audit: DataFrame) -> DataFrame:
     """Data sources joined by audited relabels, directly or through chains, grouped by component."""
-    labels = connected_components(relabel_edges(audit))
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    return labels.join(sizes, "label").select(
-        F.col("v").alias("data_source"), F.col("label").alias("group_id"), "group_size"
+    groups = cut_lineage(connected_components(relabel_edges(audit)))
+    sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
+    return groups.join(sizes, "component").select(
+        F.col("node").alias("data_source"), F.col("component").alias("group_id"), "group_size"
     )
 
 

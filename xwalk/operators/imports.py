@@ -476,7 +476,7 @@ def import_audit(plan: ImportPlan, keys: DataFrame, audit_base: int, client_id:
     pw = F.col("prev_write")
     old = image(
         "_base",
-        target=F.col("prior.target"),
+        target=F.when(pw.isNotNull(), F.col("prior.target")).otherwise(F.col("_base.target")),
         status=F.col("prior.status"),
         data_source=F.coalesce(pw.data_source, F.col("_base.data_source")),
         updated_at=F.when(pw.isNotNull(), pw.received_at).otherwise(F.col("_base.updated_at")),

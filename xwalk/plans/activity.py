@@ -7,7 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from xwalk.operators import audit_reports, batches, history, maintenance, requests, sessions
-from xwalk.sources.tables import load_table, load_tables
+from xwalk.sources.snapshots import new_root, save_changes
+from xwalk.sources.tables import Tables, load_table, load_tables
 
 #: The reporting instant used by the dated jobs: the end of the stored year.
 REPORT_NOW = dt.datetime(2025, 1, 1)
@@ -87,9 +88,21 @@ def resolve_clients(spark: SparkSession, root: str) -> DataFrame:
     return sessions.resolve_clients(_t(spark, root, "request_log"))
 
 
-def upsert_sessions(spark: SparkSession, root: str) -> DataFrame:
-    """The session table merged with the request log: first-seen facts kept, last activity advanced."""
-    return sessions.upsert_sessions(_t(spark, root, "user_sessions"), _t(spark, root, "request_log"))
+def _save(spark: SparkSession, root: str, out_root: str | None, job: str, before: Tables, **changed: DataFrame) -> str:
+    """Write changed tables as a snapshot, by default in a new folder of the shared checkpoint storage."""
+    out_root = out_root or new_root(spark, job)
+    save_changes(before, before.replace(**changed), root, out_root)
+    return out_root
+
+
+def upsert_sessions(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Merge the request log into the session table, write it as a snapshot and return it.
+
+    First-seen facts are kept and the last activity advances.
+    """
+    tables = load_tables(spark, root)
+    merged = sessions.upsert_sessions(tables.user_sessions, _t(spark, root, "request_log"))
+    return _t(spark, _save(spark, root, out_root, "upsert_sessions", tables, user_sessions=merged), "user_sessions")
 
 
 def session_activity(spark: SparkSession, root: str) -> DataFrame:
@@ -104,21 +117,32 @@ def session_changes(spark: SparkSession, root: str) -> DataFrame:
     return sessions.session_changes(_t(spark, root, "user_sessions"), _t(spark, root, "audit_log"), _t(spark, root, "mappings"))
 
 
-def expire_sessions(spark: SparkSession, root: str) -> DataFrame:
-    """Sessions idle for more than 30 days at the start of 2025, with the references that expiry clears."""
-    return sessions.expire_sessions(
-        _t(spark, root, "user_sessions"), _t(spark, root, "audit_log"), _t(spark, root, "import_batches"), REPORT_NOW
-    ).report
+def expire_sessions(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Expire sessions idle for more than 30 days at the start of 2025, and report the references that this clears.
+
+    Sessions, audit log and batches are written as a snapshot.
+    """
+    tables = load_tables(spark, root)
+    done = sessions.expire_sessions(tables.user_sessions, tables.audit_log, tables.import_batches, REPORT_NOW)
+    changed = {"user_sessions": done.user_sessions, "audit_log": done.audit_log, "import_batches": done.import_batches}
+    _save(spark, root, out_root, "expire_sessions", tables, **changed)
+    return done.report
 
 
-def purge_audit(spark: SparkSession, root: str) -> DataFrame:
-    """Audit retention at 180 days: cutoff, rows deleted and kept, and sessions expired at the same time."""
-    return maintenance.purge_audit(load_tables(spark, root), REPORT_NOW, 180).report
+def purge_audit(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Drop audit rows older than 180 days and expire idle sessions, as a snapshot; returns the cutoff and counts."""
+    tables = load_tables(spark, root)
+    done = maintenance.purge_audit(tables, REPORT_NOW, 180)
+    save_changes(tables, done.tables, root, out_root or new_root(spark, "purge_audit"))
+    return done.report
 
 
-def cascade_deletes(spark: SparkSession, root: str) -> DataFrame:
-    """Rows affected when references to missing parents are cascaded or set to NULL."""
-    return maintenance.cascade_deletes(load_tables(spark, root)).report
+def cascade_deletes(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Remove links to missing parents and clear other references to them, as a snapshot; returns rows per relation."""
+    tables = load_tables(spark, root)
+    done = maintenance.cascade_deletes(tables)
+    save_changes(tables, done.tables, root, out_root or new_root(spark, "cascade_deletes"))
+    return done.report
 
 
 def table_counts(spark: SparkSession, root: str) -> DataFrame:

@@ -1,31 +1,45 @@
 """Jobs that replay logged write requests against the stored crosswalk.
 
-Each returns the per-request outcomes; the operators also build the next
-tables and audit rows, which ``write_edit`` stores as a new snapshot.
+Each applies its requests: it writes the tables it changed and the audit rows
+it added as a snapshot under ``out_root``, by default a new folder in the
+shared checkpoint storage, and returns the per-request outcomes.
+``load_snapshot`` reads the resulting store.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from xwalk.operators import edits
-from xwalk.sources.tables import load_table, load_tables, save_tables
+from xwalk.sources.snapshots import new_root, save_changes
+from xwalk.sources.tables import Tables, load_table, load_tables
 
 
-def _args(spark: SparkSession, root: str):
-    return load_tables(spark, root), load_table(spark, root, "request_log")
+def _apply(spark: SparkSession, root: str, out_root: str | None, name: str, edit: Callable[[Tables], edits.Edit]) -> DataFrame:
+    """Run an edit over the store at ``root``, write what it changed, and return its outcomes."""
+    tables = load_tables(spark, root)
+    done = edit(tables)
+    added = {} if done.rewrites_audit else {"audit_log": done.audit}
+    save_changes(tables, done.tables, root, out_root or new_root(spark, name), added)
+    return done.result
 
 
-def create_mappings(spark: SparkSession, root: str) -> DataFrame:
+def _replay(spark: SparkSession, root: str, out_root: str | None, operator: Callable[[Tables, DataFrame], edits.Edit]) -> DataFrame:
+    requests = load_table(spark, root, "request_log")
+    return _apply(spark, root, out_root, operator.__name__, lambda tables: operator(tables, requests))
+
+
+def create_mappings(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Outcomes of logged create requests: created, conflict with a live key, or invalid."""
-    return edits.create_mappings(*_args(spark, root)).result
+    return _replay(spark, root, out_root, edits.create_mappings)
 
 
-def update_targets(spark: SparkSession, root: str) -> DataFrame:
+def update_targets(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Outcomes of logged single-mapping target edits."""
-    return edits.update_targets(*_args(spark, root)).result
+    return _replay(spark, root, out_root, edits.update_targets)
 
 
 def check_bulk_target(spark: SparkSession, root: str) -> DataFrame:
@@ -33,66 +47,64 @@ def check_bulk_target(spark: SparkSession, root: str) -> DataFrame:
     return edits.check_bulk_target(load_table(spark, root, "request_log"), load_table(spark, root, "mappings"))
 
 
-def bulk_update(spark: SparkSession, root: str) -> DataFrame:
+def bulk_update(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Outcomes of logged bulk target edits, applied all-or-nothing, with rows changed and the reason."""
-    return edits.bulk_update(*_args(spark, root)).result
+    return _replay(spark, root, out_root, edits.bulk_update)
 
 
-def soft_delete(spark: SparkSession, root: str) -> DataFrame:
+def soft_delete(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Outcomes of logged deletions that keep a tombstone."""
-    return edits.soft_delete(*_args(spark, root)).result
+    return _replay(spark, root, out_root, edits.soft_delete)
 
 
-def hard_delete(spark: SparkSession, root: str) -> DataFrame:
+def hard_delete(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Outcomes of logged permanent deletions, with the import links removed."""
-    return edits.hard_delete(*_args(spark, root)).result
+    return _replay(spark, root, out_root, edits.hard_delete)
 
 
-def restore_mappings(spark: SparkSession, root: str) -> DataFrame:
+def restore_mappings(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Outcomes of logged restores of soft-deleted mappings."""
-    return edits.restore_mappings(*_args(spark, root)).result
+    return _replay(spark, root, out_root, edits.restore_mappings)
 
 
-def delete_source(spark: SparkSession, root: str) -> DataFrame:
+def delete_source(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Outcomes of logged deletions of imported data sources, with rows soft-deleted."""
-    return edits.delete_source(*_args(spark, root)).result
+    return _replay(spark, root, out_root, edits.delete_source)
 
 
-def restore_source(spark: SparkSession, root: str) -> DataFrame:
+def restore_source(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Restore the data source 'Legacy imports' as the session 'restore-job' at the start of 2025."""
-    return edits.restore_source(load_tables(spark, root), "Legacy imports", dt.datetime(2025, 1, 1), "restore-job").result
+    return _apply(
+        spark, root, out_root, "restore_source",
+        lambda tables: edits.restore_source(tables, "Legacy imports", dt.datetime(2025, 1, 1), "restore-job"),
+    )
 
 
-def merge_sources(spark: SparkSession, root: str) -> DataFrame:
+def merge_sources(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Mappings relabelled by logged data-source merges, with their final data source and relabel count."""
-    return edits.merge_sources(*_args(spark, root)).result
+    return _replay(spark, root, out_root, edits.merge_sources)
 
 
-def revert_updates(spark: SparkSession, root: str) -> DataFrame:
+def revert_updates(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Outcomes of logged rollbacks of audited updates, with the values copied back."""
-    return edits.revert_updates(*_args(spark, root)).result
+    return _replay(spark, root, out_root, edits.revert_updates)
 
 
-def undo_deletes(spark: SparkSession, root: str) -> DataFrame:
+def undo_deletes(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Outcomes of logged rollbacks of audited hard deletes, with the re-inserted row's values."""
-    return edits.undo_deletes(*_args(spark, root)).result
+    return _replay(spark, root, out_root, edits.undo_deletes)
 
 
-def rollback_batches(spark: SparkSession, root: str) -> DataFrame:
+def rollback_batches(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Outcomes of logged import rollbacks, with the rows each soft-deleted."""
-    return edits.rollback_batches(*_args(spark, root)).result
+    return _replay(spark, root, out_root, edits.rollback_batches)
 
 
-def purge_batches(spark: SparkSession, root: str) -> DataFrame:
+def purge_batches(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Outcomes of logged permanent batch deletions, with rows and links removed."""
-    return edits.purge_batches(*_args(spark, root)).result
-
-
-def write_edit(edit: edits.Edit, out_root: str) -> DataFrame:
-    """Store the tables an edit leaves behind as a new snapshot root; returns rows written per table."""
-    return save_tables(edit.tables, out_root)
+    return _replay(spark, root, out_root, edits.purge_batches)
 
 
-def clear_mappings(spark: SparkSession, root: str) -> DataFrame:
+def clear_mappings(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Apply logged clears of all data: the first removes every mapping (audited) and its links."""
-    return edits.clear_mappings(*_args(spark, root)).result
+    return _replay(spark, root, out_root, edits.clear_mappings)

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from xwalk.operators import imports
-from xwalk.sources.tables import load_table, load_tables
+from xwalk.sources.snapshots import new_root, save_changes
+from xwalk.sources.tables import load_table, load_tables, table_path
 
 
 def _landed(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
@@ -56,9 +57,21 @@ def _run(spark: SparkSession, root: str) -> imports.ImportResult:
     return imports.import_mappings(load_tables(spark, root), files, records)
 
 
-def import_mappings(spark: SparkSession, root: str) -> DataFrame:
-    """Import every landed file; one row per batch created."""
-    return _run(spark, root).batches
+def import_mappings(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Import every landed file; one row per batch created.
+
+    Writes the next mappings, the added batches, links and audit rows, and
+    all rejected records (table ``rejects``) as a snapshot under
+    ``out_root``, by default a new folder in the shared checkpoint storage.
+    """
+    tables = load_tables(spark, root)
+    files, records = _landed(spark, root)
+    done = imports.import_mappings(tables, files, records)
+    out_root = out_root or new_root(spark, "import_mappings")
+    done.rejects.write.parquet(table_path(out_root, "rejects"))
+    added = {"import_batches": done.new_batches, "import_batch_mappings": done.new_links, "audit_log": done.audit}
+    save_changes(tables, done.tables, root, out_root, added)
+    return done.batches
 
 
 def upsert_mappings(spark: SparkSession, root: str) -> DataFrame:

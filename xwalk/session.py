@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,9 +19,17 @@ RECOMMENDED_CONF: dict[str, str] = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **conf: str) -> SparkSession:
-    """A session with the recommended settings, for command-line runs and tests."""
-    builder = SparkSession.builder.master(master).config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+def build_session(master: str = "local[*]", shuffle_partitions: int | None = None, **conf: str) -> SparkSession:
+    """A session with the recommended settings, for command-line runs and tests.
+
+    The number of shuffle partitions stays as configured unless given; a
+    local session without one takes 8.
+    """
+    builder = SparkSession.builder.master(master)
+    if shuffle_partitions is None and re.match(r"local(\[|\Z)", master):
+        shuffle_partitions = 8
+    if shuffle_partitions is not None:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in {**RECOMMENDED_CONF, **conf}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
@@ -43,7 +52,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir()
-    if not sc.master.startswith("local"):
+    if not re.match(r"local(\[|\Z)", sc.master):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs that cut lineage")
     sc.setCheckpointDir(tempfile.mkdtemp(prefix="xwalk-checkpoint-"))
     return sc.getCheckpointDir()

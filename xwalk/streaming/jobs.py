@@ -142,15 +142,6 @@ def imported_files(spark: SparkSession, out_root: str) -> DataFrame:
 _DAY_SCHEMA = "session_id string, day date, first_ts timestamp_ntz, last_ts timestamp_ntz, first_key struct<ts:timestamp_ntz,rid:bigint>, first_client struct<ip:string,agent:string>"
 
 
-def stored_activity(sessions: DataFrame) -> DataFrame:
-    """Day summaries of stored sessions: their created_at and last_activity, with the stored client."""
-    client = F.struct(F.col("ip_address").alias("ip"), F.col("user_agent").alias("agent"))
-    points = sessions.select("session_id", F.col("created_at").alias("ts"), client.alias("client")).unionByName(
-        sessions.select("session_id", F.col("last_activity").alias("ts"), client.alias("client"))
-    )
-    return _days(points.where(F.col("ts").isNotNull()).withColumn("rid", F.lit(-1).cast("bigint")))
-
-
 def request_activity(requests: DataFrame) -> DataFrame:
     """Day summaries of requests: first and last time and the first request's client, per session and day."""
     client = F.struct(
@@ -183,36 +174,62 @@ def merge_days(a: DataFrame, b: DataFrame) -> DataFrame:
 
 
 def sessions_from_days(
-    days: DataFrame, newest_request: dt.datetime | None, idle_days: int = SESSION_IDLE_DAYS
+    days: DataFrame, stored: DataFrame, newest_request: dt.datetime | None, idle_days: int = SESSION_IDLE_DAYS
 ) -> tuple[DataFrame, DataFrame]:
-    """Current sessions from day summaries, and the sessions that have expired.
-
-    A gap of more than ``idle_days`` between consecutive activity times
-    restarts a session; no such gap fits inside one day, so comparing the
-    last time of each active day with the first time of the next is exact.
-    A session whose last activity is more than ``idle_days`` before the
-    newest request in the log has expired.  The window runs over one row per
-    active day of a session, which stays small however many requests a
-    session sends.
+    """Current sessions from the requests' day summaries and the stored sessions, and the sessions that have expired.
+
+    A stored session is active from ``created_at`` to ``last_activity``; with
+    one of them null, at the other, and with both null, just before its first
+    request.  More than ``idle_days`` without activity end a session.  The
+    last stretch counts: if it holds the stored session, that one's start and
+    client stay; else they are those of the stretch's first request.  A
+    session whose last activity is more than ``idle_days`` before the newest
+    request has expired; one without any time never does.  The window runs
+    over one row per active day of a session, which stays small however many
+    requests a session sends.
     """
-    w = Window.partitionBy("session_id").orderBy("day")
-    gap = F.col("first_ts") > F.lag("last_ts").over(w) + F.make_dt_interval(F.lit(idle_days))
-    marked = days.withColumn("_start", F.coalesce(gap, F.lit(True)))
-    per = marked.groupBy("session_id").agg(
-        F.max_by(F.struct("first_ts", "first_client"), F.when(F.col("_start"), F.col("day"))).alias("_run"),
-        F.max("last_ts").alias("last_activity"),
+    session = Window.partitionBy("session_id")
+    requested = days.select(
+        "session_id", "first_ts", "last_ts", F.struct(F.col("first_ts").alias("at"), F.col("first_client.ip"), F.col("first_client.agent")).alias("request")
+    )
+    kept = stored.select(
+        "session_id",
+        F.least("created_at", "last_activity").alias("first_ts"),
+        F.greatest("created_at", "last_activity").alias("last_ts"),
+        F.struct(F.col("created_at").alias("at"), F.col("ip_address").alias("ip"), F.col("user_agent").alias("agent")).alias("stored"),
+        F.col("last_activity").alias("stored_last"),
+    )
+    spans = requested.unionByName(kept, allowMissingColumns=True).withColumn("first_ts", F.coalesce("first_ts", F.min("first_ts").over(session)))
+    spans = spans.withColumn("last_ts", F.coalesce("last_ts", "first_ts"))
+    order = session.orderBy("first_ts", F.col("stored").isNull())
+    before = F.max("last_ts").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    breaks = F.coalesce(F.col("first_ts") > before + F.make_dt_interval(F.lit(idle_days)), F.lit(False)).cast("int")
+    stretches = (
+        spans.withColumn("_break", breaks)
+        .withColumn("stretch", F.sum("_break").over(order))
+        .groupBy("session_id", "stretch")
+        .agg(
+            F.max("stored").alias("stored"),
+            F.min_by("request", F.when(F.col("request").isNotNull(), F.col("first_ts"))).alias("request"),
+            F.max(F.when(F.col("request").isNotNull(), F.col("last_ts"))).alias("last_request"),
+            F.max("stored_last").alias("stored_last"),
+        )
+    )
+    sessions = stretches.groupBy("session_id").agg(
+        F.max_by(F.coalesce("stored", "request"), "stretch").alias("start"),
+        F.greatest(F.max("last_request"), F.max("stored_last")).alias("last_activity"),
     )
-    sessions = per.select(
+    sessions = sessions.select(
         "session_id",
-        F.col("_run.first_client.ip").alias("ip_address"),
-        F.col("_run.first_client.agent").alias("user_agent"),
-        F.col("_run.first_ts").alias("created_at"),
+        F.col("start.ip").alias("ip_address"),
+        F.col("start.agent").alias("user_agent"),
+        F.col("start.at").alias("created_at"),
         "last_activity",
     )
     if newest_request is None:
         return sessions, sessions.limit(0)
-    limit = wall_time(newest_request - dt.timedelta(days=idle_days))
-    return sessions.where(F.col("last_activity") >= limit), sessions.where(F.col("last_activity") < limit)
+    expired = F.coalesce(F.col("last_activity") < wall_time(newest_request - dt.timedelta(days=idle_days)), F.lit(False))
+    return sessions.where(~expired), sessions.where(expired)
 
 
 def stream_sessions(
@@ -244,13 +261,13 @@ def stream_sessions(
             was_expired = spark.read.parquet(f"{prev}/expired.parquet").select("session_id")
             newest = spark.read.parquet(f"{prev}/newest.parquet").first()["newest"]
         else:
-            days = stored_activity(load_table(spark, store_root, "user_sessions"))
+            days = spark.createDataFrame([], _DAY_SCHEMA)
             was_expired, newest = None, None
         requests = batch.where(F.col("ts").isNotNull())
         batch_newest = requests.agg(F.max("ts")).first()[0]
         newest = max([t for t in (newest, batch_newest) if t is not None], default=None)
         days = merge_days(days, request_activity(requests))
-        sessions, expired = sessions_from_days(days, newest, idle_days)
+        sessions, expired = sessions_from_days(days, load_table(spark, store_root, "user_sessions"), newest, idle_days)
         newest_row = spark.createDataFrame([(newest,)], "newest timestamp_ntz")
         frames = {"activity": days, "user_sessions": sessions, "expired": expired, "newest": newest_row}
         newly = expired.select("session_id") if was_expired is None else expired.select("session_id").exceptAll(was_expired)
