@@ -6,6 +6,10 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
+
+#: Rows of text that Spark sends to a Python task at a time, at most.
+BATCH_ROWS = 2000
 
 #: Bytes of text that one block holds at most; temporary arrays take some tens of times as much.
 BLOCK_BYTES = 1 << 18
@@ -37,6 +41,13 @@ _BYTE_FOLDED = _BYTE.copy()
 _BYTE_FOLDED[65:91] = _BYTE[97:123]
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Lower the session's Arrow batch size to ``BATCH_ROWS``, so that a task holds few texts; a smaller size stays."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(name)) <= BATCH_ROWS:
+        spark.conf.set(name, BATCH_ROWS)
+
+
 def text_blocks(texts: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Yield ``(data, bounds, rows)``: UTF-8 bytes of consecutive texts, where each begins, and its row.
 

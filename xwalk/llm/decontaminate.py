@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from xwalk.llm.blocks import SPACE, hash_spans, mix, runs, whole_texts
+from xwalk.llm.blocks import SPACE, bound_batches, hash_spans, mix, runs, whole_texts
 
 WINDOW_WORDS = 5
 SIMILARITY = 0.8
@@ -89,6 +89,7 @@ def _windows(docs: DataFrame, text: str, key: str, words: int, bitmap: np.ndarra
     With a bitmap, only windows whose bit is set.  A text of fewer words than
     a window has its whole sequence as one.
     """
+    bound_batches(docs.sparkSession)
     kind = docs.schema[key].dataType.simpleString()
     shared = docs.sparkSession.sparkContext.broadcast(bitmap)
 

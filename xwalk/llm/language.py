@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from xwalk.llm.blocks import code_points, sum_by_text, text_blocks
+from xwalk.llm.blocks import bound_batches, code_points, sum_by_text, text_blocks
 
 BUCKET_BITS = 16
 #: Labelled texts that the counts come from, at most; texts are picked by a hash of their id.
@@ -75,6 +75,7 @@ def train_language_model(
     Rows without text or language are left out.  Tasks send counts per
     language and bucket, so what reaches the driver is bounded by the matrix.
     """
+    bound_batches(labelled.sparkSession)
     rows = labelled.where(F.col(text).isNotNull() & F.col(lang).isNotNull())
     total = rows.select(key).count()
     share = int(min(1.0, max_rows / max(total, 1)) * (1 << 30))
@@ -121,6 +122,7 @@ def predict_language(docs: DataFrame, model: LanguageModel, text: str = "text")
     A text that is null or has no letter gets ``und`` and 0, as does every
     text when the model has learned no language.
     """
+    bound_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def predict(texts: pa.Array) -> pa.Array:

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from xwalk.llm.blocks import mix, word_hashes
+from xwalk.llm.blocks import bound_batches, mix, word_hashes
 from xwalk.operators.graph import connected_components
 from xwalk.session import cut_lineage
 
@@ -231,6 +231,7 @@ def near_duplicates(
     A text without words is linked with nothing, nor is a null key.  Rows
     that share a key count as linked.
     """
+    bound_batches(docs.sparkSession)
     signed = cut_lineage(_signatures(docs, text, key, words))
     full = signed.where((F.col("size") > 0) & F.col("key").isNotNull())
     digest = ["low", "high", "size"]

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from xwalk.llm.blocks import code_points, hash_spans, text_blocks
+from xwalk.llm.blocks import bound_batches, code_points, hash_spans, text_blocks
 
 SEQUENCE_TOKENS = 1024
 #: Text, in bytes, whose tokens one packing task holds.
@@ -152,6 +152,7 @@ def token_pieces(
     ``tokenizer_file`` is a byte-level BPE vocabulary that every executor can
     open.
     """
+    bound_batches(docs.sparkSession)
     kind = docs.schema[key].dataType.simpleString()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

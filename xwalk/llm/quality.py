@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from xwalk.llm.blocks import code_points, hash_spans, sum_by_text, text_blocks, word_spans
+from xwalk.llm.blocks import bound_batches, code_points, hash_spans, sum_by_text, text_blocks, word_spans
 
 BUCKET_BITS = 16
 DIMENSIONS = 16
@@ -96,6 +96,7 @@ def train_quality_model(
     into bucket shares; the driver receives at most one entry per bucket for
     each picked text.  With no labelled row the model scores every text 0.5.
     """
+    bound_batches(docs.sparkSession)
     wanted = pick_labels(labels, label, key, max_rows).select(F.col(key).alias("_key"), F.col(label).alias("_label"))
     picked = docs.where(F.col(text).isNotNull()).join(F.broadcast(wanted), F.col(key) == F.col("_key"))
     texts = picked.select(F.col(text).alias("text"), F.col(key).cast("string").alias("key"), F.col("_label").cast("int").alias("label"))
@@ -133,6 +134,7 @@ def score_quality(docs: DataFrame, model: QualityModel, text: str = "text") -> C
     buckets' numbers.  Null and empty texts have no features and get the
     score of the bias alone.
     """
+    bound_batches(docs.sparkSession)
     folded = (model.vectors @ (model.output[:, 1] - model.output[:, 0])).astype(np.float32)
     shared = docs.sparkSession.sparkContext.broadcast((folded, float(model.bias[1] - model.bias[0])))
 
