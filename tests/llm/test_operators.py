@@ -225,7 +225,7 @@ def test_near_duplicates_match_all_pairs(spark, odd_docs):
     odd = near_dedup.near_duplicates(odd_docs).collect()
     assert sorted((r.doc_id or 0, r.n_shingles > 0, r.component_id) for r in odd if r.doc_id not in (4, 7, None)) == [
         (1, True, 1), (2, False, 2), (3, False, 3), (5, True, 1), (5, True, 1), (6, False, 6)
-    ]
+    ]
 
 
 def test_odd_rows_and_empty_tables(spark, odd_docs):

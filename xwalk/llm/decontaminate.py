@@ -29,7 +29,7 @@ UNITS = (
     "l", "ml", "liter", "liters", "litre", "litres", "s", "sec", "second", "seconds", "min", "minute", "minutes", "h", "hour", "hours",
     "day", "days", "week", "weeks", "month", "months", "year", "years", "dollar", "dollars", "euro", "euros", "cent", "cents",
     "percent", "degree", "degrees", "meter", "meters", "metre", "metres", "gram", "grams", "kilogram", "kilograms", "pound", "pounds",
-)
+)
 
 _NUMBER, _UNIT, _NAME = (np.uint64(k) for k in (1, 2, 3))
 _DIGIT = np.zeros(256, bool)
