@@ -209,8 +209,12 @@ def test_near_duplicates_match_all_pairs(spark, odd_docs):
         words = base.copy()
         words[rng.random(120) < rng.choice([0, 0.02, 0.05, 0.3])] = 400 + k
         rows.append((k, " ".join(f"W{w}" for w in words)))
+    for k in range(120, 240):
+        words = rng.permutation(base)[:100] if k % 40 == 0 else words
+        changed = np.where(rng.random(words.size) < 0.05, rng.integers(0, 400, words.size), words)
+        rows.append((k, " ".join(f"W{w}" for w in (changed if k % 3 else words[: 100 - k % 40]))))
     docs = spark.createDataFrame(rows, "doc_id long, text string")
-    sets = {k: {tuple(w[i : i + 2]) for i in range(119)} for k, t in rows for w in [t.split()]}
+    sets = {k: set(zip(w, w[1:])) for k, t in rows for w in [t.split()]}
     part = {k: k for k in sets}
     changed = True
     while changed:

@@ -215,15 +215,103 @@ def _across(pairs: DataFrame, components: DataFrame) -> DataFrame:
     return joined.where(F.coalesce("a_part", "a") != F.coalesce("b_part", "b")).select(*pairs.columns)
 
 
+def _centred(classes: DataFrame) -> DataFrame:
+    """``band, id, size, centre, centre_size`` for each class and each band that it shares with another.
+
+    A class is the better known, the more others it meets over all its bands;
+    among copies with scattered changes that is the one closest to their
+    common origin.  Each band's centre is the best known class that its
+    members meet in any band, so the bands of a family agree on one centre.
+    """
+    piece = F.expr(f"substring(registers, place * {2 * BAND_REGISTERS} + 1, {2 * BAND_REGISTERS})")
+    places = F.explode(F.sequence(F.lit(0), F.lit(BANDS - 1))).alias("place")
+    rows = classes.select("id", "size", "registers", places).select("id", "size", F.xxhash64("place", piece).alias("band"))
+    shared = rows.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    groups = cut_lineage(rows.join(shared, "band"))
+    known = groups.groupBy("id").agg(F.struct(F.sum("n").alias("met"), F.col("id"), F.any_value("size").alias("size")).alias("known"))
+    best = groups.join(known, "id").groupBy("band").agg(F.max("known").alias("known"))
+    met = groups.join(best, "band").groupBy("id").agg(F.max("known").alias("known"))
+    centres = groups.join(met, "id").groupBy("band").agg(F.max("known").alias("known"))
+    centres = centres.select("band", F.col("known.id").alias("centre"), F.col("known.size").alias("centre_size"))
+    return cut_lineage(groups.select("band", "id", "size").join(centres, "band"))
+
+
+def _recentred(groups: DataFrame, parts: DataFrame, sets: DataFrame) -> DataFrame:
+    """``groups`` with the medoid as centre wherever members are still apart from their centre.
+
+    A member's shingle set is the centre's with some changes.  The sum of its
+    distances to all members differs from the centre's by the members less
+    twice the number that share the change, summed over its changes; so the
+    medoid follows from counts of changes.  Texts mostly unlike the centre
+    have no vote.
+    """
+    spokes = groups.select(F.col("id").alias("a"), F.col("centre").alias("b")).distinct()
+    mixed = _across(spokes, parts).select(F.col("b").alias("centre")).distinct()
+    members = groups.join(mixed, "centre", "left_semi").select("centre", "id", "size").distinct()
+    members = members.join(sets.select(F.col("key").alias("id"), "shingles"), "id")
+    members = members.join(sets.select(F.col("key").alias("centre"), F.col("shingles").alias("inside")), "centre")
+    changes = F.concat(F.array_except("shingles", "inside"), F.array_except("inside", "shingles"))
+    near = members.select("centre", "id", "size", changes.alias("changes")).where(F.size("changes") * 2 <= F.col("size"))
+    near = cut_lineage(near)
+    change = near.select("centre", "id", "size", F.explode("changes").alias("change"))
+    shared = change.groupBy("centre", "change").agg(F.count(F.lit(1)).alias("n"))
+    voters = near.groupBy("centre").agg(F.count(F.lit(1)).alias("voters"))
+    cost = change.join(shared, ["centre", "change"]).join(voters, "centre").groupBy("centre", "id", "size")
+    cost = cost.agg(F.sum(F.col("voters") - 2 * F.col("n")).alias("cost")).where("cost < 0")
+    medoids = cost.groupBy("centre").agg(F.min(F.struct("cost", "size", "id")).alias("medoid"))
+    moved = groups.join(medoids, "centre", "left")
+    centre, size = F.coalesce("medoid.id", "centre"), F.coalesce("medoid.size", "centre_size")
+    return cut_lineage(moved.select("band", "id", "size", centre.alias("centre"), size.alias("centre_size")))
+
+
+def _apart(groups: DataFrame, parts: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Pairs (``a``, ``b``) of different components that may be similar although a centre does not connect them.
+
+    Let x and y be similar and y not similar to their centre C.  If all that
+    x and y share lies in C, and C is no larger than x, then C is at least as
+    similar to y as x is, which it is not.  So x and y share a shingle
+    outside C, or x is smaller than C.  Shingles outside C are few and
+    seldom shared; of these, too, a text needs only so many that one of the
+    shared ones must be among them.
+    """
+    percent = round(similarity * 100)
+    own = parts.select(F.col("node").alias("id"), F.col("component").alias("part"))
+    central = parts.select(F.col("node").alias("centre"), F.col("component").alias("centre_part"))
+    placed = groups.join(own, "id", "left").join(central, "centre", "left")
+    placed = placed.withColumns({"part": F.coalesce("part", "id"), "centre_part": F.coalesce("centre_part", "centre")})
+    placed = cut_lineage(placed.withColumns({"lone": F.col("part") != F.col("centre_part"), "small": F.col("size") < F.col("centre_size")}))
+    lone = placed.where("lone")
+
+    def met(one: DataFrame, two: DataFrame, on: list[str], extra: Column) -> DataFrame:
+        fits = F.least("x.size", "y.size") * 100 >= F.greatest("x.size", "y.size") * percent
+        same = [F.col(f"x.{c}") == F.col(f"y.{c}") for c in on]
+        joined = one.alias("x").join(two.alias("y"), [*same, F.col("x.part") != F.col("y.part"), fits, extra])
+        return joined.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
+
+    smaller = met(lone, placed.where("small"), ["band"], F.col("x.small") | ~F.col("y.lone"))
+
+    members = placed.join(lone.select("centre").distinct(), "centre", "left_semi").select("centre", "id", "size", "part", "lone").distinct()
+    members = members.join(sets.select(F.col("key").alias("id"), "shingles"), "id")
+    members = members.join(sets.select(F.col("key").alias("centre"), F.col("shingles").alias("inside")), "centre")
+    outside = members.withColumn("outside", F.sort_array(F.array_except("shingles", "inside")))
+    count = F.size("outside")
+    needed = F.greatest(F.lit(1), F.ceil(F.col("size") * percent / 100) - (F.col("size") - count))
+    enough = F.slice("outside", 1, F.greatest(F.lit(0), count - needed + 1).cast("int"))
+    marks = cut_lineage(outside.select("centre", "id", "size", "part", "lone", F.explode(enough).alias("shingle")))
+    sharing = met(marks.where("lone"), marks, ["centre", "shingle"], F.lit(True))
+    return smaller.union(sharing).distinct()
+
+
 def near_duplicates(
     docs: DataFrame, text: str = "text", key: str = "doc_id", words: int = SHINGLE_WORDS, similarity: float = SIMILARITY
 ) -> DataFrame:
     """``key, n_shingles, component_id`` per row: the least key reachable over links of enough similarity.
 
     Texts of equal shingle sets form a class, and one member stands for it.
-    In each band's group of classes, all are compared with one centre chosen
-    by hash, each first with the centre it resembles most.  What is still
-    apart in a group after that is compared pair by pair.  So groups of
+    Classes that agree in a band are compared with a common centre, each
+    first with the centre it resembles most, and where some stay apart, with
+    the medoid.  What is still apart after that is compared where it shares
+    shingles that the centre lacks.  So groups of
     many copies cost about one comparison per copy, and no link is lost that
     the bands show: a pair at the similarity bound is missed with a
     probability below one in ten thousand.
@@ -237,12 +325,9 @@ def near_duplicates(
     digest = ["low", "high", "size"]
     classes = cut_lineage(full.groupBy(*digest).agg(F.min("key").alias("id"), F.any_value("registers").alias("registers")))
 
-    band = F.xxhash64(F.col("place"), F.expr(f"substring(registers, place * {2 * BAND_REGISTERS} + 1, {2 * BAND_REGISTERS})"))
-    rows = classes.select("id", "registers", F.explode(F.sequence(F.lit(0), F.lit(BANDS - 1))).alias("place")).select("id", band.alias("band"))
-    centres = rows.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.min_by("id", F.xxhash64("id", "band")).alias("centre")).where("n > 1")
-    groups = cut_lineage(rows.join(centres.select("band", "centre"), "band"))
-    spokes = groups.where(F.col("id") != F.col("centre"))
-    pairs = cut_lineage(_estimated(spokes.select(F.col("id").alias("a"), F.col("centre").alias("b")).distinct(), classes, similarity))
+    groups = _centred(classes)
+    spokes = groups.where(F.col("id") != F.col("centre")).select(F.col("id").alias("a"), F.col("centre").alias("b")).distinct()
+    pairs = cut_lineage(_estimated(spokes, classes, similarity))
 
     members = groups.select(F.col("id").alias("key")).distinct()
     texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(members, "key", "left_semi")
@@ -255,15 +340,12 @@ def near_duplicates(
     links = links.union(cut_lineage(_confirmed(_across(pairs, parts), sets, similarity)))
     parts = cut_lineage(connected_components(links))
 
-    placed = groups.join(parts.select(F.col("node").alias("id"), "component"), "id", "left").select(
-        "band", "id", F.coalesce("component", "id").alias("part")
-    )
-    mixed = placed.groupBy("band").agg(F.min("part").alias("first"), F.max("part").alias("last")).where(F.col("first") != F.col("last"))
-    apart = placed.join(mixed.select("band"), "band")
-    one = apart.select("band", F.col("id").alias("a"), F.col("part").alias("a_part"))
-    two = apart.select("band", F.col("id").alias("b"), F.col("part").alias("b_part"))
-    rest = one.join(two, "band").where(F.col("a_part") < F.col("b_part")).select("a", "b").distinct()
-    rest = rest.join(pairs.select("a", "b"), ["a", "b"], "left_anti")
+    groups = _recentred(groups, parts, sets)
+    spokes = groups.select(F.col("id").alias("a"), F.col("centre").alias("b")).distinct()
+    links = links.union(cut_lineage(_confirmed(_estimated(_across(spokes, parts), classes, similarity), sets, similarity)))
+    parts = cut_lineage(connected_components(links))
+
+    rest = _apart(groups, parts, sets, similarity)
     links = links.union(cut_lineage(_confirmed(_estimated(rest, classes, similarity), sets, similarity)))
     parts = connected_components(links)
     return signed.join(parts.withColumnRenamed("node", "key"), "key", "left").select(
