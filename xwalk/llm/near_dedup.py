@@ -184,7 +184,7 @@ _likely_similarity.__annotations__ = dict.fromkeys(["one", "two", "one_size", "t
 
 
 def _estimated(pairs: DataFrame, classes: DataFrame, similarity: float) -> DataFrame:
-    """Pairs (``a``, ``b``) whose registers make the wanted similarity plausible, with the estimate."""
+    """Pairs (``a``, ``b``) whose registers make the wanted similarity plausible."""
 
     def side(n: str) -> DataFrame:
         return classes.select(F.col("id").alias(n), F.col("size").alias(f"{n}_size"), F.col("registers").alias(f"{n}_registers"))
@@ -192,7 +192,7 @@ def _estimated(pairs: DataFrame, classes: DataFrame, similarity: float) -> DataF
     estimate = F.arrow_udf(_likely_similarity, "double")("a_registers", "b_registers", "a_size", "b_size")
     fits = F.least("a_size", "b_size") >= F.greatest("a_size", "b_size") * F.lit(similarity - 1e-9)
     met = pairs.join(side("a"), "a").join(side("b"), "b").where(fits).withColumn("estimate", estimate)
-    return met.where(F.col("estimate") >= similarity - MARGIN).select("a", "b", "estimate")
+    return met.where(F.col("estimate") >= similarity - MARGIN).select("a", "b")
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
@@ -205,16 +205,6 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFram
     return joined.where(common * 100 >= union * percent).select("a", "b")
 
 
-def _across(pairs: DataFrame, components: DataFrame) -> DataFrame:
-    """Pairs whose ends are in different components."""
-
-    def part(n: str) -> DataFrame:
-        return components.select(F.col("node").alias(n), F.col("component").alias(f"{n}_part"))
-
-    joined = pairs.join(part("a"), "a", "left").join(part("b"), "b", "left")
-    return joined.where(F.coalesce("a_part", "a") != F.coalesce("b_part", "b")).select(*pairs.columns)
-
-
 def _centred(classes: DataFrame) -> DataFrame:
     """``band, id, size, centre, centre_size`` for each class and each band that it shares with another.
 
@@ -236,8 +226,8 @@ def _centred(classes: DataFrame) -> DataFrame:
     return cut_lineage(groups.select("band", "id", "size").join(centres, "band"))
 
 
-def _recentred(groups: DataFrame, parts: DataFrame, sets: DataFrame) -> DataFrame:
-    """``groups`` with the medoid as centre wherever members are still apart from their centre.
+def _recentred(groups: DataFrame, sets: DataFrame) -> DataFrame:
+    """``groups`` with the medoid of the members as centre.
 
     A member's shingle set is the centre's with some changes.  The sum of its
     distances to all members differs from the centre's by the members less
@@ -245,20 +235,18 @@ def _recentred(groups: DataFrame, parts: DataFrame, sets: DataFrame) -> DataFram
     medoid follows from counts of changes.  Texts mostly unlike the centre
     have no vote.
     """
-    spokes = groups.select(F.col("id").alias("a"), F.col("centre").alias("b")).distinct()
-    mixed = _across(spokes, parts).select(F.col("b").alias("centre")).distinct()
-    members = groups.join(mixed, "centre", "left_semi").select("centre", "id", "size").distinct()
+    members = groups.where(F.col("id") != F.col("centre")).select("centre", "id", "size").distinct()
     members = members.join(sets.select(F.col("key").alias("id"), "shingles"), "id")
     members = members.join(sets.select(F.col("key").alias("centre"), F.col("shingles").alias("inside")), "centre")
     changes = F.concat(F.array_except("shingles", "inside"), F.array_except("inside", "shingles"))
     near = members.select("centre", "id", "size", changes.alias("changes")).where(F.size("changes") * 2 <= F.col("size"))
-    near = cut_lineage(near)
-    change = near.select("centre", "id", "size", F.explode("changes").alias("change"))
-    shared = change.groupBy("centre", "change").agg(F.count(F.lit(1)).alias("n"))
-    voters = near.groupBy("centre").agg(F.count(F.lit(1)).alias("voters"))
-    cost = change.join(shared, ["centre", "change"]).join(voters, "centre").groupBy("centre", "id", "size")
-    cost = cost.agg(F.sum(F.col("voters") - 2 * F.col("n")).alias("cost")).where("cost < 0")
-    medoids = cost.groupBy("centre").agg(F.min(F.struct("cost", "size", "id")).alias("medoid"))
+    change = cut_lineage(near.select("centre", "id", "size", F.size("changes").alias("distance"), F.explode("changes").alias("change")))
+    shared = change.groupBy("centre", "change").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    sums = change.join(shared, ["centre", "change"]).groupBy("centre", "id", "size", "distance").agg(F.sum("n").alias("n"), F.count("n").alias("k"))
+    voters = change.groupBy("centre", "id").agg(F.lit(1).alias("one")).groupBy("centre").agg(F.count("one").alias("voters"))
+    cost = F.col("voters") * F.col("distance") - 2 * (F.col("n") + F.col("distance") - F.col("k"))
+    better = sums.join(voters, "centre").withColumn("cost", cost).where("cost < 0")
+    medoids = better.groupBy("centre").agg(F.min(F.struct("cost", "size", "id")).alias("medoid"))
     moved = groups.join(medoids, "centre", "left")
     centre, size = F.coalesce("medoid.id", "centre"), F.coalesce("medoid.size", "centre_size")
     return cut_lineage(moved.select("band", "id", "size", centre.alias("centre"), size.alias("centre_size")))
@@ -308,10 +296,9 @@ def near_duplicates(
     """``key, n_shingles, component_id`` per row: the least key reachable over links of enough similarity.
 
     Texts of equal shingle sets form a class, and one member stands for it.
-    Classes that agree in a band are compared with a common centre, each
-    first with the centre it resembles most, and where some stay apart, with
-    the medoid.  What is still apart after that is compared where it shares
-    shingles that the centre lacks.  So groups of
+    Classes that agree in a band are compared with a common centre.  What is
+    still apart after that is compared where it shares shingles that the
+    centre lacks.  So groups of
     many copies cost about one comparison per copy, and no link is lost that
     the bands show: a pair at the similarity bound is missed with a
     probability below one in ten thousand.
@@ -326,23 +313,14 @@ def near_duplicates(
     classes = cut_lineage(full.groupBy(*digest).agg(F.min("key").alias("id"), F.any_value("registers").alias("registers")))
 
     groups = _centred(classes)
-    spokes = groups.where(F.col("id") != F.col("centre")).select(F.col("id").alias("a"), F.col("centre").alias("b")).distinct()
-    pairs = cut_lineage(_estimated(spokes, classes, similarity))
-
     members = groups.select(F.col("id").alias("key")).distinct()
     texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(members, "key", "left_semi")
     sets = cut_lineage(_sets(texts, words).groupBy("key").agg(F.any_value("shingles").alias("shingles")))
 
-    nearest = pairs.groupBy("a").agg(F.max_by("b", F.struct("estimate", "b")).alias("b"))
-    shared = full.join(classes.select(*digest, "id"), digest)
-    links = cut_lineage(_confirmed(nearest, sets, similarity).union(shared.select(F.col("key").alias("a"), F.col("id").alias("b"))))
-    parts = cut_lineage(connected_components(links))
-    links = links.union(cut_lineage(_confirmed(_across(pairs, parts), sets, similarity)))
-    parts = cut_lineage(connected_components(links))
-
-    groups = _recentred(groups, parts, sets)
-    spokes = groups.select(F.col("id").alias("a"), F.col("centre").alias("b")).distinct()
-    links = links.union(cut_lineage(_confirmed(_estimated(_across(spokes, parts), classes, similarity), sets, similarity)))
+    groups = _recentred(groups, sets)
+    spokes = groups.where(F.col("id") != F.col("centre")).select(F.col("id").alias("a"), F.col("centre").alias("b")).distinct()
+    shared = full.join(classes.select(*digest, "id"), digest).select(F.col("key").alias("a"), F.col("id").alias("b"))
+    links = cut_lineage(_confirmed(_estimated(spokes, classes, similarity), sets, similarity).union(shared))
     parts = cut_lineage(connected_components(links))
 
     rest = _apart(groups, parts, sets, similarity)
