@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from xwalk.llm.blocks import SPACE, bound_batches, hash_spans, mix, runs, whole_texts
+from xwalk.llm.blocks import SPACE, bound_batches, hash_spans, mix, runs, sparing, whole_texts
 
 WINDOW_WORDS = 5
 SIMILARITY = 0.8
@@ -95,7 +95,7 @@ def _windows(docs: DataFrame, text: str, key: str, words: int, bitmap: np.ndarra
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wanted = shared.value
-        for batch in batches:
+        for batch in sparing(batches):
             for values, bounds, rows in whole_texts(batch.column(2), template_words):
                 template, value = (np.ascontiguousarray(c) for c in values.reshape(-1, 2).T)
                 sizes = np.diff(bounds)

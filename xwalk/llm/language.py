@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from xwalk.llm.blocks import bound_batches, code_points, sum_by_text, text_blocks
+from xwalk.llm.blocks import bound_batches, code_points, sparing, sum_by_text, text_blocks
 
 BUCKET_BITS = 16
 #: Labelled texts that the counts come from, at most; texts are picked by a hash of their id.
@@ -83,7 +83,7 @@ def train_language_model(
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
-        for batch in batches:
+        for batch in sparing(batches):
             langs = np.array(batch.column(1).to_pylist(), object)
             for data, bounds, texts in text_blocks(batch.column(0)):
                 pair, triple, bounds = _grams(data, bounds)

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from xwalk.llm.blocks import bound_batches, mix, word_hashes
+from xwalk.llm.blocks import bound_batches, mix, sparing, word_hashes
 from xwalk.operators.graph import connected_components
 from xwalk.session import cut_lineage
 
@@ -102,7 +102,7 @@ def _signatures(docs: DataFrame, text: str, key: str, words: int) -> DataFrame:
     kind = docs.schema[key].dataType.simpleString()
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in sparing(batches):
             n = batch.num_rows
             size, low, high = np.zeros(n, np.int64), np.zeros(n, np.uint64), np.zeros(n, np.uint64)
             registers = np.zeros((n, REGISTERS), "<u2")
@@ -147,7 +147,7 @@ def _sets(docs: DataFrame, words: int) -> DataFrame:
     kind = docs.schema["key"].dataType.simpleString()
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in sparing(batches):
             for values, bounds, rows in shingle_sets(batch.column(1), words):
                 lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values.view(np.int64)))
                 yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(rows)), lists], names=["key", "shingles"])
@@ -255,39 +255,53 @@ def _recentred(groups: DataFrame, sets: DataFrame) -> DataFrame:
 def _apart(groups: DataFrame, parts: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """Pairs (``a``, ``b``) of different components that may be similar although a centre does not connect them.
 
-    Let x and y be similar and y not similar to their centre C.  If all that
-    x and y share lies in C, and C is no larger than x, then C is at least as
-    similar to y as x is, which it is not.  So x and y share a shingle
-    outside C, or x is smaller than C.  Shingles outside C are few and
-    seldom shared; of these, too, a text needs only so many that one of the
-    shared ones must be among them.
+    Two texts either share a shingle outside their centre or have all that
+    they share inside it.  In the second case they share at most what the
+    lesser of them has in common with the centre, and that bounds their
+    similarity.  In the first, the texts meet in one of those outside
+    shingles; each text needs only its rarest ones, so many that one of those
+    shared must be among them.
     """
     percent = round(similarity * 100)
     own = parts.select(F.col("node").alias("id"), F.col("component").alias("part"))
     central = parts.select(F.col("node").alias("centre"), F.col("component").alias("centre_part"))
     placed = groups.join(own, "id", "left").join(central, "centre", "left")
-    placed = placed.withColumns({"part": F.coalesce("part", "id"), "centre_part": F.coalesce("centre_part", "centre")})
-    placed = cut_lineage(placed.withColumns({"lone": F.col("part") != F.col("centre_part"), "small": F.col("size") < F.col("centre_size")}))
-    lone = placed.where("lone")
+    placed = placed.withColumn("part", F.coalesce("part", "id"))
+    placed = cut_lineage(placed.withColumn("lone", F.col("part") != F.coalesce("centre_part", "centre")).drop("centre_part", "centre_size"))
 
-    def met(one: DataFrame, two: DataFrame, on: list[str], extra: Column) -> DataFrame:
-        fits = F.least("x.size", "y.size") * 100 >= F.greatest("x.size", "y.size") * percent
+    open_centres = placed.where("lone").select("centre").distinct()
+    members = placed.drop("band").distinct().join(open_centres, "centre", "left_semi")
+    members = members.join(sets.select(F.col("key").alias("id"), "shingles"), "id")
+    members = members.join(sets.select(F.col("key").alias("centre"), F.col("shingles").alias("inside")), "centre")
+    members = cut_lineage(members.withColumn("outside", F.array_except("shingles", "inside")).drop("shingles", "inside"))
+    inside = F.col("size") - F.size("outside")
+
+    def met(rows: DataFrame, on: list[str], fits: Column) -> DataFrame:
         same = [F.col(f"x.{c}") == F.col(f"y.{c}") for c in on]
-        joined = one.alias("x").join(two.alias("y"), [*same, F.col("x.part") != F.col("y.part"), fits, extra])
+        once = ~F.col("y.lone") | (F.col("x.id") < F.col("y.id"))
+        joined = rows.where("lone").alias("x").join(rows.alias("y"), [*same, F.col("x.part") != F.col("y.part"), once, fits])
         return joined.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
 
-    smaller = met(lone, placed.where("small"), ["band"], F.col("x.small") | ~F.col("y.lone"))
+    able = members.withColumn("inside", inside).drop("outside").where(F.col("inside") * 100 >= F.col("size") * percent)
+    common = F.least("x.inside", "y.inside")
+    within = met(
+        placed.select("band", "centre", "id").join(able, ["centre", "id"]),
+        ["band"],
+        common * 100 >= (F.col("x.size") + F.col("y.size") - common) * percent,
+    )
 
-    members = placed.join(lone.select("centre").distinct(), "centre", "left_semi").select("centre", "id", "size", "part", "lone").distinct()
-    members = members.join(sets.select(F.col("key").alias("id"), "shingles"), "id")
-    members = members.join(sets.select(F.col("key").alias("centre"), F.col("shingles").alias("inside")), "centre")
-    outside = members.withColumn("outside", F.sort_array(F.array_except("shingles", "inside")))
-    count = F.size("outside")
-    needed = F.greatest(F.lit(1), F.ceil(F.col("size") * percent / 100) - (F.col("size") - count))
-    enough = F.slice("outside", 1, F.greatest(F.lit(0), count - needed + 1).cast("int"))
-    marks = cut_lineage(outside.select("centre", "id", "size", "part", "lone", F.explode(enough).alias("shingle")))
-    sharing = met(marks.where("lone"), marks, ["centre", "shingle"], F.lit(True))
-    return smaller.union(sharing).distinct()
+    needed = F.greatest(F.lit(1), F.ceil(F.col("size") * percent / 100) - inside)
+    marks = members.withColumn("needed", needed).withColumn("shingle", F.explode("outside")).drop("outside")
+    between = marks.groupBy("centre", "shingle").agg(
+        F.count(F.lit(1)).alias("n"), F.max("lone").alias("any_lone"), F.min("part").alias("first"), F.max("part").alias("last")
+    )
+    between = between.where("any_lone AND first < last").select("centre", "shingle", "n")
+    ranked = marks.join(between, ["centre", "shingle"]).groupBy("centre", "id", "size", "part", "lone", "needed")
+    ranked = ranked.agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("rarest"))
+    enough = F.slice("rarest.shingle", F.lit(1), F.greatest(F.lit(0), F.size("rarest") - F.col("needed") + 1).cast("int"))
+    marks = cut_lineage(ranked.select("centre", "id", "size", "part", "lone", F.explode(enough).alias("shingle")))
+    near_size = F.least("x.size", "y.size") * 100 >= F.greatest("x.size", "y.size") * percent
+    return within.union(met(marks, ["centre", "shingle"], near_size)).distinct()
 
 
 def near_duplicates(

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from xwalk.llm.blocks import bound_batches, code_points, hash_spans, text_blocks
+from xwalk.llm.blocks import bound_batches, code_points, hash_spans, sparing, text_blocks
 
 SEQUENCE_TOKENS = 1024
 #: Text, in bytes, whose tokens one packing task holds.
@@ -158,7 +158,7 @@ def token_pieces(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(tokenizer_file)
         end = np.array([end_token], "<u4")
-        for batch in batches:
+        for batch in sparing(batches):
             ids: list[list[np.ndarray]] = [[] for _ in range(batch.num_rows)]
             for data, bounds, rows in text_blocks(batch.column(1)):
                 got, at = encoder.encode(data, bounds)

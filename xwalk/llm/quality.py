@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from xwalk.llm.blocks import bound_batches, code_points, hash_spans, sum_by_text, text_blocks, word_spans
+from xwalk.llm.blocks import bound_batches, code_points, hash_spans, sparing, sum_by_text, text_blocks, word_spans
 
 BUCKET_BITS = 16
 DIMENSIONS = 16
@@ -59,7 +59,7 @@ def _features(data: np.ndarray, bounds: np.ndarray) -> list[tuple[np.ndarray, np
 
 def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Distinct buckets and their shares per text: at most one entry per bucket, however long the text."""
-    for batch in batches:
+    for batch in sparing(batches):
         for k in range(batch.num_rows):
             total = np.zeros(1 << BUCKET_BITS)
             for data, bounds, _ in text_blocks(batch.column(0).slice(k, 1)):
