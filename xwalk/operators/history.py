@@ -60,6 +60,31 @@ def field_changes(audit: DataFrame) -> DataFrame:
     )
 
 
+def field_change_daily(audit: DataFrame) -> DataFrame:
+    """Per day and field: how many audited updates changed it, and how many mappings they touched."""
+    rows = audit.where((F.col("action") == "UPDATE") & F.col("created_at").isNotNull() & F.col("changed_fields").isNotNull())
+    fields = rows.select(F.to_date("created_at").alias("date"), "record_id", F.explode(F.array_distinct("changed_fields")).alias("field"))
+    by_mapping = fields.where(F.col("field").isNotNull()).groupBy("date", "field", "record_id").agg(F.count(F.lit(1)).alias("n"))
+    return by_mapping.groupBy("date", "field").agg(F.sum("n").alias("updates"), F.count("record_id").alias("mappings"))
+
+
+def stale_mappings(m: DataFrame, audit: DataFrame, cutoff: dt.datetime) -> DataFrame:
+    """Live mappings without a change since ``cutoff``, with their last audit entry (by time, then id).
+
+    Mappings whose own times are unknown count as stale unless the log shows
+    a later change.
+    """
+    last = F.max(F.struct("created_at", F.col("id").alias("audit_id"), "action", "session_id", "change_reason")).alias("last")
+    entries = audit.where(F.col("table_name") == "mappings").groupBy(F.col("record_id").alias("id")).agg(last)
+    own = F.greatest("created_at", "updated_at")
+    quiet = m.where(F.col("deleted_at").isNull() & F.coalesce(own < wall_time(cutoff), F.lit(True)))
+    rows = quiet.join(entries, "id", "left").withColumn("last_change", F.greatest("created_at", "updated_at", "last.created_at"))
+    return rows.where(F.coalesce(F.col("last_change") < wall_time(cutoff), F.lit(True))).select(
+        "id", "client_id", "source", "domain", "target", "last_change",
+        "last.audit_id", "last.action", "last.session_id", "last.change_reason", F.col("last.created_at").alias("audited_at"),
+    )
+
+
 def mappings_as_of(audit: DataFrame, cutoff: dt.datetime) -> DataFrame:
     """Each mapping's state at ``cutoff``, from the latest earlier audit image (by time, then id).
 
@@ -165,3 +190,20 @@ FROM (SELECT record_id, count(*) AS changes, max(created_at) AS last_change
       FROM audit_log WHERE table_name = 'mappings' GROUP BY record_id
       ORDER BY changes DESC, record_id LIMIT 20) c
 """
+
+FIELD_CHANGE_DAILY_SQL = """
+SELECT created_at::DATE AS date, field, count(DISTINCT id) AS updates, count(DISTINCT record_id) AS mappings
+FROM (SELECT id, record_id, created_at, unnest(changed_fields) AS field FROM audit_log WHERE action = 'UPDATE')
+WHERE created_at IS NOT NULL AND field IS NOT NULL GROUP BY ALL
+"""
+
+STALE_MAPPINGS_SQL = """
+WITH last AS (
+  SELECT * FROM audit_log WHERE table_name = 'mappings'
+  QUALIFY row_number() OVER (PARTITION BY record_id ORDER BY created_at DESC NULLS LAST, id DESC) = 1)
+SELECT m.id, m.client_id, m.source, m.domain, m.target, greatest(m.created_at, m.updated_at, l.created_at) AS last_change,
+  l.id AS audit_id, l.action, l.session_id, l.change_reason, l.created_at AS audited_at
+FROM mappings m LEFT JOIN last l ON l.record_id = m.id
+WHERE m.deleted_at IS NULL
+  AND coalesce(greatest(m.created_at, m.updated_at, l.created_at) < TIMESTAMP '2024-10-03', true)
+"""

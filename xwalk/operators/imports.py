@@ -62,6 +62,26 @@ def ragged_files(files: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
+def failed_imports(files: DataFrame, records: DataFrame) -> DataFrame:
+    """Files that the import refuses whole, with the line and cell count of their first ragged record.
+
+    Lines count from 1 for the header.
+    """
+    cells = F.size("cells").cast("long")
+    widths = files.select("file_id", F.size("header").cast("long").alias("header_cells"))
+    ragged = cells != F.col("header_cells")
+    counts = records.join(widths, "file_id").groupBy("file_id", "header_cells").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_if(ragged).alias("ragged_records"),
+        F.min(F.when(ragged, F.struct((F.col("record_no") + 1).alias("row_no"), cells.alias("cells")))).alias("first"),
+    )
+    named = files.select("file_id", "file_name", "session_id", "received_at").join(counts.where("ragged_records > 0"), "file_id")
+    return named.select(
+        "file_id", "file_name", "session_id", "received_at", "header_cells", "records", "ragged_records",
+        F.col("first.row_no").alias("first_row_no"), F.col("first.cells").alias("first_cells"),
+    )
+
+
 def _cell(name: str) -> Column:
     pos = F.array_position("header", name)
     return F.when(pos > 0, trim_spaces_tabs(F.element_at("cells", pos.cast("int"))))
@@ -695,3 +715,12 @@ SELECT file_id, record_no, outcome AS kind,
        ELSE 'Row ' || row_no || ': ' || error || ' (source: ' || source || ')' END AS message
 FROM ({CLASSIFIED_RECORDS_SQL}) WHERE outcome IN ('error', 'duplicate')
 """
+
+FAILED_IMPORTS_SQL = """
+SELECT f.file_id, f.file_name, f.session_id, f.received_at, len(f.header) AS header_cells, count(*) AS records,
+  count(*) FILTER (len(r.cells) <> len(f.header)) AS ragged_records,
+  min(r.record_no) FILTER (len(r.cells) <> len(f.header)) + 1 AS first_row_no,
+  arg_min(len(r.cells), r.record_no) FILTER (len(r.cells) <> len(f.header)) AS first_cells
+FROM import_files f JOIN import_records r USING (file_id)
+GROUP BY ALL HAVING count(*) FILTER (len(r.cells) <> len(f.header)) > 0
+"""

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from xwalk.operators import audit_reports, batches, history, maintenance, requests, sessions
+from xwalk.session import ensure_checkpoint_dir
+from xwalk.sources import json_io
 from xwalk.sources.snapshots import new_root, save_changes
 from xwalk.sources.tables import Tables, load_table, load_tables
 
@@ -63,6 +66,27 @@ def field_changes(spark: SparkSession, root: str) -> DataFrame:
     return history.field_changes(_t(spark, root, "audit_log"))
 
 
+def field_change_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Per day and field, the audited updates that changed it and the mappings they touched."""
+    return history.field_change_daily(_t(spark, root, "audit_log"))
+
+
+def stale_mappings(spark: SparkSession, root: str) -> DataFrame:
+    """Live mappings not changed in the last 90 days of 2024, with their last audit entry, for review."""
+    return history.stale_mappings(_t(spark, root, "mappings"), _t(spark, root, "audit_log"), REPORT_NOW - dt.timedelta(days=90))
+
+
+def export_json(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Write the whole audit log as JSON lines, row images included, and return each row's object by id.
+
+    The files go to ``out_dir``, by default a new folder in the shared
+    checkpoint storage.
+    """
+    audit = _t(spark, root, "audit_log")
+    json_io.export_json(audit, out_dir or f"{ensure_checkpoint_dir(spark)}/audit-json-{uuid.uuid4().hex}")
+    return json_io.json_rows(audit, "id")
+
+
 def mappings_as_of(spark: SparkSession, root: str) -> DataFrame:
     """The crosswalk as it stood at midnight on 1 July 2024."""
     return history.mappings_as_of(_t(spark, root, "audit_log"), dt.datetime(2024, 7, 1))

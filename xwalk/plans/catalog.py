@@ -7,7 +7,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from xwalk.operators import checks, data_sources, listing
+from xwalk.operators import checks, data_sources, listing, lookup
 from xwalk.session import ensure_checkpoint_dir
 from xwalk.sources import csv
 from xwalk.sources import tables as tables_io
@@ -147,3 +147,8 @@ def save_tables(spark: SparkSession, root: str, out_root: str | None = None) ->
 def near_duplicate_sources(spark: SparkSession, root: str) -> DataFrame:
     """Live source spellings that differ only by case or white space within a tenant and domain."""
     return checks.near_duplicate_sources(_m(spark, root))
+
+
+def suggest_targets(spark: SparkSession, root: str) -> DataFrame:
+    """Up to three catalog codes for every live mapping without a target, by likeness of source and name."""
+    return lookup.suggest_targets(_m(spark, root), load_table(spark, root, "targets"))

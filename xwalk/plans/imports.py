@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from xwalk.operators import imports
+from xwalk.operators import imports, lookup
 from xwalk.sources.snapshots import new_root, save_changes
 from xwalk.sources.tables import load_table, load_tables, table_path
 
@@ -24,6 +24,17 @@ def parse_import_records(spark: SparkSession, root: str) -> DataFrame:
     return imports.parse_import_records(*_landed(spark, root))
 
 
+def failed_imports(spark: SparkSession, root: str) -> DataFrame:
+    """Landed files that are refused whole because a record does not fit the header, with the first fault's place."""
+    return imports.failed_imports(*_landed(spark, root))
+
+
+def translate_records(spark: SparkSession, root: str) -> DataFrame:
+    """Each landed record's source with its current standard code and the code's catalog name."""
+    mappings, targets = load_table(spark, root, "mappings"), load_table(spark, root, "targets")
+    return lookup.translate_records(*_landed(spark, root), mappings, targets)
+
+
 def classify_import(spark: SparkSession, root: str) -> DataFrame:
     """Outcome of every landed record against the stored mappings, tenant 'default'."""
     files, records = _landed(spark, root)

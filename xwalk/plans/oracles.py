@@ -8,7 +8,7 @@ name.
 
 from __future__ import annotations
 
-from xwalk.operators import audit_reports, batches, checks, data_sources, history, imports, listing, maintenance, sessions
+from xwalk.operators import audit_reports, batches, checks, data_sources, history, imports, listing, lookup, maintenance, sessions
 
 ORACLE_SQL: dict[str, str] = {
     "active_mappings": listing.ACTIVE_MAPPINGS_SQL,
@@ -52,4 +52,9 @@ ORACLE_SQL: dict[str, str] = {
     "classify_import": imports.CLASSIFY_IMPORT_SQL,
     "import_dry_run": imports.IMPORT_DRY_RUN_SQL,
     "import_rejects": imports.IMPORT_REJECTS_SQL,
+    "failed_imports": imports.FAILED_IMPORTS_SQL,
+    "field_change_daily": history.FIELD_CHANGE_DAILY_SQL,
+    "stale_mappings": history.STALE_MAPPINGS_SQL,
+    "translate_records": lookup.TRANSLATE_RECORDS_SQL,
+    "suggest_targets": lookup.SUGGEST_TARGETS_SQL,
 }
