@@ -189,6 +189,15 @@ def test_changed_values_keep_the_template(spark, odd_docs):
     assert decontaminate.find_contamination(docs, benchmark.limit(0)).count() == 0
 
 
+def test_equal_values_may_change_apart(spark):
+    item = "We know that the basket of {} has {} apples and {} pears so how many pieces of fruit does {} have"
+    texts = [("Tom", 7, 9, "Tom"), ("Sam", 5, 6, "Sam"), ("Tom", 7, 9, "Bob"), ("Sam", 5, 5, "Bob")]
+    docs = spark.createDataFrame([(k, item.format(*t)) for k, t in enumerate(texts)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, item.format("Sam", 5, 5, "Sam"))], "item_id long, text string")
+    got = {r.doc_id: r.share for r in decontaminate.find_contamination(docs, benchmark, similarity=0.5).collect()}
+    assert got == {0: 1.0, 1: 1.0, 2: 16 / 18, 3: 16 / 18}
+
+
 def test_secret_spans_and_ownership(spark):
     live, example = "Zx81kQ09aaLmN3", "EXAMPLEkey00000"
     texts = [(k, f"é token = '{example}' {'AKIA' + 'Q' * 14}", f"owner{k}") for k in range(5)]

@@ -2,9 +2,10 @@
 
 Numbers, units and names in a text give way to typed placeholders, so a
 benchmark question whose values were changed keeps its template.  Windows of
-template words are joined by hash with those of the benchmark.  The values
-behind the placeholders must then map consistently: each value of the item to
-one value of the document.
+template words are joined by hash with those of the benchmark.  A name of the
+item must then stand for one name of the document: windows that change it
+otherwise than most do not count.  Equal numbers or units may mean different
+things, so each of their places may change on its own.
 """
 
 from __future__ import annotations
@@ -59,6 +60,7 @@ def template_words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np
     A number starts with a digit, a unit follows a number, and a name has a
     capital A-Z and then a small letter, inside a sentence.  All else is
     compared without regard to case, for A-Z and the capitals of Latin-1.
+    Names have odd values, numbers and units even ones.
     """
     inside = _WORD[data]
     capital = np.zeros(data.size, bool)
@@ -80,7 +82,18 @@ def template_words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np
     second = data[np.minimum(starts + 1, data.size - 1)]
     name = _UPPER[data[starts]] & (ends > starts + 1) & ~_UPPER[second] & ~_DIGIT[second] & ~opens
     template = np.select([number, unit, name], [_NUMBER, _UNIT, _NAME], value)
-    return np.column_stack((template, np.where(number | unit | name, value, np.uint64(0)))), word_bounds
+    marked = value & ~np.uint64(1) | name
+    return np.column_stack((template, np.where(number | unit | name, marked, np.uint64(0)))), word_bounds
+
+
+#: Each pair of names of an alignment with the number of windows that have it.
+_COUNTED = "transform(array_distinct(names), p -> struct(p.theirs, p.ours, size(filter(names, q -> q = p)) AS n))"
+#: Changed names that more often stand as another one.
+_ODD = """filter(counted, p -> p.theirs != p.ours AND exists(counted, q -> q.theirs = p.theirs
+    AND (q.n > p.n OR (q.n = p.n AND q.ours != p.ours AND (q.ours = q.theirs OR q.ours > p.ours)))))"""
+#: Places of the windows without such pairs.
+_EVEN_PLACES = """transform(filter(windows, w -> NOT exists(w.names, p -> exists(odd, q ->
+    q.theirs = p.theirs AND q.ours = p.ours))), w -> w.place)"""
 
 
 def _windows(docs: DataFrame, text: str, key: str, words: int, bitmap: np.ndarray | None) -> DataFrame:
@@ -154,7 +167,7 @@ def find_contamination(
     """``key, item, share`` for each document and benchmark item of which it holds at least ``similarity``.
 
     ``share`` is the part of the item's template windows that the document
-    has with consistent values.  Null and empty texts hold nothing, and null
+    has with consistent names.  Null and empty texts hold nothing, and null
     or empty items are in no document.  Repeated rows count once.
     """
     items = _windows(benchmark, item_text, item, words, None).select(
@@ -164,10 +177,14 @@ def find_contamination(
     sizes = items.groupBy("item").agg(F.count_distinct("item_at").alias("windows"))
     found = _windows(docs, text, key, words, _bitmap(items)).join(items, "window")
     pairs = F.arrays_zip(F.col("item_slots").alias("theirs"), F.col("slots").alias("ours"))
+    names = F.filter(pairs, lambda p: p["theirs"] % 2 != 0)
     runs_found = (
         found.groupBy("row", "key", "item", (F.col("at") - F.col("item_at")).alias("shift"))
-        .agg(F.collect_set("item_at").alias("places"), F.array_distinct(F.flatten(F.collect_list(pairs))).alias("values"))
-        .where(F.size("values") == F.size(F.array_distinct("values.theirs")))
+        .agg(F.collect_list(F.struct(F.col("item_at").alias("place"), names.alias("names"))).alias("windows"))
+        .withColumn("names", F.flatten("windows.names"))
+        .withColumn("counted", F.expr(_COUNTED))
+        .withColumn("odd", F.expr(_ODD))
+        .withColumn("places", F.when(F.size("odd") == 0, F.col("windows.place")).otherwise(F.expr(_EVEN_PLACES)))
     )
     held = runs_found.groupBy("row", "key", "item").agg(F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("places"))
     shares = held.join(sizes, "item").select("key", "item", (F.col("places") / F.col("windows")).alias("share"))
