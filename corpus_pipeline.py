@@ -12,10 +12,13 @@ from xwalk.session import ensure_checkpoint_dir
 
 #: A document whose likeliest language has a lower probability than this is rejected.
 MIN_LANGUAGE_SCORE = 0.5
+#: Column that tells the rows of a run apart; a document may have no id or share it.
+ROW = "row_id"
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose text is in a known language; texts without letters go."""
+    """Documents whose text is in a known language, each with a row id; texts without letters go."""
+    docs = docs.withColumn(ROW, F.monotonically_increasing_id())
     model = language.train_language_model(docs)
     found = docs.withColumn("_found", language.predict_language(docs, model))
     clear = (F.col("_found.lang") != language.UNKNOWN) & (F.col("_found.score") >= MIN_LANGUAGE_SCORE)
@@ -24,29 +27,31 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def unique_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without later copies of long line runs; those of which nothing is left go."""
-    cleaned = line_dedup.drop_repeated_lines(docs, removed="_removed")
+    cleaned = line_dedup.drop_repeated_lines(docs, key=ROW, removed="_removed")
     left = cleaned.where((F.col("_removed") == 0) | (F.trim("text") != ""))
     sized = F.when(F.col("_removed") > 0, F.length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars"))
     return left.withColumn("n_chars", sized).select(*docs.columns)
 
 
 def unique_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates; of rows with one id, one stays."""
-    groups = near_dedup.near_duplicates(docs)
-    dropped = groups.where(~near_dedup.kept(F.col("component_id"), F.col("doc_id"))).select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").dropDuplicates(["doc_id"])
+    """The first document of each group of near duplicates."""
+    groups = near_dedup.near_duplicates(docs, key=ROW)
+    dropped = groups.where(~near_dedup.kept(F.col("component_id"), F.col(ROW))).select(ROW)
+    return docs.join(dropped, ROW, "left_anti")
 
 
 def uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    leaks = decontaminate.find_contamination(docs, benchmark).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti")
+    leaks = decontaminate.find_contamination(docs, benchmark, key=ROW).select(ROW).distinct()
+    return docs.join(leaks, ROW, "left_anti")
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of all documents, placed in sequences of 1024."""
-    return packing.pack_documents(docs, jobs.tokenizer_file(), jobs.END_TOKEN)
+    named = docs.select(F.struct("doc_id", ROW).alias("document"), "text")
+    placed = packing.pack_documents(named, jobs.tokenizer_file(), jobs.END_TOKEN, key="document")
+    return placed.select("document.*", *placed.columns[1:])
 
 
 STAGES = [
