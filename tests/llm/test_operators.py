@@ -46,6 +46,21 @@ def test_blocks_cut_long_texts_between_words():
     assert len(hashes[1]) == len(LONG.split()) and len(set(hashes[1].tolist())) == len(set(LONG.split()))
 
 
+def test_long_texts_keep_their_words_and_tokens():
+    file = os.path.join(os.environ["TOKENIZER_DIR"], jobs.TOKENIZER)
+    plain, cache = Tokenizer.from_file(file), packing.PieceCache(file)
+    n = blocks.BLOCK_BYTES
+    for text in ("слово и дело, " * (n // 12), "漢字 \u3000かな " * (n // 9), "ab" * n + " " + "ж" * n + "\tend of it", "x\u00a0 y" * (n // 5) + " z"):
+        parts = [(data, bounds) for data, bounds, _ in blocks.text_blocks(pa.array([text]), whole_words=True)]
+        assert b"".join(data.tobytes() for data, _ in parts) == text.encode()
+        got = [i for data, bounds in parts for i in cache.encode(data, bounds)[0].tolist()]
+        assert got == plain.encode(text, add_special_tokens=False).ids
+        words = re.findall(r"[^ \t-\r]+", text)
+        ((hashes, _, _),) = blocks.word_hashes(pa.array([text]))
+        ((short, _, _),) = blocks.word_hashes(pa.array([words[-1]]))
+        assert len(hashes) == len(words) and hashes[-1] == short[0]
+
+
 def _deduped(rows: list[tuple[int, str]], least: int) -> dict[int, str]:
     """Row-by-row model: a run of at least ``least`` words that an earlier place has as well is deleted."""
     texts = [(k, t.split("\n")) for k, t in sorted(rows)]

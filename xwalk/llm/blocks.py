@@ -12,11 +12,12 @@ from pyspark.sql import SparkSession
 #: Rows of text that Spark sends to a Python task at a time, at most.
 BATCH_ROWS = 2000
 
-#: Bytes of text that one block holds at most; temporary arrays take some tens of times as much.
+#: Bytes of text that one block holds at most, but for unbroken text; temporary arrays take some tens of times as much.
 BLOCK_BYTES = 1 << 18
 
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
+_WIDE_SPACES = tuple(chr(i).encode() for i in range(0x80, 0x3001) if chr(i).isspace())
 
 
 def _odd_powers(base: int, n: int) -> np.ndarray:
@@ -30,6 +31,13 @@ _POWER = _odd_powers(_BASE, BLOCK_BYTES + 2)
 _INVERSE = _odd_powers(pow(_BASE, -1, 1 << 64), BLOCK_BYTES + 2)
 
 
+def _powers(table: np.ndarray, n: int) -> np.ndarray:
+    """The first ``n`` powers of the base of ``table``, also where a block is longer than the table."""
+    if n <= table.size:
+        return table[:n]
+    return np.multiply.outer(_odd_powers(int(table[BLOCK_BYTES]), n // BLOCK_BYTES + 1), table[:BLOCK_BYTES]).ravel()[:n]
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread 64-bit values over the whole range (a bijection)."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -64,12 +72,26 @@ def sparing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         release_memory()
 
 
-def text_blocks(texts: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+def _gap(data: np.ndarray, start: int, stop: int, last: bool) -> int | None:
+    """Place of the first or last single white space between two other characters; None if there is none."""
+    near = SPACE[data[start:stop]]
+    places = np.flatnonzero(~near[:-2] & near[1:-1] & ~near[2:]) + start + 1
+    for at in places[::-1] if last else places:
+        before, after = data[max(at - 3, 0) : at].tobytes(), data[at + 1 : at + 4].tobytes()
+        if not before.endswith(_WIDE_SPACES) and not after.startswith(_WIDE_SPACES):
+            return int(at)
+    return None
+
+
+def text_blocks(
+    texts: pa.Array, limit: int = BLOCK_BYTES, whole_words: bool = False
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Yield ``(data, bounds, rows)``: UTF-8 bytes of consecutive texts, where each begins, and its row.
 
     A text longer than ``limit`` comes in several blocks, cut before a single
-    white space between ASCII words, or between characters where ``limit``
-    bytes hold no such place.  Null and empty texts have no bytes.
+    white space between two other characters.  Where ``limit`` bytes hold no
+    such place, the block is cut between characters, or with ``whole_words``
+    goes on to the next such place.  Null and empty texts have no bytes.
     """
     n = len(texts)
     if not n or texts.buffers()[2] is None:
@@ -88,14 +110,14 @@ def text_blocks(texts: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[tuple[np.
         while start < stop:
             cut = min(start + limit, stop)
             if cut < stop:
-                near = data[start:cut]
-                plain = ~SPACE[near] & (near < 0x80)
-                spaces = np.flatnonzero(plain[:-2] & SPACE[near[1:-1]] & plain[2:])
-                if spaces.size:
-                    cut = start + 1 + int(spaces[-1])
-                else:
-                    while data[cut] & 0xC0 == 0x80:
-                        cut -= 1
+                at = _gap(data, start, cut, last=True)
+                while at is None and whole_words and cut < stop:
+                    low, cut = cut - 2, min(cut + limit, stop)
+                    at = _gap(data, low, cut, last=False)
+                if at is not None:
+                    cut = at
+                while cut < stop and data[cut] & 0xC0 == 0x80:
+                    cut -= 1
             yield data[start:cut], np.array([0, cut - start]), np.array([row])
             start = cut
         row += 1
@@ -137,8 +159,8 @@ def word_spans(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nda
 def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold: bool = False) -> np.ndarray:
     """A 64-bit hash of the bytes of each span; ``fold`` takes A-Z as a-z."""
     sums = np.zeros(data.size + 1, np.uint64)
-    np.cumsum((_BYTE_FOLDED if fold else _BYTE)[data] * _POWER[: data.size], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * _INVERSE[starts])
+    np.cumsum((_BYTE_FOLDED if fold else _BYTE)[data] * _powers(_POWER, data.size), out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * _powers(_INVERSE, data.size)[starts])
 
 
 def whole_texts(
@@ -151,7 +173,7 @@ def whole_texts(
     """
     held: list[np.ndarray] = []
     held_row = -1
-    for data, bounds, rows in text_blocks(texts):
+    for data, bounds, rows in text_blocks(texts, whole_words=True):
         values, value_bounds = encode(data, bounds)
         if held and rows[0] != held_row:
             joined = np.concatenate(held)

@@ -160,7 +160,7 @@ def token_pieces(
         end = np.array([end_token], "<u4")
         for batch in sparing(batches):
             ids: list[list[np.ndarray]] = [[] for _ in range(batch.num_rows)]
-            for data, bounds, rows in text_blocks(batch.column(1)):
+            for data, bounds, rows in text_blocks(batch.column(1), whole_words=True):
                 got, at = encoder.encode(data, bounds)
                 for row, a, b in zip(rows, at[:-1], at[1:]):
                     ids[row].append(got[a:b])
