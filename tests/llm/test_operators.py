@@ -127,6 +127,14 @@ def test_packing_is_a_gapless_round_trip(odd_docs):
         assert (own.length.iloc[1:] == 64).all()
 
 
+def test_documents_without_a_key_spread_over_all_packing_blocks(spark, monkeypatch):
+    monkeypatch.setattr(packing, "PACK_BYTES", 1000)
+    file = os.path.join(os.environ["TOKENIZER_DIR"], jobs.TOKENIZER)
+    docs = spark.range(1000).select(F.lit(None).cast("long").alias("doc_id"), F.lit("ten bytes.").alias("text"))
+    placed = packing.pack_documents(docs, file, 2).groupBy(F.shiftright("sequence_id", 32)).count().toPandas()
+    assert placed["count"].sum() == 1000 and len(placed) == 10 and placed["count"].max() < 200
+
+
 def test_two_fit_fills_sequences_well():
     lengths = np.random.default_rng(5).integers(1, 1025, 5000)
     sequence, _ = packing.best_two_fit(lengths, 1024)

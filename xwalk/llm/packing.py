@@ -10,6 +10,7 @@ does not matter.
 from __future__ import annotations
 
 import unicodedata
+from collections import Counter
 from collections.abc import Iterator
 from functools import cache
 
@@ -146,9 +147,11 @@ def token_pieces(
 ) -> DataFrame:
     """Tokenize each whole text, close it with ``end_token`` and cut it where it exceeds a sequence.
 
-    Returns ``key, piece, start, length, ids`` with ids as little-endian
+    Returns ``key, piece, start, length, ids, copy`` with ids as little-endian
     unsigned 32-bit numbers.  Of a text that is cut, every piece but the
-    first fills a sequence.  A null text is an empty one.
+    first fills a sequence.  A null text is an empty one.  ``copy`` numbers
+    the documents of a partition that are equal in key and text, so it does
+    not depend on the order of the rows.
     ``tokenizer_file`` is a byte-level BPE vocabulary that every executor can
     open.
     """
@@ -158,24 +161,28 @@ def token_pieces(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(tokenizer_file)
         end = np.array([end_token], "<u4")
+        seen: Counter[int] = Counter()
         for batch in sparing(batches):
             ids: list[list[np.ndarray]] = [[] for _ in range(batch.num_rows)]
             for data, bounds, rows in text_blocks(batch.column(1), whole_words=True):
                 got, at = encoder.encode(data, bounds)
                 for row, a, b in zip(rows, at[:-1], at[1:]):
                     ids[row].append(got[a:b])
-            held: list[tuple[int, int, int, int, bytes]] = []
+            keys = batch.column(0).to_pylist()
+            held: list[tuple[int, int, int, int, bytes, int]] = []
             size = 0
             for row, parts in enumerate(ids):
                 whole = np.concatenate([*parts, end]).astype("<u4", copy=False)
                 n = whole.size
+                same = hash((repr(keys[row]), whole.tobytes()))
+                seen[same] += 1
                 head = n if n <= tokens else n % tokens or tokens
                 for piece, start in enumerate([0, *range(head, n, tokens)]):
                     stop = head if piece == 0 else start + tokens
-                    held.append((row, piece, start, stop - start, whole[start:stop].tobytes()))
+                    held.append((row, piece, start, stop - start, whole[start:stop].tobytes(), seen[same]))
                 size += n
                 if size > 1 << 22 or row == len(ids) - 1:
-                    rows, pieces, starts, lengths, values = zip(*held)
+                    rows, pieces, starts, lengths, values, copies = zip(*held)
                     yield pa.RecordBatch.from_arrays(
                         [
                             batch.column(0).take(pa.array(rows)),
@@ -183,13 +190,14 @@ def token_pieces(
                             pa.array(starts, pa.int64()),
                             pa.array(lengths, pa.int64()),
                             pa.array(values, pa.binary()),
+                            pa.array(copies, pa.int64()),
                         ],
-                        names=["key", "piece", "start", "length", "ids"],
+                        names=["key", "piece", "start", "length", "ids", "copy"],
                     )
                     held, size = [], 0
 
     return docs.select(F.col(key).alias("key"), F.col(text).alias("text")).mapInArrow(
-        cut, f"key {kind}, piece int, start long, length long, ids binary"
+        cut, f"key {kind}, piece int, start long, length long, ids binary, copy long"
     )
 
 
@@ -252,9 +260,10 @@ def pack_documents(
 ) -> DataFrame:
     """Tokenize all documents and place their pieces in sequences of at most ``tokens`` ids.
 
-    Returns the columns of ``token_pieces`` with ``sequence_id`` and
-    ``offset``, the piece's place there; a sequence has no gaps.  Rows that
-    repeat a key are documents of their own.
+    Returns the columns of ``token_pieces`` but ``copy``, with ``sequence_id``
+    and ``offset``, the piece's place there; a sequence has no gaps.  Rows that
+    repeat a key are documents of their own, and spread over all blocks even
+    if their texts are equal too.
     """
     size = docs.agg(F.sum(F.octet_length(F.col(text)))).first()[0] or 0
     blocks = max(1, round(size / PACK_BYTES))
@@ -271,8 +280,10 @@ def pack_documents(
     pieces = token_pieces(docs, tokenizer_file, end_token, text, key, tokens)
     kind = docs.schema[key].dataType.simpleString()
     schema = f"key {kind}, piece int, start long, length long, ids binary, sequence_id long, offset long"
+    spread = F.xxhash64("key", "piece", "ids", "copy", F.spark_partition_id())
     return (
-        pieces.withColumn("block", F.pmod(F.xxhash64("key", "piece"), F.lit(blocks)))
+        pieces.withColumn("block", F.pmod(spread, F.lit(blocks)))
+        .drop("copy")
         .groupBy("block")
         .applyInArrow(place, schema)
         .withColumnRenamed("key", key)
