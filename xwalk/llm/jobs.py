@@ -8,7 +8,20 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from xwalk.llm import decontaminate, language, line_dedup, near_dedup, neighbours, packing, quality, secrets, sharding, url_filter
+from xwalk.llm import (
+    collocations,
+    decontaminate,
+    language,
+    line_dedup,
+    near_dedup,
+    neighbours,
+    packing,
+    passages,
+    quality,
+    secrets,
+    sharding,
+    url_filter,
+)
 
 #: Shards that the corpus is spread over.
 SHARDS = 8
@@ -127,3 +140,14 @@ def search_neighbours(spark: SparkSession, root: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth vector, among all others."""
     vectors = _table(spark, root, "embeddings")
     return neighbours.nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 20 == 0))
+
+
+def drop_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Words of every document before and after passages of 13 words that an earlier document has are taken out."""
+    cleaned = passages.drop_repeated_passages(_table(spark, root, "documents"))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def mine_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2000 phrases of each language whose words hold together best."""
+    return collocations.top_collocations(_table(spark, root, "documents"))
