@@ -150,6 +150,14 @@ def _ts(c: str = "ts") -> Column:
 # ---------------------------------------------------------------- create
 
 
+def invalid_create() -> Column:
+    """Whether a create request (``body``, ``source``, ``domain`` and ``status``) breaks a rule."""
+    b, source, domain = F.col("body"), F.col("source"), F.col("domain")
+    bad_target = ~is_blank(b.target) & ~F.coalesce(format_ok(domain, b.target), F.lit(False))
+    unfit = ~known_domain(domain) | ~F.col("status").isin(rules.MAPPING_STATUSES)
+    return F.coalesce(b.isNull() | _empty(source) | _empty(domain) | bad_target | unfit, F.lit(True))
+
+
 def create_mappings(tables: Tables, requests: DataFrame, client_id: str = rules.DEFAULT_CLIENT) -> Edit:
     """Insert mappings from POST /api/mappings requests; reject invalid ones and live duplicates.
 
@@ -168,12 +176,7 @@ def create_mappings(tables: Tables, requests: DataFrame, client_id: str = rules.
         F.coalesce(b.status, F.lit(rules.DEFAULT_STATUS)).alias("status"),
         F.coalesce(b.data_source, F.lit(rules.DEFAULT_DATA_SOURCE)).alias("data_source"),
     )
-    bad_target = ~is_blank(F.col("_sent")) & ~F.coalesce(format_ok(F.col("domain"), F.col("_sent")), F.lit(False))
-    invalid = (
-        b.isNull() | _empty(F.col("source")) | _empty(F.col("domain")) | bad_target
-        | ~known_domain(F.col("domain")) | ~F.col("status").isin(rules.MAPPING_STATUSES)
-    )
-    r = r.withColumn("_invalid", F.coalesce(invalid, F.lit(True)))
+    r = r.withColumn("_invalid", invalid_create())
     live = m.where(F.col("deleted_at").isNull() & (F.col("client_id") == client_id)).select("source", "domain").distinct()
     r = r.join(live.withColumn("_stored", F.lit(True)), ["source", "domain"], "left")
     r = first_eligible(r, ["source", "domain"], ~F.col("_invalid") & F.col("_stored").isNull(), "_creates")
@@ -768,11 +771,11 @@ def rollback_batches(tables: Tables, requests: DataFrame) -> Edit:
     return Edit(result, build)
 
 
-def _without_batches(audit: DataFrame, gone: DataFrame) -> DataFrame:
-    """Audit rows whose reference to a batch in ``gone`` (column ``id``) is NULL."""
+def without_batches(rows: DataFrame, gone: DataFrame) -> DataFrame:
+    """The rows with their reference to a batch in ``gone`` (column ``id``) set to NULL."""
     marks = gone.select(F.col("id").alias("import_batch_id"), F.lit(True).alias("_gone"))
     cleared = F.when(F.col("_gone").isNull(), F.col("import_batch_id")).alias("import_batch_id")
-    return audit.join(marks, "import_batch_id", "left").select(*[cleared if c == "import_batch_id" else F.col(c) for c in audit.columns])
+    return rows.join(marks, "import_batch_id", "left").select(*[cleared if c == "import_batch_id" else F.col(c) for c in rows.columns])
 
 
 def purge_batches(tables: Tables, requests: DataFrame) -> Edit:
@@ -825,7 +828,7 @@ def purge_batches(tables: Tables, requests: DataFrame) -> Edit:
             mappings=m.join(removed.select("id"), "id", "left_anti"),
             import_batches=batches.join(gone_batches, "id", "left_anti"),
             import_batch_mappings=next_links,
-            audit_log=_without_batches(tables.audit_log, gone_batches).unionByName(_without_batches(audit, gone_batches)),
+            audit_log=without_batches(tables.audit_log, gone_batches).unionByName(without_batches(audit, gone_batches)),
         ), audit
 
     return Edit(result, build, rewrites_audit=True)

@@ -13,7 +13,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from xwalk.operators import edits
+from xwalk.operators import edits, replay
 from xwalk.sources.snapshots import new_root, save_changes
 from xwalk.sources.tables import Tables, load_table, load_tables
 
@@ -108,3 +108,8 @@ def purge_batches(spark: SparkSession, root: str, out_root: str | None = None) -
 def clear_mappings(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Apply logged clears of all data: the first removes every mapping (audited) and its links."""
     return _replay(spark, root, out_root, edits.clear_mappings)
+
+
+def apply_mapping_edits(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Outcomes of all logged mapping edits, replayed together in the order they came."""
+    return _replay(spark, root, out_root, replay.apply_mapping_edits)
