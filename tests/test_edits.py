@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from tests import edit_model as em
 from tests.conftest import data_dir
 from xwalk.operators import edits
+from xwalk.session import cut_lineage
 from xwalk.sources.tables import load_table, load_tables
 
 
@@ -154,3 +156,17 @@ def test_check_bulk_target(store):
     tables, requests, raw = store
     got = {tuple(r) for r in edits.check_bulk_target(requests, tables.mappings).collect()}
     assert got == em.model_check_bulk(raw["requests"], raw["mappings"])
+
+
+def test_a_long_chain_of_merges(spark, monkeypatch):
+    """A thousand made-up merges, each of which renames what the one before has named."""
+    merges = [(k, dt.datetime(2024, 1, 1) + dt.timedelta(minutes=k), "POST", "/api/sources/merge", ([f"n{k}", "x"], f"n{k + 1}")) for k in range(1000)]
+    schema = "request_id long, ts timestamp_ntz, method string, path string, body struct<sources_to_merge: array<string>, new_source_name: string>"
+    log = spark.createDataFrame(merges, schema).withColumns({c: F.lit(None).cast("string") for c in ("session_id", "x_forwarded_for", "x_real_ip", "remote_addr")})
+    log = log.withColumn("body", F.struct("body.*", F.lit(None).cast("string").alias("target_source")))
+    rounds = []
+    monkeypatch.setattr(edits, "cut_lineage", lambda df: rounds.append(1) or cut_lineage(df))
+    steps, ends = edits.merge_steps(log, spark.createDataFrame([("n0",), ("n990",), ("x",), ("y",)], "d0 string"))
+    assert {r.d0: (r.cur, r.relabels) for r in ends.collect()} == {"n0": ("n1000", 1000), "n990": ("n1000", 10), "x": ("n1000", 1000)}
+    assert steps.where("d0 = 'n0' AND from_name = concat('n', request_id)").count() == 1000
+    assert len(rounds) < 30

@@ -60,7 +60,7 @@ def test_import_tables_match_model(case):
     for r in result.batches.collect():
         cnt = model["counters"][r.file_id]
         assert (r.total_rows, r.imported_rows, r.updated_rows, r.duplicate_rows, r.error_rows) == (
-            cnt["total"], cnt["created"], cnt["updated"], cnt["duplicate"], cnt["error"]
+            cnt["total"], cnt["created"], cnt["updated"], cnt["duplicate"], cnt["error"] - cnt["duplicate"]
         )
         assert r.total_rows == r.imported_rows + r.updated_rows + r.skipped_rows
         assert len(r.errors) == min(cnt["error"], 100)

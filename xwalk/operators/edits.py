@@ -500,16 +500,28 @@ def restore_source(tables: Tables, name: str, now, session_id: str, ip_address:
     return Edit(result, build)
 
 
+def _next_listing(points: DataFrame, listed: DataFrame) -> DataFrame:
+    """For each point in the log (``node, name, seq``) the first later merge that lists its name, as ``to``.
+
+    A two-level lag over the reversed log, so a name in very many merges is
+    split over tasks.
+    """
+    marks = listed.select("name", (2 * F.col("seq")).alias("place"), F.col("seq").alias("to"))
+    asked = points.select("node", "name", (2 * F.col("seq") + 1).alias("place"))
+    both = asked.unionByName(marks, allowMissingColumns=True).withColumn("back", -F.col("place"))
+    placed = previous_value(both, ["name"], [], "back", F.col("to"), "next")
+    return placed.where("node IS NOT NULL AND next IS NOT NULL").select("node", F.col("next").alias("to"), F.col("name").alias("from_name"))
+
+
 def merge_steps(requests: DataFrame, names: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Follow data-source names through POST /api/sources/merge requests in log order.
 
     ``names`` has one column ``d0``: the starting names.  Every live row with
     the same data source moves together, so the walk runs per distinct name,
-    not per row: each round finds, for every name still moving, the next
-    request after its last one that lists its current name.  Returns the
-    steps (``d0``, request, ``from_name``, ``to_name``) and the final state
-    (``d0``, ``cur``, ``relabels``).  Each round moves on in the log, so the walk
-    ends after as many rounds as the longest chain has links.
+    not per row.  A merge leads to the next one that lists the name it gives;
+    these pointers are doubled in every round, so a chain of a thousand merges
+    takes ten.  Returns the steps (``d0``, request, ``from_name``, ``to_name``)
+    and the final state (``d0``, ``cur``, ``relabels``).
     """
     r = logged(requests, "POST", r"\A/api/sources/merge\z")
     b = F.col("body")
@@ -518,40 +530,21 @@ def merge_steps(requests: DataFrame, names: DataFrame) -> tuple[DataFrame, DataF
     r = r.where(ok).withColumns(
         {"to_name": final, "reason": F.concat(F.lit("Merge sources: "), F.array_join(b.sources_to_merge, ", "))}
     )
-    r = rank_within(r, [F.col("ts"), F.col("request_id")], name="seq")
-    listed = cut_lineage(
-        r.select("seq", "request_id", "ts", "session_id", "ip", "to_name", "reason", F.explode(F.array_distinct(b.sources_to_merge)).alias("name"))
-    )
-    state = cut_lineage(
-        names.join(listed.select(F.col("name").alias("d0")).distinct(), "d0", "left_semi").select(
-            "d0", F.col("d0").alias("cur"), F.lit(0).cast("bigint").alias("t"), F.lit(0).cast("bigint").alias("relabels")
-        )
-    )
-    steps = None
+    r = cut_lineage(rank_within(r, [F.col("ts"), F.col("request_id")], name="seq"))
+    listed = r.select("seq", F.explode(F.array_distinct(b.sources_to_merge)).alias("name"))
+
+    starts = _next_listing(names.select(F.col("d0").alias("node"), F.col("d0").alias("name"), F.lit(0).alias("seq")), listed)
+    walk = cut_lineage(starts.select(F.col("node").alias("d0"), F.col("to").alias("seq"), "from_name"))
+    jumps = cut_lineage(_next_listing(r.select(F.col("seq").alias("node"), F.col("to_name").alias("name"), "seq"), listed))
     while True:
-        cand = state.join(listed, (state["cur"] == listed["name"]) & (listed["seq"] > state["t"]))
-        nxt = cand.groupBy("d0").agg(
-            F.min_by(F.struct("seq", "request_id", "ts", "session_id", "ip", "to_name", "reason", F.col("cur").alias("from_name")), F.col("seq")).alias("s")
-        ).select("d0", "s.*")
-        nxt = cut_lineage(nxt)
-        if nxt.isEmpty():
+        further = cut_lineage(walk.select("d0", F.col("seq").alias("node")).join(jumps, "node").select("d0", F.col("to").alias("seq"), "from_name"))
+        if further.isEmpty():
             break
-        steps = nxt if steps is None else steps.unionByName(nxt)
-        moved = nxt.select("d0", F.col("to_name").alias("_cur"), F.col("seq").alias("_t"))
-        state = cut_lineage(
-            state.join(moved, "d0", "left").select(
-                "d0",
-                F.coalesce("_cur", "cur").alias("cur"),
-                F.coalesce("_t", "t").alias("t"),
-                (F.col("relabels") + F.when(F.col("_t").isNotNull(), 1).otherwise(0)).alias("relabels"),
-            )
-        )
-    if steps is None:
-        steps = listed.limit(0).select(
-            F.lit(None).cast("string").alias("d0"), "seq", "request_id", "ts", "session_id", "ip", "to_name", "reason",
-            F.lit(None).cast("string").alias("from_name"),
-        )
-    return steps, state.where(F.col("relabels") > 0)
+        walk = walk.union(further)
+        jumps = cut_lineage(jumps.select("node", F.col("to").alias("via")).join(jumps.select(F.col("node").alias("via"), "to", "from_name"), "via").drop("via"))
+    steps = walk.join(r.select("seq", "request_id", "ts", "session_id", "ip", "to_name", "reason"), "seq")
+    ends = steps.groupBy("d0").agg(F.max_by("to_name", "seq").alias("cur"), F.count(F.lit(1)).alias("relabels"))
+    return steps, ends
 
 
 def merge_sources(tables: Tables, requests: DataFrame) -> Edit:

@@ -98,9 +98,12 @@ def bind_records(files: DataFrame, records: DataFrame) -> DataFrame:
     Binding is by exact header name; absent columns give NULL.  Values lose
     surrounding spaces and tabs.  File facts needed downstream ride along.
     """
-    good = good_files(files, records)
-    j = records.join(good, "file_id")
-    return j.select(
+    return _bound(good_files(files, records), records)
+
+
+def _bound(files: DataFrame, records: DataFrame, *facts: str) -> DataFrame:
+    """``bind_records`` of files known to be well-formed, with further columns of theirs."""
+    return records.join(files, "file_id").select(
         "file_id",
         "record_no",
         (F.col("record_no") + 1).alias("row_no"),
@@ -109,7 +112,25 @@ def bind_records(files: DataFrame, records: DataFrame) -> DataFrame:
         "file_name",
         "session_id",
         "ip_address",
+        *facts,
+    )
+
+
+def sequence_files(files: DataFrame, records: DataFrame) -> DataFrame:
+    """Well-formed files with their place in import order and an offset for their records.
+
+    ``number`` counts the files from 0.  ``file_offset`` plus ``record_no`` is
+    a record's ``ordinal``: unique, and rising in import order over all files;
+    ``ordinal_end`` is the file's last.
+    """
+    widths = files.select("file_id", F.size("header").alias("_width"))
+    spans = records.join(widths, "file_id").groupBy("file_id").agg(
+        F.max("record_no").alias("_span"), F.count_if(F.size("cells") != F.col("_width")).alias("_ragged")
     )
+    good = files.join(spans, "file_id", "left").where(F.coalesce("_ragged", F.lit(0)) == 0)
+    span = F.coalesce("_span", F.lit(0))
+    placed = running_totals(good, [F.col("received_at"), F.col("file_id")], {"number": F.lit(1), "file_offset": span + 1})
+    return placed.withColumn("ordinal_end", F.col("file_offset") + span).drop("_span", "_ragged")
 
 
 def parse_import_records(files: DataFrame, records: DataFrame) -> DataFrame:
@@ -131,35 +152,45 @@ def record_error(source: Column, domain: Column, target: Column, status: Column)
     )
 
 
-def stored_keys(m: DataFrame, client_id: str) -> DataFrame:
-    """Per business key of a tenant, its live stored row with the lowest id (the one imports update)."""
+def stored_keys(m: DataFrame, landed: DataFrame, client_id: str) -> DataFrame:
+    """Per landed business key, the tenant's live stored row with the lowest id (the one imports update)."""
     return (
         m.where(F.col("deleted_at").isNull() & (F.col("client_id") == client_id))
+        .join(landed.select("source", "domain").distinct(), ["source", "domain"], "left_semi")
         .groupBy("source", "domain")
         .agg(F.min_by(F.struct(*MAPPING_COLUMNS), F.col("id")).alias("stored"))
     )
 
 
 def classify_records(files: DataFrame, records: DataFrame, m: DataFrame, client_id: str = rules.DEFAULT_CLIENT) -> DataFrame:
-    """Every bound record with its outcome: 'created', 'updated', 'duplicate' or 'error'.
+    """Every record of the well-formed files with its outcome; see ``classify_sequenced``."""
+    return classify_sequenced(sequence_files(files, records), records, m, client_id)
+
+
+def classify_sequenced(files: DataFrame, records: DataFrame, m: DataFrame, client_id: str) -> DataFrame:
+    """Every record of files from ``sequence_files`` with its outcome: 'created', 'updated', 'duplicate' or 'error'.
 
     Adds ``error``, ``target_value`` (the target with '' as NULL), the
-    ``prior`` state a valid record meets and the key's ``stored`` row.
+    ``prior`` state a valid record meets, the key's ``stored`` row and the
+    record's ``ordinal``.  The lag runs over ordinals, so a key that occurs
+    once in each of many small files is split like one repeated in a large
+    file.
     """
-    raw = bind_records(files, records)
+    raw = _bound(files, records, "file_offset")
     target = F.coalesce(F.col("target"), F.lit(""))
     status = F.coalesce(F.col("status"), F.lit(rules.DEFAULT_STATUS))
     bound = raw.select(
-        *[c for c in raw.columns if c not in ("target", "status")],
+        *[c for c in raw.columns if c not in ("target", "status", "file_offset")],
         target.alias("target"),
         status.alias("status"),
         record_error(F.col("source"), F.col("domain"), target, status).alias("error"),
         F.nullif(target, F.lit("")).alias("target_value"),
+        (F.col("file_offset") + F.col("record_no")).alias("ordinal"),
     )
-    bound = bound.join(stored_keys(m, client_id), ["source", "domain"], "left")
+    bound = bound.join(stored_keys(m, raw, client_id), ["source", "domain"], "left")
     valid = F.col("error").isNull()
     state = F.when(valid, F.struct(F.col("target_value").alias("target"), F.col("status").alias("status")))
-    c = previous_value(bound, ["source", "domain"], ["received_at", "file_id"], "record_no", state, "prev_state")
+    c = previous_value(bound, ["source", "domain"], [], "ordinal", state, "prev_state")
     stored_state = F.when(
         F.col("stored").isNotNull(),
         F.struct(F.nullif(F.col("stored.target"), F.lit("")).alias("target"), F.col("stored.status").alias("status")),
@@ -265,29 +296,18 @@ def plan_import(
 ) -> ImportPlan:
     """Classify every landed record and number the imported files as batches above ``batch_base``.
 
-    One prefix sum over the imported files, in arrival order, gives each file
-    its batch id and an offset; a record's ``ordinal`` (offset plus
-    ``record_no``) is then unique and rises in import order, and every id
-    the import allocates (mappings, links, audit rows) derives from it, with
-    gaps but without another global numbering pass.
+    Every id the import allocates (mappings, links, audit rows) derives from
+    the records' ordinals, with gaps but without another numbering pass.
     """
-    spans = records.groupBy("file_id").agg(F.max("record_no").alias("_span"))
-    imported = good_files(files, records).join(spans, "file_id", "left").withColumn(
-        "data_source", data_source_name(F.col("file_name"), F.col("received_at"))
-    )
-    imported = running_totals(
-        imported,
-        [F.col("received_at"), F.col("file_id")],
-        {"_before": F.lit(1), "file_offset": F.coalesce(F.col("_span"), F.lit(0)) + F.lit(1)},
+    imported = sequence_files(files, records).withColumns(
+        {
+            "batch_id": F.col("number") + F.lit(batch_base + 1),
+            "data_source": data_source_name(F.col("file_name"), F.col("received_at")),
+        }
     )
-    imported = imported.withColumn("batch_id", F.col("_before") + F.lit(batch_base + 1)).withColumn(
-        "ordinal_end", F.col("file_offset") + F.coalesce(F.col("_span"), F.lit(0))
-    ).drop("_before", "_span")
-    classified = classify_records(files, records, m, client_id)
-    classified = classified.join(
-        imported.select("file_id", "batch_id", "data_source", "file_size", "file_offset"), "file_id"
-    ).withColumn("ordinal", F.col("file_offset") + F.col("record_no"))
-    return ImportPlan(files=imported.drop("file_offset"), classified=cut_lineage(classified), mappings=m)
+    classified = classify_sequenced(imported, records, m, client_id)
+    classified = classified.join(imported.select("file_id", "batch_id", "data_source", "file_size"), "file_id")
+    return ImportPlan(files=imported.drop("file_offset", "number"), classified=cut_lineage(classified), mappings=m)
 
 
 def ordinal_bounds(plan: ImportPlan) -> tuple[int, int]:
@@ -302,11 +322,16 @@ def preview_import(files: DataFrame, records: DataFrame, m: DataFrame, client_id
     The classification is materialised once, since the reply reads it twice
     (counters and message samples).
     """
-    return ImportPlan(files=good_files(files, records), classified=cut_lineage(classify_records(files, records, m, client_id)), mappings=m)
+    good = sequence_files(files, records)
+    return ImportPlan(files=good, classified=cut_lineage(classify_sequenced(good, records, m, client_id)), mappings=m)
 
 
 def import_batches(plan: ImportPlan) -> DataFrame:
-    """One result row per imported file: the batch it records, with counters and first messages."""
+    """One result row per imported file: the batch it records, with counters and first messages.
+
+    ``error_rows`` is the error records less the duplicate ones, as stored
+    batches count it, so it can be negative.
+    """
     counts = file_counters(plan.classified)
     samples = message_samples(plan.classified, STORED_MESSAGES)
     out = plan.files.join(counts, "file_id", "left").join(samples, "file_id", "left")
@@ -321,7 +346,7 @@ def import_batches(plan: ImportPlan) -> DataFrame:
         _zero("updated_rows").alias("updated_rows"),
         (_zero("error_rows") + _zero("duplicate_rows")).alias("skipped_rows"),
         _zero("duplicate_rows").alias("duplicate_rows"),
-        _zero("error_rows").alias("error_rows"),
+        (_zero("error_rows") - _zero("duplicate_rows")).alias("error_rows"),
         F.coalesce("errors", F.array().cast("array<string>")).alias("errors"),
         F.coalesce("duplicates", F.array().cast("array<string>")).alias("duplicates"),
         "session_id",
@@ -527,10 +552,7 @@ def import_audit(plan: ImportPlan, keys: DataFrame, audit_base: int, client_id:
 
 
 def batch_rows(batches: DataFrame) -> DataFrame:
-    """Rows for ``import_batches`` from the import results, with details and stored counters.
-
-    ``error_rows`` is stored as the count of error records.
-    """
+    """Rows for ``import_batches`` from the import results, with details and stored counters."""
     return batches.select(
         F.col("batch_id").alias("id"),
         "filename",
