@@ -153,25 +153,38 @@ def test_sessions_equal_model(spark, root):
     assert got == _session_model(stored, reqs)
 
 
-def test_import_stream_equals_batch(spark, root):
+def test_import_stream_waits_for_late_records(spark, root):
+    """Records come before, with and after their manifests, some twice; each step is a restart from the checkpoint."""
+    base = tempfile.mkdtemp(prefix="xwalk-stream-")
+    all_records = load_table(spark, root, "import_records")
     files = load_table(spark, root, "import_files")
-    records_root = tempfile.mkdtemp(prefix="xwalk-landed-")
-    load_table(spark, root, "import_records").write.mode("overwrite").parquet(f"{records_root}/import_records.parquet")
-    out = _run_in_two_parts(
-        spark, files, "received_at",
-        lambda i, o, c: jobs.stream_import(spark, i, records_root, root, o, c, max_files_per_trigger=1),
-    )
-    cols = ["file_id", "data_source", "total_rows", "imported_rows", "updated_rows", "duplicate_rows", "error_rows"]
+    manifests = files.join(all_records.groupBy("file_id").agg(F.count(F.lit(1)).alias("records")), "file_id", "left")
+    middle = manifests.approxQuantile("file_id", [0.5], 0.0)[0]
+    held = all_records.where(F.col("file_id") == middle).agg(F.max("record_no")).first()[0]
+    missing = (F.col("file_id") == middle) & (F.col("record_no") == held)
+    steps = [
+        (manifests.where(F.col("file_id") <= middle), all_records.where("file_id % 2 = 0").where(~missing)),
+        (manifests.where(F.col("file_id") >= middle), all_records.where("file_id % 2 = 1 OR file_id < 5").where(~missing)),
+        (manifests.limit(0), all_records.where(missing)),
+    ]
+    imported = []
+    for new_files, new_records in steps:
+        new_files.write.mode("append").parquet(f"{base}/manifests")
+        new_records.write.mode("append").parquet(f"{base}/records")
+        jobs.stream_import(spark, f"{base}/manifests", f"{base}/records", root, f"{base}/out", f"{base}/checkpoint").awaitTermination()
+        imported.append(len(jobs.versions.holding(spark, f"{base}/out", "imports")))
+    assert imported == [0, 1, 2], "files wait for their own records and for those of earlier files"
+    out = f"{base}/out"
+    cols = ["file_id", "data_source", "total_rows", "imported_rows", "updated_rows", "skipped_rows", "duplicate_rows", "error_rows", "errors"]
     got = sorted(tuple(r) for r in jobs.imported_files(spark, out).select(*cols).collect())
-    batch = imports.import_mappings(load_tables(spark, root), files, load_table(spark, root, "import_records"))
-    want = sorted(tuple(r) for r in batch.batches.select(*cols).collect())
-    assert got == want
+    batch = imports.import_mappings(load_tables(spark, root), files, all_records)
+    assert got == sorted(tuple(r) for r in batch.batches.select(*cols).collect())
     final = jobs.read_tables(spark, out, root)
-    assert final.mappings.count() == batch.tables.mappings.count()
-    assert final.audit_log.count() == batch.tables.audit_log.count()
-    assert final.import_batch_mappings.count() == batch.tables.import_batch_mappings.count()
-    assert final.audit_log.select("id").distinct().count() == final.audit_log.count()
-    assert final.mappings.select("id").distinct().count() == final.mappings.count()
+    state = ["source", "domain", "target", "status", "data_source", "created_at", "updated_at", "updated_by"]
+    assert final.mappings.select(state).exceptAll(batch.tables.mappings.select(state)).isEmpty()
+    for name in ("mappings", "audit_log", "import_batch_mappings", "import_batches"):
+        table = getattr(final, name)
+        assert table.count() == table.select("id").distinct().count() == getattr(batch.tables, name).count()
 
 
 def test_session_stream_clears_expired_references(spark, root):

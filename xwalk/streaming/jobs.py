@@ -1,6 +1,6 @@
 """Streaming jobs: imports as files land, sessions from the request stream, daily audit counts and a replica.
 
-All four read a folder of Parquet files as a stream (files land there over
+All four read folders of Parquet files as streams (files land there over
 time), process each micro-batch with ``foreachBatch`` and keep their own
 state in versioned outputs (see ``versions``).  The Structured Streaming
 checkpoint records which files each micro-batch took, so a restart resumes
@@ -14,10 +14,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
 from xwalk.functions.clients import client_agent, client_ip
 from xwalk.operators import imports
 from xwalk.operators.sessions import SESSION_IDLE_DAYS
+from xwalk.session import cut_lineage
 from xwalk.sources import schemas
 from xwalk.operators.ordering import join_null_safe
 from xwalk.sources.tables import Tables, load_table
@@ -42,8 +44,13 @@ def _read(spark: SparkSession, folder: str, schema, max_files: int | None) -> Da
 _APPENDED = ("audit_log", "import_batch_mappings", "import_batches")
 
 
+#: A landed file's manifest: what is known of the file, and how many records it has.
+MANIFESTS = StructType([*schemas.IMPORT_FILES.fields, StructField("records", LongType())])
+
+
 def _epoch_folders(spark: SparkSession, out_root: str, before: int | None = None) -> list[str]:
-    return [f for e, f in sorted(versions.complete_epochs(spark, out_root).items()) if before is None or e < before]
+    """Epochs that imported files; others only took in what still waits."""
+    return versions.holding(spark, out_root, "imports", before)
 
 
 def _appended(spark: SparkSession, store_root: str, folders: list[str], name: str) -> DataFrame:
@@ -72,60 +79,80 @@ def import_state(spark: SparkSession, out_root: str, store_root: str, before: in
     )
 
 
+def split_ready(files: DataFrame, records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Manifests whose files can be imported now, and those that wait.
+
+    A file waits until all of its records are there, and as imports build on
+    one another, so do the files that were received after it.
+    """
+    there = records.groupBy("file_id").agg(F.count(F.lit(1)).alias("_there"))
+    counted = files.join(there, "file_id", "left").withColumn("_short", F.coalesce("_there", F.lit(0)) < F.coalesce("records", F.lit(0)))
+    place = F.struct("received_at", "file_id")
+    first = counted.where("_short").agg(F.min(place).alias("first")).first()["first"]
+    counted = counted.select(*files.columns)
+    if first is None:
+        return counted, counted.limit(0)
+    before = place < F.struct(wall_time(first["received_at"]).alias("received_at"), F.lit(first["file_id"]).alias("file_id"))
+    return counted.where(before), counted.where(~before)
+
+
 def stream_import(
     spark: SparkSession,
     files_inbox: str,
-    records_dir: str,
+    records_inbox: str,
     store_root: str,
     out_root: str,
     checkpoint: str,
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Import landed CSV files as their manifests arrive, each file as its own batch.
-
-    ``files_inbox`` receives ``import_files`` rows; a manifest lands after
-    its file's records are in ``records_dir`` (``import_records`` rows).
-    Each micro-batch imports its files in arrival order against the state
-    the committed epochs left and writes one epoch: the next mappings table,
-    the audit rows, links and batch rows it added, its per-file results and
-    the id high-water marks, which the next micro-batch reads instead of
-    rescanning the growing tables.  Files already imported are skipped, so a
-    manifest seen twice imports once.
+    """Import landed CSV files, each as its own batch, once their manifest and all of their records have come.
+
+    Both inboxes are streams: ``files_inbox`` receives manifests (``MANIFESTS``),
+    ``records_inbox`` rows of ``import_records``, in any order and any number of
+    parts.  What cannot be imported yet is kept with the micro-batch's epoch
+    and taken up by the next one.  An epoch with complete files imports them in
+    arrival order against the state the earlier ones left; it writes the next
+    mappings table, the audit rows, links and batch rows added, the per-file
+    results and the id high-water marks, which save the next import a scan of
+    the growing tables.  A manifest or record that comes twice counts once.
     """
 
     def handle(batch: DataFrame, epoch: int) -> None:
         if versions.is_done(spark, out_root, epoch):
             return
+        waiting = versions.latest_with(spark, out_root, "waiting_files", epoch)
         folders = _epoch_folders(spark, out_root, epoch)
-        tables = import_state(spark, out_root, store_root, epoch)
+        files, records = (batch.where(F.col(c).isNotNull()).select(f"{c}.*") for c in ("manifest", "record"))
+        if waiting:
+            files = files.unionByName(spark.read.schema(MANIFESTS).parquet(f"{waiting}/waiting_files.parquet"))
+            records = records.unionByName(spark.read.schema(schemas.IMPORT_RECORDS).parquet(f"{waiting}/waiting_records.parquet"))
         if folders:
-            marks = spark.read.parquet(f"{folders[-1]}/marks.parquet").first().asDict()
-            done = spark.read.parquet(*[f"{f}/imports.parquet" for f in folders]).select("file_id")
-        else:
-            marks, done = None, None
-        files = batch.dropDuplicates(["file_id"])
-        if done is not None:
-            files = files.join(done, "file_id", "left_anti")
-        records = load_table(spark, records_dir, "import_records").join(files.select("file_id"), "file_id", "left_semi")
-        result = imports.import_mappings(tables, files, records, marks=marks)
-        next_marks = spark.createDataFrame([result.next_marks()], "batch long, mapping long, audit long, link long")
-        versions.write_epoch(
-            spark,
-            out_root,
-            epoch,
-            {
+            done = spark.read.parquet(*[f"{f}/taken.parquet" for f in folders])
+            files, records = files.join(done, "file_id", "left_anti"), records.join(done, "file_id", "left_anti")
+        files = cut_lineage(files.dropDuplicates(["file_id"]))
+        records = records.dropDuplicates(["file_id", "record_no"])
+        ready, rest = split_ready(files, records)
+        taken = cut_lineage(ready.select("file_id"))
+        frames = {"waiting_files": rest, "waiting_records": records.join(taken, "file_id", "left_anti")}
+        if not taken.isEmpty():
+            marks = spark.read.parquet(f"{folders[-1]}/marks.parquet").first().asDict() if folders else None
+            own = cut_lineage(records.join(taken, "file_id", "left_semi"))
+            result = imports.import_mappings(import_state(spark, out_root, store_root, epoch), ready.drop("records"), own, marks=marks)
+            frames |= {
                 "mappings": result.next_mappings,
                 "audit_log_added": result.audit,
                 "import_batch_mappings_added": result.new_links,
                 "import_batches_added": result.new_batches,
+                "taken": taken,
+                "marks": spark.createDataFrame([result.next_marks()], "batch long, mapping long, audit long, link long"),
                 "imports": result.batches,
-                "marks": next_marks,
-            },
-        )
+            }
+        versions.write_epoch(spark, out_root, epoch, frames)
 
-    stream = _read(spark, files_inbox, schemas.IMPORT_FILES, max_files_per_trigger)
-    return _start(stream, handle, checkpoint, trigger or {"availableNow": True})
+    manifests = _read(spark, files_inbox, MANIFESTS, max_files_per_trigger).select(F.struct("*").alias("manifest"))
+    parts = _read(spark, records_inbox, schemas.IMPORT_RECORDS, max_files_per_trigger).select(F.struct("*").alias("record"))
+    return _start(manifests.unionByName(parts, allowMissingColumns=True), handle, checkpoint, trigger or {"availableNow": True})
 
 
 def imported_files(spark: SparkSession, out_root: str) -> DataFrame:

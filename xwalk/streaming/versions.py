@@ -74,12 +74,13 @@ def write_epoch(spark: SparkSession, root: str, epoch: int, frames: dict[str, Da
     return folder
 
 
+def holding(spark: SparkSession, root: str, name: str, before: int | None = None) -> list[str]:
+    """Folders of the complete epochs (below ``before`` when given) that hold table ``name``, oldest first."""
+    epochs = sorted(complete_epochs(spark, root).items())
+    return [p for e, p in epochs if (before is None or e < before) and _exists(spark, f"{p}/{name}.parquet")]
+
+
 def latest_with(spark: SparkSession, root: str, name: str, before: int | None = None) -> str | None:
     """Folder of the newest complete epoch (below ``before`` when given) that holds table ``name``."""
-    fs, _ = _fs(spark, root)
-    for epoch, folder in sorted(complete_epochs(spark, root).items(), reverse=True):
-        if before is not None and epoch >= before:
-            continue
-        if fs.exists(spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/{name}.parquet")):
-            return folder
-    return None
+    folders = holding(spark, root, name, before)
+    return folders[-1] if folders else None
