@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from xwalk.operators.ordering import rank_within
+from xwalk.operators.ordering import take_page
 from xwalk.functions.times import wall_time
 
 
@@ -117,24 +117,25 @@ def audit_count(audit: DataFrame, **filters) -> DataFrame:
     return audit.where(audit_filter(**filters)).agg(F.count(F.lit(1)).alias("total"))
 
 
-def query_audit(audit: DataFrame, sessions: DataFrame, **filters) -> DataFrame:
-    """Matching audit rows newest first, numbered, with the acting session's address and start."""
+def query_audit(audit: DataFrame, sessions: DataFrame, limit: int | None = None, offset: int = 0, **filters) -> DataFrame:
+    """Matching audit rows newest first, numbered, with the acting session's address and start: all, or ``limit`` from ``offset`` on."""
     rows = audit.where(audit_filter(**filters)).select(
         "id", "record_id", "action", "changed_fields", "session_id", "ip_address",
         "change_reason", "import_batch_id", "created_at",
     )
     s = sessions.select("session_id", F.col("ip_address").alias("session_ip"), F.col("created_at").alias("session_start"))
     s = s.dropDuplicates(["session_id"])
-    joined = rows.join(s, "session_id", "left")
-    numbered = rank_within(joined, [F.col("created_at").desc_nulls_last(), F.col("id").desc()])
+    numbered = take_page(rows, [F.col("created_at").desc_nulls_last(), F.col("id").desc()], limit, offset).join(s, "session_id", "left")
     return numbered.select(
         "position", "id", "record_id", "action", "changed_fields", "session_id", "ip_address",
         "change_reason", "import_batch_id", "created_at", "session_ip", "session_start",
     )
 
 
-def audit_timeline(audit: DataFrame, sessions: DataFrame, start: dt.datetime, end: dt.datetime) -> DataFrame:
-    """A newest-first feed of changes in [start, end] with readable names and session details."""
+def audit_timeline(
+    audit: DataFrame, sessions: DataFrame, start: dt.datetime, end: dt.datetime, limit: int | None = None, offset: int = 0
+) -> DataFrame:
+    """A newest-first feed of changes in [start, end] with readable names and session details: all, or ``limit`` from ``offset`` on."""
     rows = audit.where(audit_filter(start=start, end=end))
     agents = sessions.select("session_id", F.col("user_agent").alias("_agent")).dropDuplicates(["session_id"])
     rows = rows.join(agents, "session_id", "left")
@@ -154,7 +155,7 @@ def audit_timeline(audit: DataFrame, sessions: DataFrame, start: dt.datetime, en
         F.struct(F.col("session_id").alias("id"), F.col("ip_address").alias("ip"), F.col("_agent").alias("user_agent")).alias("session"),
         "created_at",
     )
-    numbered = rank_within(feed, [F.col("created_at").desc_nulls_last(), F.col("id").desc()])
+    numbered = take_page(feed, [F.col("created_at").desc_nulls_last(), F.col("id").desc()], limit, offset)
     return numbered.select("position", *feed.columns)
 
 

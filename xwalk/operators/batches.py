@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from xwalk.operators.ordering import rank_within
+from xwalk.operators.ordering import take_page
 
 _COUNTS = ["total_mappings", "created_count", "updated_count", "skipped_count"]
 
@@ -39,14 +39,14 @@ def batch_summary(batches: DataFrame, links: DataFrame) -> DataFrame:
     return _with_counts(live, link_counts(links))
 
 
-def import_history(batches: DataFrame, links: DataFrame) -> DataFrame:
-    """Live batches newest first, numbered, with distinct linked mappings and links by action."""
+def import_history(batches: DataFrame, links: DataFrame, limit: int | None = None, offset: int = 0) -> DataFrame:
+    """Live batches newest first, numbered, with distinct linked mappings and links by action: all, or ``limit`` from ``offset`` on."""
     live = batches.where(F.col("deleted_at").isNull()).select(
         "id", "filename", "file_size", "total_rows", "imported_rows", "skipped_rows",
         "duplicate_rows", "error_rows", "status", "created_at", "completed_at",
     )
-    rows = _with_counts(live, link_counts(links, distinct_mappings=True))
-    numbered = rank_within(rows, [F.col("created_at").desc_nulls_last(), F.col("id").desc()])
+    page = take_page(live, [F.col("created_at").desc_nulls_last(), F.col("id").desc()], limit, offset)
+    numbered = _with_counts(page, link_counts(links, distinct_mappings=True))
     return numbered.select("position", *live.columns, *_COUNTS)
 
 

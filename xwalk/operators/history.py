@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from xwalk.operators.graph import connected_components
-from xwalk.operators.ordering import rank_within, top_k
+from xwalk.operators.ordering import previous_value, rank_within, top_k
 from xwalk.session import cut_lineage
 from xwalk.sources.schemas import MAPPINGS
 from xwalk.functions.times import wall_time
@@ -117,6 +117,58 @@ def top_changed_mappings(audit: DataFrame, m: DataFrame, k: int = 20) -> DataFra
     return top.join(current, "record_id", "left").select("rank", "record_id", "changes", "last_change", "current_source")
 
 
+_STATE = ["client_id", "source", "target", "domain", "status", "data_source"]
+
+
+def mapping_versions(audit: DataFrame) -> DataFrame:
+    """When each mapping held which values: ``record_id, valid_from, valid_to, audit_id`` and the values.
+
+    Every audit row sets its mapping's state from its time until the next
+    row's; of several at one time the last counts.  Consecutive rows with one
+    state make one period, ``valid_to`` is exclusive and null for the current
+    one, and a deleted mapping has none.  To translate dated data, join on the
+    period that holds its date.
+    """
+    new = F.col("new_values")
+    there = (F.col("action") != "DELETE") & new.isNotNull() & new.deleted_at.isNull()
+    state = F.when(there, F.struct(*[new[c].alias(c) for c in _STATE]))
+    rows = audit.where((F.col("table_name") == "mappings") & F.col("created_at").isNotNull()).select("record_id", "created_at", "id", state.alias("state"))
+    rows = rows.groupBy("record_id", "created_at").agg(F.max_by(F.struct("id", "state"), "id").alias("row"))
+    seq = rank_within(rows.select("record_id", "created_at", "row.*"), [F.col("record_id"), F.col("created_at")], name="seq")
+    seq = previous_value(seq, ["record_id"], [], "seq", F.struct("state"), "before")
+    turns = cut_lineage(seq.where(~F.col("state").eqNullSafe(F.col("before.state"))).drop("before").withColumn("back", -F.col("seq")))
+    turns = previous_value(turns, ["record_id"], [], "back", F.col("created_at"), "valid_to")
+    return turns.where(F.col("state").isNotNull()).select(
+        "record_id", F.col("created_at").alias("valid_from"), "valid_to", F.col("id").alias("audit_id"), "state.*"
+    )
+
+
+def undo_imports(audit: DataFrame) -> DataFrame:
+    """For each import and mapping it changed, what would undo it: ``restore`` the values before it, or ``remove`` the mapping.
+
+    A batch rollback deletes what an import only updated; this plan keeps it.
+    The mapping's first change by the import, in commit order, tells its
+    values before.  ``changes`` counts the import's changes and
+    ``later_changes`` those made after them, which an undo would overwrite.
+    The action is ``unknown`` where the log has no earlier values.
+    """
+    rows = audit.where(F.col("table_name") == "mappings")
+    own = F.col("import_batch_id").isNotNull()
+    old = F.col("old_values")
+    kept = ["source", "target", "domain", "status", "data_source"]
+    before = F.struct("action", old.isNotNull().alias("known"), *[old[c].alias(c) for c in kept])
+    first = rows.where(own).groupBy("import_batch_id", "record_id").agg(F.min_by(before, "id").alias("first"), F.count(F.lit(1)).alias("changes"))
+    placed = rank_within(rows.select("record_id", "id", "import_batch_id"), [F.col("id")], ["record_id"])
+    last = placed.where(own).groupBy("import_batch_id", "record_id").agg(F.max("position").alias("last"))
+    total = rows.groupBy("record_id").agg(F.count(F.lit(1)).alias("total"))
+    inserted = F.col("first.action") == "INSERT"
+    action = F.when(inserted, "remove").when(F.col("first.known"), "restore").otherwise("unknown")
+    return first.join(last, ["import_batch_id", "record_id"]).join(total, "record_id").select(
+        "import_batch_id", "record_id", action.alias("action"), *[F.when(~inserted, F.col(f"first.{c}")).alias(c) for c in kept],
+        "changes", (F.col("total") - F.col("last")).alias("later_changes"),
+    )
+
+
 def relabel_edges(audit: DataFrame) -> DataFrame:
     """Distinct undirected data-source relabels recorded by audited updates."""
     old, new = F.col("old_values.data_source"), F.col("new_values.data_source")
@@ -207,3 +259,29 @@ FROM mappings m LEFT JOIN last l ON l.record_id = m.id
 WHERE m.deleted_at IS NULL
   AND coalesce(greatest(m.created_at, m.updated_at, l.created_at) < TIMESTAMP '2024-10-03', true)
 """
+
+MAPPING_VERSIONS_SQL = """
+WITH r AS (
+  SELECT record_id, created_at, id, CASE WHEN action <> 'DELETE' AND new_values IS NOT NULL AND new_values.deleted_at IS NULL
+    THEN {'client_id': new_values.client_id, 'source': new_values.source, 'target': new_values.target, 'domain': new_values.domain,
+          'status': new_values.status, 'data_source': new_values.data_source} END AS state
+  FROM audit_log WHERE table_name = 'mappings' AND created_at IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY record_id, created_at ORDER BY id DESC) = 1
+), turns AS (
+  SELECT * FROM r QUALIFY state IS DISTINCT FROM lag(state) OVER (PARTITION BY record_id ORDER BY created_at)
+), spans AS (SELECT *, lead(created_at) OVER (PARTITION BY record_id ORDER BY created_at) AS valid_to FROM turns)
+SELECT record_id, created_at AS valid_from, valid_to, id AS audit_id, unnest(state) FROM spans WHERE state IS NOT NULL
+"""
+
+UNDO_IMPORTS_SQL = """
+WITH g AS (
+  SELECT import_batch_id, record_id, arg_min({'a': action, 'o': old_values}, id) AS f, count(*) AS changes, max(id) AS last
+  FROM audit_log WHERE table_name = 'mappings' AND import_batch_id IS NOT NULL GROUP BY ALL)
+SELECT import_batch_id, record_id,
+  CASE WHEN f.a = 'INSERT' THEN 'remove' WHEN f.o IS NULL THEN 'unknown' ELSE 'restore' END AS action,
+  CASE WHEN f.a <> 'INSERT' THEN f.o.source END AS source, CASE WHEN f.a <> 'INSERT' THEN f.o.target END AS target,
+  CASE WHEN f.a <> 'INSERT' THEN f.o.domain END AS domain, CASE WHEN f.a <> 'INSERT' THEN f.o.status END AS status,
+  CASE WHEN f.a <> 'INSERT' THEN f.o.data_source END AS data_source, changes,
+  (SELECT count(*) FROM audit_log a WHERE a.table_name = 'mappings' AND a.record_id = g.record_id AND a.id > g.last) AS later_changes
+FROM g
+"""

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from xwalk.functions.text import like_pattern
-from xwalk.operators.ordering import rank_within, top_k
+from xwalk.operators.ordering import rank_within, take_page
 from xwalk.sources.schemas import MAPPING_COLUMNS
 
 
@@ -59,9 +59,9 @@ def list_mappings(
     if _given(search):
         rows = rows.where(search_pattern(rows, search))
     cols = [c for c in MAPPING_COLUMNS if c not in ("deleted_at", "deleted_by")]
-    page_rows = top_k(
+    page_rows = take_page(
         rows.select(*cols), [F.col("domain").asc_nulls_last(), F.col("source").asc_nulls_last(), F.col("id")],
-        k=limit, offset=(max(page, 1) - 1) * limit,
+        limit, (max(page, 1) - 1) * limit,
     )
     return page_rows.select("position", *cols)
 
@@ -82,13 +82,22 @@ def search_mappings_literal(m: DataFrame, term: str, domain: str, client_id: str
     return rows.where(hit).select("id", "source", "target")
 
 
-def list_deleted(m: DataFrame, client_id: str = "default") -> DataFrame:
-    """A tenant's soft-deleted mappings, newest deletion first, all of them numbered."""
+def list_deleted(
+    m: DataFrame, client_id: str = "default", domain: str | None = None, search: str | None = None, page: int = 1, limit: int | None = None
+) -> DataFrame:
+    """A tenant's soft-deleted mappings, newest deletion first, numbered: all of them, or one page of ``limit`` rows.
+
+    Filters work as in ``list_mappings``.
+    """
     cols = ["id", "client_id", "source", "target", "domain", "status", "data_source",
             "created_at", "updated_at", "deleted_at", "deleted_by"]
     rows = m.where(F.col("deleted_at").isNotNull() & (F.col("client_id") == client_id)).select(*cols)
-    numbered = rank_within(rows, [F.col("deleted_at").desc(), F.col("id").desc()])
-    return numbered.select("position", *cols)
+    if _given(domain) and domain != "all":
+        rows = rows.where(F.col("domain") == domain)
+    if _given(search):
+        rows = rows.where(search_pattern(rows, search))
+    offset = (max(page, 1) - 1) * (limit or 0)
+    return take_page(rows, [F.col("deleted_at").desc(), F.col("id").desc()], limit, offset).select("position", *cols)
 
 
 def list_targets(targets: DataFrame, domain: str) -> DataFrame:

@@ -31,6 +31,30 @@ def translate_records(
     )
 
 
+def unmapped_values(files: DataFrame, records: DataFrame, m: DataFrame, client_id: str = rules.DEFAULT_CLIENT) -> DataFrame:
+    """Source values in landed files that have no standard code, with how often they occur and why.
+
+    The reason is ``no target`` where a live mapping has the value but no
+    code, ``deleted`` where only deleted ones have it, and else ``missing``.
+    Landed values are counted before they meet the crosswalk, so a frequent
+    one is a single row there.
+    """
+    raw = bind_records(files, records).where((F.col("source") != "") & (F.col("domain") != ""))
+    per_file = raw.groupBy("source", "domain", "file_id").agg(F.count(F.lit(1)).alias("n"), F.min("received_at").alias("at"))
+    values = per_file.groupBy("source", "domain").agg(
+        F.sum("n").alias("records"), F.count(F.lit(1)).alias("files"), F.min("at").alias("first_received"), F.max("at").alias("last_received")
+    )
+    live = F.col("deleted_at").isNull()
+    coded = ~is_blank(F.col("target"))
+    stored = m.where(F.col("client_id") == client_id).groupBy("source", "domain").agg(
+        F.min_by(coded, F.when(live, F.col("id"))).alias("coded"), F.max(live).alias("live")
+    )
+    reason = F.when(F.col("live"), "no target").when(~F.col("live"), "deleted").otherwise("missing")
+    return values.join(stored, ["source", "domain"], "left").where(~F.coalesce(F.col("live") & F.col("coded"), F.lit(False))).select(
+        "source", "domain", reason.alias("reason"), "records", "files", "first_received", "last_received"
+    )
+
+
 def comparable(c: Column) -> Column:
     """Lower case, trimmed, each run of white space as one space."""
     return F.lower(F.regexp_replace(trim_white_space(c), WHITE_SPACE_CLASS + "+", " "))
@@ -108,3 +132,12 @@ ranked AS (
   FROM scored WHERE n > 0)
 SELECT mapping_id, rank, target_id, code, name, n::DOUBLE / (total - n) AS score FROM ranked WHERE rank <= 3
 """
+
+UNMAPPED_VALUES_SQL = f"""
+WITH t AS ({TRANSLATE_RECORDS_SQL})
+SELECT t.source, t.domain,
+  CASE WHEN EXISTS (FROM mappings m WHERE m.source = t.source AND m.domain = t.domain AND client_id = 'default' AND deleted_at IS NULL) THEN 'no target'
+       WHEN EXISTS (FROM mappings m WHERE m.source = t.source AND m.domain = t.domain AND client_id = 'default') THEN 'deleted' ELSE 'missing' END AS reason,
+  count(*) AS records, count(DISTINCT file_id) AS files, min(received_at) AS first_received, max(received_at) AS last_received
+FROM t JOIN import_files USING (file_id) WHERE code IS NULL AND t.source <> '' AND t.domain <> '' GROUP BY ALL
+"""

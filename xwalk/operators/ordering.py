@@ -121,6 +121,25 @@ def top_k(df: DataFrame, order: list[Column], k: int, name: str = "position", of
     return numbered.where(F.col(name) > offset)
 
 
+#: Pages that end within so many rows are picked without a full sort.
+NEAR_ROWS = 10_000
+
+
+def take_page(df: DataFrame, order: list[Column], limit: int | None = None, offset: int = 0) -> DataFrame:
+    """``limit`` rows of a total order from ``offset`` on, with their ``position`` from 1; all rows without a limit.
+
+    Near pages are top-k selections.  For a page far down the list, where
+    those would bring all earlier rows to one task, the rows are sorted in
+    ranges.
+    """
+    if limit is not None and offset + limit <= NEAR_ROWS:
+        return top_k(df, order, limit, offset=offset)
+    numbered = rank_within(df, order)
+    if limit is None:
+        return numbered.where(F.col("position") > offset)
+    return numbered.where(F.col("position").between(offset + 1, offset + limit))
+
+
 def previous_value(
     df: DataFrame,
     key: list[str],

@@ -203,3 +203,13 @@ def batch_audit_activity(spark: SparkSession, root: str) -> DataFrame:
     return batches.batch_audit_activity(
         _t(spark, root, "import_batches"), _t(spark, root, "audit_log"), _t(spark, root, "import_batch_mappings")
     )
+
+
+def mapping_versions(spark: SparkSession, root: str) -> DataFrame:
+    """The periods in which each mapping held its values, to translate dated data with."""
+    return history.mapping_versions(_t(spark, root, "audit_log"))
+
+
+def undo_imports(spark: SparkSession, root: str) -> DataFrame:
+    """What would undo each import's changes, and which later changes stand in the way."""
+    return history.undo_imports(_t(spark, root, "audit_log"))

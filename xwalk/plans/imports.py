@@ -35,6 +35,11 @@ def translate_records(spark: SparkSession, root: str) -> DataFrame:
     return lookup.translate_records(*_landed(spark, root), mappings, targets)
 
 
+def unmapped_values(spark: SparkSession, root: str) -> DataFrame:
+    """Source values in landed files that have no standard code yet, with how often they occur and why."""
+    return lookup.unmapped_values(*_landed(spark, root), load_table(spark, root, "mappings"))
+
+
 def classify_import(spark: SparkSession, root: str) -> DataFrame:
     """Outcome of every landed record against the stored mappings, tenant 'default'."""
     files, records = _landed(spark, root)

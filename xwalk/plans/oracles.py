@@ -56,5 +56,8 @@ ORACLE_SQL: dict[str, str] = {
     "field_change_daily": history.FIELD_CHANGE_DAILY_SQL,
     "stale_mappings": history.STALE_MAPPINGS_SQL,
     "translate_records": lookup.TRANSLATE_RECORDS_SQL,
+    "mapping_versions": history.MAPPING_VERSIONS_SQL,
+    "undo_imports": history.UNDO_IMPORTS_SQL,
+    "unmapped_values": lookup.UNMAPPED_VALUES_SQL,
     "suggest_targets": lookup.SUGGEST_TARGETS_SQL,
 }
