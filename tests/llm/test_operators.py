@@ -156,6 +156,8 @@ def test_classifiers_on_odd_rows(spark, odd_docs):
     model = language.train_language_model(odd_docs.withColumn("lang", F.lit("en")).where("doc_id in (1, 4)"))
     found = {r.doc_id: r.found for r in odd_docs.select("doc_id", language.predict_language(odd_docs, model).alias("found")).collect()}
     assert [found[k].lang for k in (1, 2, 3, 6)] == ["en", "und", "und", "und"]
+    signs = spark.createDataFrame([("😀🚀 12",), ("𝔸 b",)], "text string")
+    assert [r.found.lang for r in signs.select(language.predict_language(signs, model).alias("found")).collect()] == ["und", "en"]
     labels = spark.createDataFrame([], "doc_id long, quality int")
     scores = odd_docs.select(quality.score_quality(odd_docs, quality.train_quality_model(odd_docs, labels)).alias("s")).collect()
     assert {r.s for r in scores} == {0.5}
@@ -233,6 +235,14 @@ def test_secret_spans_and_ownership(spark):
     assert got[12] == got[13] == got[14] == []
 
 
+def test_values_with_more_owners_than_usual_are_copied(spark):
+    """Made-up keys: most have one owner, one has two, which is more than usual."""
+    texts = [(k, f"token={'k' * 11}{k:04}", f"owner{k}") for k in range(40)] + [(50 + k, "token=sharedsample123", f"owner{k}") for k in range(2)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, source string")
+    live = {r.doc_id: [s.live for s in r.secrets] for r in secrets.find_secrets(docs).collect()}
+    assert live == {k: [True] for k in range(40)} | {50: [False], 51: [False]}
+
+
 def test_near_duplicates_match_all_pairs(spark, odd_docs):
     rng = np.random.default_rng(4)
     base = rng.integers(0, 400, 120)

@@ -49,7 +49,11 @@ def _letters() -> np.ndarray:
 def _grams(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Buckets of the pair and of the triple that end at each letter, and the text bounds among the letters."""
     points, bounds = code_points(data, bounds)
-    c = np.where(points < (1 << 16), _letters()[points & 0xFFFF], points)
+    c = _letters()[points & 0xFFFF]
+    high = np.flatnonzero(points >= 1 << 16)
+    if high.size:
+        found, which = np.unique(points[high], return_inverse=True)
+        c[high] = np.array([p if chr(p).isalpha() else 0 for p in found.tolist()], np.uint32)[which]
     begins = bounds[:-1][bounds[:-1] < c.size]
     one = np.concatenate(([0], c[:-1])).astype(np.uint32)
     one[begins] = 0

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from xwalk.operators.ordering import running_totals
-from xwalk.session import cut_lineage
+from xwalk.session import brief_shuffles, cut_lineage
 
 #: Words of a run that make it worth deleting; shorter lines recur by chance.
 MIN_WORDS = 50
@@ -104,7 +104,8 @@ def drop_repeated_lines(
     )
     words = _words(F.col("body")).cast("bigint")
     lines = split.select(*_DOC, F.col("at").cast("bigint").alias("at"), F.xxhash64("body").alias("line"), words.alias("words"))
-    found = repeated_runs(lines, min_words)
+    with brief_shuffles(docs.sparkSession):
+        found = repeated_runs(lines, min_words)
     gone = (
         found.select(*_DOC, F.explode(F.sequence(F.col("at"), F.col("at") + F.col("length") - 1)).alias("at"))
         .groupBy(*_DOC)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from xwalk.llm.blocks import bound_batches, mix, sparing, word_hashes
 from xwalk.operators.graph import connected_components
-from xwalk.session import cut_lineage
+from xwalk.session import brief_shuffles, cut_lineage
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -304,23 +304,8 @@ def _apart(groups: DataFrame, parts: DataFrame, sets: DataFrame, similarity: flo
     return within.union(met(marks, ["centre", "shingle"], near_size)).distinct()
 
 
-def near_duplicates(
-    docs: DataFrame, text: str = "text", key: str = "doc_id", words: int = SHINGLE_WORDS, similarity: float = SIMILARITY
-) -> DataFrame:
-    """``key, n_shingles, component_id`` per row: the least key reachable over links of enough similarity.
-
-    Texts of equal shingle sets form a class, and one member stands for it.
-    Classes that agree in a band are compared with a common centre.  What is
-    still apart after that is compared where it shares shingles that the
-    centre lacks.  So groups of
-    many copies cost about one comparison per copy, and no link is lost that
-    the bands show: a pair at the similarity bound is missed with a
-    probability below one in ten thousand.
-
-    A text without words is linked with nothing, nor is a null key.  Rows
-    that share a key count as linked.
-    """
-    bound_batches(docs.sparkSession)
+def _components(docs: DataFrame, text: str, key: str, words: int, similarity: float) -> tuple[DataFrame, DataFrame]:
+    """The signatures of all rows, and ``node, component`` of those linked with another."""
     signed = cut_lineage(_signatures(docs, text, key, words))
     full = signed.where((F.col("size") > 0) & F.col("key").isNotNull())
     digest = ["low", "high", "size"]
@@ -340,6 +325,28 @@ def near_duplicates(
     rest = _apart(groups, parts, sets, similarity)
     links = links.union(cut_lineage(_confirmed(_estimated(rest, classes, similarity), sets, similarity)))
     parts = connected_components(links)
+    return signed, parts
+
+
+def near_duplicates(
+    docs: DataFrame, text: str = "text", key: str = "doc_id", words: int = SHINGLE_WORDS, similarity: float = SIMILARITY
+) -> DataFrame:
+    """``key, n_shingles, component_id`` per row: the least key reachable over links of enough similarity.
+
+    Texts of equal shingle sets form a class, and one member stands for it.
+    Classes that agree in a band are compared with a common centre.  What is
+    still apart after that is compared where it shares shingles that the
+    centre lacks.  So groups of
+    many copies cost about one comparison per copy, and no link is lost that
+    the bands show: a pair at the similarity bound is missed with a
+    probability below one in ten thousand.
+
+    A text without words is linked with nothing, nor is a null key.  Rows
+    that share a key count as linked.
+    """
+    bound_batches(docs.sparkSession)
+    with brief_shuffles(docs.sparkSession):
+        signed, parts = _components(docs, text, key, words, similarity)
     return signed.join(parts.withColumnRenamed("node", "key"), "key", "left").select(
         F.col("key").alias(key), F.col("size").alias("n_shingles"), F.coalesce("component", "key").alias("component_id")
     )

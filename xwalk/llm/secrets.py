@@ -2,7 +2,8 @@
 
 Patterns find candidate credentials in every text.  The hash of each value is
 counted over the whole corpus by distinct repositories and owners: a value
-that many owners share is a copied example, one that few hold looks live.
+that more owners share than is usual for its kind is a copied example, one
+that few hold looks live.
 Values that look live are then also reported where they stand bare, without
 the words around them that a pattern needs.
 """
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from xwalk.session import cut_lineage
 
-#: A value that more owners than this hold is a copied example.
+#: A value that more owners than this hold is a copied example, whatever is usual for its kind.
 LIVE_OWNERS = 3
 
 
@@ -96,8 +97,9 @@ def find_secrets(
 
     Each span has ``start``, ``end`` (code points, end exclusive), ``kind``,
     ``value_hash``, the number of ``repositories`` and ``owners`` that hold
-    the value, and ``live``: at most ``live_owners`` owners have it.  Null
-    and empty texts have no spans.  A null repository or owner counts as one.
+    the value, and ``live``: it has one owner, or no more than the values of
+    its kind have on average and than ``live_owners``.  Null and empty texts
+    have no spans.  A null repository or owner counts as one.
     """
     body = F.coalesce(F.col(text), F.lit(""))
     kinds = [*PATTERNS, BARE]
@@ -113,15 +115,17 @@ def find_secrets(
     spans = spans.select("row", "repository", "owner", "span.*", F.sha2(F.col("span.value"), 256).alias("value_hash")).drop("value")
 
     base = F.col("kind") != BARE.kind
-    by_holder = spans.groupBy("value_hash", "owner", "repository").agg(F.max(base).alias("known"))
-    by_owner = by_holder.groupBy("value_hash", "owner").agg(F.count(F.lit(1)).alias("repositories"), F.max("known").alias("known"))
+    by_holder = spans.groupBy("value_hash", "owner", "repository").agg(F.min(F.when(base, F.col("place"))).alias("of"))
+    by_owner = by_holder.groupBy("value_hash", "owner").agg(F.count(F.lit(1)).alias("repositories"), F.min("of").alias("of"))
     spread = (
         by_owner.groupBy("value_hash")
-        .agg(F.sum("repositories").alias("repositories"), F.count(F.lit(1)).alias("owners"), F.max("known").alias("known"))
-        .where("known")
-        .drop("known")
-        .withColumn("live", F.col("owners") <= live_owners)
+        .agg(F.sum("repositories").alias("repositories"), F.count(F.lit(1)).alias("owners"), F.min("of").alias("of"))
+        .where("of IS NOT NULL")
     )
+    spread = cut_lineage(spread)
+    usual = spread.groupBy("of").agg(F.greatest(F.avg("owners"), F.lit(1.0)).alias("usual"))
+    few = (F.col("owners") <= F.col("usual")) & (F.col("owners") <= live_owners)
+    spread = spread.join(usual, "of").select("value_hash", "repositories", "owners", few.alias("live"))
     judged = spans.join(spread, "value_hash").where(base | F.col("live"))
     fields = ["start", "place", "end", "kind", "value_hash", "repositories", "owners", "live"]
     listed = judged.groupBy("row").agg(F.array_sort(F.collect_list(F.struct(*fields))).alias("secrets"))
