@@ -17,9 +17,14 @@ ROW = "row_id"
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose text is in a known language, each with a row id; texts without letters go."""
+    """Documents whose text is in a known language, each with a row id; texts without letters go.
+
+    If no document has a language, there is none to know, and all with letters stay.
+    """
     docs = docs.withColumn(ROW, F.monotonically_increasing_id())
     model = language.train_language_model(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = docs.withColumn("_found", language.predict_language(docs, model))
     clear = (F.col("_found.lang") != language.UNKNOWN) & (F.col("_found.score") >= MIN_LANGUAGE_SCORE)
     return found.where(clear).select(*docs.columns)
