@@ -252,6 +252,20 @@ def _recentred(groups: DataFrame, sets: DataFrame) -> DataFrame:
     return cut_lineage(moved.select("band", "id", "size", centre.alias("centre"), size.alias("centre_size")))
 
 
+def _spokes(groups: DataFrame, classes: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Links (``a``, ``b``) of classes with the centres of their bands."""
+    pairs = groups.where(F.col("id") != F.col("centre")).select(F.col("id").alias("a"), F.col("centre").alias("b")).distinct()
+    return _confirmed(_estimated(pairs, classes, similarity), sets, similarity)
+
+
+def _placed(groups: DataFrame, parts: DataFrame) -> DataFrame:
+    """``groups`` with the component of each member as ``part``, and whether it is ``lone``: not in its centre's."""
+    own = parts.select(F.col("node").alias("id"), F.col("component").alias("part"))
+    central = parts.select(F.col("node").alias("centre"), F.col("component").alias("centre_part"))
+    placed = groups.join(own, "id", "left").join(central, "centre", "left").withColumn("part", F.coalesce("part", "id"))
+    return placed.withColumn("lone", F.col("part") != F.coalesce("centre_part", "centre")).drop("centre_part", "centre_size")
+
+
 def _apart(groups: DataFrame, parts: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """Pairs (``a``, ``b``) of different components that may be similar although a centre does not connect them.
 
@@ -263,11 +277,7 @@ def _apart(groups: DataFrame, parts: DataFrame, sets: DataFrame, similarity: flo
     shared must be among them.
     """
     percent = round(similarity * 100)
-    own = parts.select(F.col("node").alias("id"), F.col("component").alias("part"))
-    central = parts.select(F.col("node").alias("centre"), F.col("component").alias("centre_part"))
-    placed = groups.join(own, "id", "left").join(central, "centre", "left")
-    placed = placed.withColumn("part", F.coalesce("part", "id"))
-    placed = cut_lineage(placed.withColumn("lone", F.col("part") != F.coalesce("centre_part", "centre")).drop("centre_part", "centre_size"))
+    placed = cut_lineage(_placed(groups, parts))
 
     open_centres = placed.where("lone").select("centre").distinct()
     members = placed.drop("band").distinct().join(open_centres, "centre", "left_semi")
@@ -317,9 +327,13 @@ def _components(docs: DataFrame, text: str, key: str, words: int, similarity: fl
     sets = cut_lineage(_sets(texts, words).groupBy("key").agg(F.any_value("shingles").alias("shingles")))
 
     groups = _recentred(groups, sets)
-    spokes = groups.where(F.col("id") != F.col("centre")).select(F.col("id").alias("a"), F.col("centre").alias("b")).distinct()
     shared = full.join(classes.select(*digest, "id"), digest).select(F.col("key").alias("a"), F.col("id").alias("b"))
-    links = cut_lineage(_confirmed(_estimated(spokes, classes, similarity), sets, similarity).union(shared))
+    links = cut_lineage(_spokes(groups, classes, sets, similarity).union(shared))
+    parts = cut_lineage(connected_components(links))
+
+    lone = _placed(groups, parts).where("lone").select("id").distinct()
+    again = _recentred(_centred(classes.join(lone, "id", "left_semi")), sets)
+    links = links.union(cut_lineage(_spokes(again, classes, sets, similarity)))
     parts = cut_lineage(connected_components(links))
 
     rest = _apart(groups, parts, sets, similarity)
@@ -334,11 +348,11 @@ def near_duplicates(
     """``key, n_shingles, component_id`` per row: the least key reachable over links of enough similarity.
 
     Texts of equal shingle sets form a class, and one member stands for it.
-    Classes that agree in a band are compared with a common centre.  What is
-    still apart after that is compared where it shares shingles that the
-    centre lacks.  So groups of
-    many copies cost about one comparison per copy, and no link is lost that
-    the bands show: a pair at the similarity bound is missed with a
+    Classes that agree in a band are compared with a common centre.  Those not
+    linked with it are so once more among themselves, as copies of a part of
+    it may be many.  What is still apart after that is compared where it shares
+    shingles that the centre lacks.  So groups of many copies cost about one
+    comparison per copy, and no link is lost that the bands show: a pair at the similarity bound is missed with a
     probability below one in ten thousand.
 
     A text without words is linked with nothing, nor is a null key.  Rows
