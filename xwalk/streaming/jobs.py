@@ -421,7 +421,7 @@ def read_replica(spark: SparkSession, out_root: str) -> DataFrame:
     An aggregate with map-side partial ``max_by``, so a mapping changed in
     many epochs costs one partial row per task.
     """
-    folders = _epoch_folders(spark, out_root)
+    folders = versions.holding(spark, out_root, "changes")
     changes = spark.read.parquet(*[f"{f}/changes.parquet" for f in folders])
     latest = changes.groupBy("record_id").agg(
         F.max_by(F.struct(*[c for c in changes.columns if c != "record_id"]), F.col("last_audit_id")).alias("_c")
