@@ -7,11 +7,14 @@ import json
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from xwalk.operators import checks, edits
-from xwalk.operators.capture import CHANGED_FIELD_ORDER, capture_changes
+from xwalk.operators.capture import CHANGED_FIELD_ORDER, capture_changes, snapshot_changes
+from xwalk.plans import activity
+from xwalk.plans import edits as plans
 from xwalk.sources import schemas
 from xwalk.sources.json_io import export_json
 from xwalk.sources.tables import load_table, load_tables
@@ -57,6 +60,30 @@ def test_capture_then_replay_gives_after(spark):
     assert audit.where("action = 'UPDATE'").where(F.size("changed_fields") == 0).count() == 0
 
 
+@pytest.mark.parametrize("buckets", [1, 7, 1 << 16])
+def test_snapshot_changes_see_moved_nulls_and_only_what_differs(spark, buckets):
+    # Made-up mappings: the second has its editor moved to the column beside it.
+    def row(i, by=None, edited=None):
+        return (i, "default", f"Cash {i}", None, "account", "active", None, None, None, by, edited, None, None, None)
+
+    before = spark.createDataFrame([row(1), row(2, by="s1"), row(3), row(4)], schemas.MAPPINGS)
+    after = spark.createDataFrame([row(1), row(2, edited="s1"), row(4), row(5)], schemas.MAPPINGS)
+    got = {(r.id, r.action, tuple(r.changed_fields or ())) for r in snapshot_changes(before, after, buckets).collect()}
+    assert got == {(2, "UPDATE", ("created_by", "updated_by")), (3, "DELETE", ()), (5, "INSERT", ())}
+    assert snapshot_changes(before, before, buckets).isEmpty()
+    assert snapshot_changes(before.limit(0), after, buckets).where("action = 'INSERT'").count() == 4
+
+
+def test_snapshots_of_two_jobs_differ_by_their_edits(spark, scratch):
+    root = os.path.join(data_dir(), "sf0.001")
+    plans.soft_delete(spark, root, f"{scratch}/deleted")
+    activity.expire_sessions(spark, root, f"{scratch}/same")
+    found = activity.compare_snapshots(spark, f"{scratch}/same", f"{scratch}/deleted")
+    want = edits.soft_delete(load_tables(spark, root), load_table(spark, root, "request_log")).audit.select("record_id").distinct()
+    assert found.count() == want.count() > 0
+    assert found.where("action != 'UPDATE' OR NOT array_contains(changed_fields, 'deleted_at')").isEmpty()
+
+
 def test_json_keeps_nulls_and_microseconds(spark):
     df = spark.createDataFrame([(1, None, dt.datetime(2024, 1, 2, 3, 4, 5, 123456))], "id long, target string, at timestamp_ntz")
     path = export_json(df, tempfile.mkdtemp(prefix="xwalk-json-") + "/out")

@@ -11,13 +11,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from xwalk.operators.ordering import join_null_safe, rank_within
+from xwalk.operators.ordering import rank_within
+from xwalk.session import cut_lineage
 from xwalk.sources.schemas import AUDIT_COLUMNS, MAPPING_COLUMNS, MAPPINGS
 
 # Field names of a mapping image in the order the audit lists changed fields:
 # by name length, then bytewise (the key order of a stored JSON object).
 CHANGED_FIELD_ORDER: list[str] = sorted(MAPPING_COLUMNS, key=lambda n: (len(n), n.encode()))
 
+#: Buckets of ids by which two snapshots are compared; as many rows are broadcast at most.
+CHECKSUM_BUCKETS = 1 << 16
+
 
 def image(prefix: str | None = None, **overrides: Column) -> Column:
     """A mapping row image built from columns (``prefix.name``) with some fields replaced."""
@@ -65,26 +69,73 @@ def audit_rows(
     return numbered.withColumn("id", (F.col("_n") + base_id).cast("bigint")).select(*AUDIT_COLUMNS)
 
 
+def _differing_buckets(before: DataFrame, after: DataFrame, buckets: int) -> DataFrame:
+    """The hash buckets of ids in which the rows of two snapshots differ, by row count and checksum.
+
+    At most ``buckets`` rows.  A hash skips nulls, so it takes in which fields
+    are null as well.
+    """
+    fields = [F.col(n) for n in MAPPING_COLUMNS]
+    mark = F.xxhash64(*fields, *[f.isNull() for f in fields]).cast("decimal(20,0)")
+
+    def signed(rows: DataFrame, sign: int) -> DataFrame:
+        return rows.select(_bucket(buckets).alias("bucket"), F.lit(sign).alias("n"), (mark * sign).alias("mark"))
+
+    sums = signed(before, -1).union(signed(after, 1)).groupBy("bucket").agg(F.sum("n").alias("n"), F.sum("mark").alias("mark"))
+    return cut_lineage(sums.where("n != 0 OR mark != 0").select("bucket"))
+
+
+def _bucket(buckets: int) -> Column:
+    return F.pmod(F.xxhash64("id"), F.lit(buckets))
+
+
+def snapshot_changes(before: DataFrame, after: DataFrame, buckets: int = CHECKSUM_BUCKETS) -> DataFrame:
+    """``id, action, changed_fields, old_values, new_values`` of each mapping that two snapshots hold differently.
+
+    Rows only in ``after`` are INSERTs, rows only in ``before`` DELETEs, and
+    rows in both with a differing field UPDATEs; applied to ``before`` they
+    give ``after``.  Checksums per bucket of ids are compared first, and only
+    buckets that differ are shuffled and joined, so a few changes in a large
+    store cost two scans.  An id stands once in each snapshot.
+    """
+    differing = F.broadcast(_differing_buckets(before, after, buckets))
+
+    def images(rows: DataFrame, name: str) -> DataFrame:
+        return rows.withColumn("bucket", _bucket(buckets)).join(differing, "bucket", "left_semi").select("id", image().alias(name))
+
+    old, new = F.col("old_values"), F.col("new_values")
+    action = F.when(old.isNull(), "INSERT").when(new.isNull(), "DELETE").otherwise("UPDATE")
+    pairs = images(before, "old_values").join(images(after, "new_values"), "id", "full_outer").withColumn("action", action)
+    fields = F.when(F.col("action") == "UPDATE", changed_fields(old, new))
+    changed = pairs.withColumn("changed_fields", fields).where((F.col("action") != "UPDATE") | (F.size("changed_fields") > 0))
+    return changed.select("id", "action", "changed_fields", "old_values", "new_values")
+
+
 def capture_changes(before: DataFrame, after: DataFrame, context: dict[str, Column], base_id: int) -> DataFrame:
-    """Audit rows that turn snapshot ``before`` into ``after`` (keyed by ``id``).
+    """Audit rows that turn snapshot ``before`` into ``after``, in order of the mapping's id.
 
-    A full outer join of the two snapshots' row images: rows only in
-    ``after`` are INSERTs, rows only in ``before`` DELETEs, and rows in both
-    with a differing field UPDATEs.  ``context`` gives session_id,
-    ip_address, change_reason, import_batch_id and created_at.
+    ``context`` gives session_id, ip_address, change_reason, import_batch_id
+    and created_at.
     """
-    b = before.select("id", image().alias("old_values"))
-    a = after.select("id", image().alias("new_values"))
-    pairs = join_null_safe(b, a, ["id"], "full_outer")
-    action = (
-        F.when(F.col("old_values").isNull(), F.lit("INSERT"))
-        .when(F.col("new_values").isNull(), F.lit("DELETE"))
-        .otherwise(F.lit("UPDATE"))
-    )
-    changes = pairs.select(
-        action.alias("action"),
-        "old_values",
-        "new_values",
-        *[context[c].alias(c) for c in ("session_id", "ip_address", "change_reason", "import_batch_id", "created_at")],
-    )
+    told = [context[c].alias(c) for c in ("session_id", "ip_address", "change_reason", "import_batch_id", "created_at")]
+    changes = snapshot_changes(before, after).select("action", "old_values", "new_values", *told)
     return audit_rows(changes, base_id, [F.coalesce(F.col("new_values.id"), F.col("old_values.id"))])
+
+
+#: DuckDB statement of how the stored mappings differ from the last images in the audit log; used to test the job.
+AUDIT_DRIFT_SQL = f"""
+WITH logged AS (
+  SELECT {", ".join("record_id AS id" if n == "id" else f"new_values.{n} AS {n}" for n in MAPPING_COLUMNS)}
+  FROM (SELECT *, row_number() OVER (PARTITION BY record_id ORDER BY created_at DESC NULLS LAST, id DESC) AS place
+        FROM audit_log WHERE table_name = 'mappings')
+  WHERE place = 1 AND action <> 'DELETE' AND new_values IS NOT NULL),
+pairs AS (
+  SELECT coalesce(o.id, n.id) AS id,
+         CASE WHEN o.id IS NULL THEN 'INSERT' WHEN n.id IS NULL THEN 'DELETE' ELSE 'UPDATE' END AS action,
+         CASE WHEN o.id = n.id THEN list_filter([{", ".join(f"CASE WHEN o.{n} IS DISTINCT FROM n.{n} THEN '{n}' END" for n in CHANGED_FIELD_ORDER)}],
+                                                lambda x: x IS NOT NULL) END AS changed_fields,
+         CASE WHEN o.id IS NOT NULL THEN {{{", ".join(f"'{n}': o.{n}" for n in MAPPING_COLUMNS)}}} END AS old_values,
+         CASE WHEN n.id IS NOT NULL THEN {{{", ".join(f"'{n}': n.{n}" for n in MAPPING_COLUMNS)}}} END AS new_values
+  FROM logged o FULL OUTER JOIN mappings n ON o.id = n.id)
+SELECT * FROM pairs WHERE action <> 'UPDATE' OR len(changed_fields) > 0
+"""

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from xwalk.operators.capture import snapshot_changes
 from xwalk.operators.graph import connected_components
 from xwalk.operators.ordering import previous_value, rank_within, top_k
 from xwalk.session import cut_lineage
@@ -105,6 +106,24 @@ def mappings_as_of(audit: DataFrame, cutoff: dt.datetime) -> DataFrame:
     )
 
 
+def logged_mappings(audit: DataFrame) -> DataFrame:
+    """The mappings table as the audit log tells it: each mapping's last image, by time, then id; deleted ones are absent."""
+    last = F.max_by(F.struct("action", "new_values"), F.struct("created_at", "id")).alias("last")
+    rows = audit.where("table_name = 'mappings'").groupBy("record_id").agg(last)
+    there = rows.where("last.action != 'DELETE' AND last.new_values IS NOT NULL")
+    return there.select("record_id", "last.new_values.*").withColumn("id", F.col("record_id")).select(*MAPPINGS.fieldNames())
+
+
+def audit_drift(audit: DataFrame, m: DataFrame) -> DataFrame:
+    """How the stored mappings differ from what the audit log tells: the changes that nobody logged.
+
+    One row per mapping, in the form of ``snapshot_changes``: an INSERT is
+    stored but not in the log, a DELETE is in the log but not stored, and an
+    UPDATE has fields that differ from the last logged image.
+    """
+    return snapshot_changes(cut_lineage(logged_mappings(audit)), m)
+
+
 def top_changed_mappings(audit: DataFrame, m: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` mappings with most audit rows (ties to the lower id), with last change and current source."""
     counts = (

@@ -7,10 +7,10 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from xwalk.operators import audit_reports, batches, history, maintenance, requests, sessions
+from xwalk.operators import audit_reports, batches, capture, history, maintenance, requests, sessions
 from xwalk.session import ensure_checkpoint_dir
 from xwalk.sources import json_io
-from xwalk.sources.snapshots import new_root, save_changes
+from xwalk.sources.snapshots import load_snapshot, new_root, save_changes
 from xwalk.sources.tables import Tables, load_table, load_tables
 
 #: The reporting instant used by the dated jobs: the end of the stored year.
@@ -92,6 +92,16 @@ def mappings_as_of(spark: SparkSession, root: str) -> DataFrame:
     return history.mappings_as_of(_t(spark, root, "audit_log"), dt.datetime(2024, 7, 1))
 
 
+def audit_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Stored mappings that are not as the audit log left them, with both row images: changes that nobody logged."""
+    return history.audit_drift(_t(spark, root, "audit_log"), _t(spark, root, "mappings"))
+
+
+def compare_snapshots(spark: SparkSession, before_root: str, after_root: str) -> DataFrame:
+    """The mappings that changed between two snapshots which jobs left, with both row images."""
+    return capture.snapshot_changes(load_snapshot(spark, before_root).mappings, load_snapshot(spark, after_root).mappings)
+
+
 def top_changed_mappings(spark: SparkSession, root: str) -> DataFrame:
     """The 20 mappings with most audited changes, with their last change and current source."""
     return history.top_changed_mappings(_t(spark, root, "audit_log"), _t(spark, root, "mappings"), 20)

@@ -8,7 +8,7 @@ name.
 
 from __future__ import annotations
 
-from xwalk.operators import audit_reports, batches, checks, data_sources, history, imports, listing, lookup, maintenance, sessions
+from xwalk.operators import audit_reports, batches, capture, checks, data_sources, history, imports, listing, lookup, maintenance, sessions
 
 ORACLE_SQL: dict[str, str] = {
     "active_mappings": listing.ACTIVE_MAPPINGS_SQL,
@@ -37,6 +37,7 @@ ORACLE_SQL: dict[str, str] = {
     "audit_count": audit_reports.AUDIT_COUNT_SQL,
     "query_audit": audit_reports.QUERY_AUDIT_SQL,
     "audit_timeline": audit_reports.AUDIT_TIMELINE_SQL,
+    "audit_drift": capture.AUDIT_DRIFT_SQL,
     "mapping_history": history.MAPPING_HISTORY_SQL,
     "field_changes": history.FIELD_CHANGES_SQL,
     "mappings_as_of": history.MAPPINGS_AS_OF_SQL,
