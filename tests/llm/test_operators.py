@@ -223,6 +223,16 @@ def test_equal_values_may_change_apart(spark):
     assert got == {0: 1.0, 1: 1.0, 2: 16 / 18, 3: 16 / 18}
 
 
+def test_short_items_are_found_inside_texts(spark):
+    texts = ["They asked for the Capital of France, again", "capital of france", "the capital of a state", "call 12 15 18 21 24 27 now", "call 1 2 3 4 5 6 now", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = [(1, "capital of france"), (2, "12 15 18 21 24 27"), (3, "")]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = decontaminate.find_contamination(docs, benchmark)
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(0, 1), (1, 1), (3, 2)}
+    assert decontaminate.find_contamination(docs.limit(0), benchmark).isEmpty()
+
+
 def test_secret_spans_and_ownership(spark):
     live, example = "Zx81kQ09aaLmN3", "EXAMPLEkey00000"
     texts = [(k, f"é token = '{example}' {'AKIA' + 'Q' * 14}", f"owner{k}") for k in range(5)]

@@ -55,7 +55,7 @@ _UNIT_HASHES = _unit_hashes()
 
 
 def template_words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Rows of (template hash, value hash) per word, and the text bounds among them; words have value 0.
+    """Rows of (template hash, value hash, word hash) per word, and the text bounds among them; words have value 0.
 
     A number starts with a digit, a unit follows a number, and a name has a
     capital A-Z and then a small letter, inside a sentence.  All else is
@@ -83,7 +83,7 @@ def template_words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np
     name = _UPPER[data[starts]] & (ends > starts + 1) & ~_UPPER[second] & ~_DIGIT[second] & ~opens
     template = np.select([number, unit, name], [_NUMBER, _UNIT, _NAME], value)
     marked = value & ~np.uint64(1) | name
-    return np.column_stack((template, np.where(number | unit | name, marked, np.uint64(0)))), word_bounds
+    return np.column_stack((template, np.where(number | unit | name, marked, np.uint64(0)), value)), word_bounds
 
 
 #: Each pair of names of an alignment with the number of windows that have it.
@@ -96,11 +96,23 @@ _EVEN_PLACES = """transform(filter(windows, w -> NOT exists(w.names, p -> exists
     q.theirs = p.theirs AND q.ours = p.ours))), w -> w.place)"""
 
 
-def _windows(docs: DataFrame, text: str, key: str, words: int, bitmap: np.ndarray | None) -> DataFrame:
-    """Template windows of each whole text: ``row, key, at, window, slots`` with the values behind placeholders.
+def _hash_windows(words: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    """One hash for each run of ``length`` words."""
+    window = np.zeros(starts.size, np.uint64)
+    for k in range(length):
+        window = (window + words[starts + k] + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
+    return mix(window)
 
-    With a bitmap, only windows whose bit is set.  A text of fewer words than
-    a window has its whole sequence as one.
+
+def _windows(
+    docs: DataFrame, text: str, key: str, words: int, lengths: list[int] | None = None, bitmap: np.ndarray | None = None
+) -> DataFrame:
+    """Template windows of each whole text: ``row, key, at, length, window, slots`` with the values behind placeholders.
+
+    Windows have ``words`` words, and a text of fewer has its whole sequence
+    as one.  With a bitmap, those of all ``lengths`` whose bit is set.  A short
+    window, or one of placeholders alone, has too few words to tell its
+    template from others, so its hash is that of the words as they stand.
     """
     bound_batches(docs.sparkSession)
     kind = docs.schema[key].dataType.simpleString()
@@ -110,36 +122,45 @@ def _windows(docs: DataFrame, text: str, key: str, words: int, bitmap: np.ndarra
         wanted = shared.value
         for batch in sparing(batches):
             for values, bounds, rows in whole_texts(batch.column(2), template_words):
-                template, value = (np.ascontiguousarray(c) for c in values.reshape(-1, 2).T)
+                template, value, word = (np.ascontiguousarray(c) for c in values.reshape(-1, 3).T)
+                plain = np.concatenate(([0], np.cumsum(template > _NAME)))
                 sizes = np.diff(bounds)
-                count = np.where(sizes > 0, np.maximum(sizes - words + 1, 1), 0)
-                owner = np.repeat(np.arange(sizes.size), count)
-                place = np.arange(int(count.sum())) - np.repeat(np.cumsum(count) - count, count)
-                start = place + bounds[:-1][owner]
-                stop = np.minimum(start + words, bounds[1:][owner])
-                window = np.zeros(start.size, np.uint64)
-                for k in range(words):
-                    on = start + k < stop
-                    window[on] = (window[on] + template[start[on] + k] + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
-                window = mix(window)
-                if wanted is not None:
-                    bit = window % np.uint64(FILTER_BITS)
-                    hit = np.flatnonzero(wanted[(bit >> np.uint64(6)).astype(np.int64)] >> (bit & np.uint64(63)) & np.uint64(1))
-                    owner, place, start, stop, window = owner[hit], place[hit], start[hit], stop[hit], window[hit]
-                at = start[:, None] + np.arange(words)
-                slot = np.where(at < stop[:, None], value[np.minimum(at, len(value) - 1)], np.uint64(0)) if start.size else at.astype(np.uint64)
-                used = slot != 0
-                lists = pa.ListArray.from_arrays(
-                    pa.array(np.concatenate(([0], np.cumsum(used.sum(axis=1)))), pa.int32()), pa.array(slot[used].view(np.int64))
-                )
-                source = pa.array(rows[owner])
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(source), batch.column(1).take(source), pa.array(place), pa.array(window.view(np.int64)), lists],
-                    names=["row", "key", "at", "window", "slots"],
-                )
+                for length in lengths or range(1, words + 1):
+                    fits = sizes >= length if lengths or length == words else sizes == length
+                    count = np.where(fits, sizes - length + 1, 0)
+                    if not count.any():
+                        continue
+                    owner = np.repeat(np.arange(sizes.size), count)
+                    place = np.arange(owner.size) - np.repeat(np.cumsum(count) - count, count)
+                    at = place + bounds[:-1][owner]
+                    exact = (plain[at + length] == plain[at]) | (length < words)
+                    window = np.empty(at.size, np.uint64)
+                    window[exact] = _hash_windows(word, at[exact], length)
+                    window[~exact] = _hash_windows(template, at[~exact], length)
+                    if wanted is not None:
+                        bit = window % np.uint64(FILTER_BITS)
+                        hit = np.flatnonzero(wanted[(bit >> np.uint64(6)).astype(np.int64)] >> (bit & np.uint64(63)) & np.uint64(1))
+                        owner, place, at, window = owner[hit], place[hit], at[hit], window[hit]
+                    slot = value[at[:, None] + np.arange(length)]
+                    used = slot != 0
+                    lists = pa.ListArray.from_arrays(
+                        pa.array(np.concatenate(([0], np.cumsum(used.sum(axis=1)))), pa.int32()), pa.array(slot[used].view(np.int64))
+                    )
+                    source = pa.array(rows[owner])
+                    yield pa.RecordBatch.from_arrays(
+                        [
+                            batch.column(0).take(source),
+                            batch.column(1).take(source),
+                            pa.array(place),
+                            pa.array(np.full(place.size, length)),
+                            pa.array(window.view(np.int64)),
+                            lists,
+                        ],
+                        names=["row", "key", "at", "length", "window", "slots"],
+                    )
 
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(key).alias("key"), F.col(text).alias("text"))
-    return rows.mapInArrow(cut, f"row long, key {kind}, at long, window long, slots array<long>")
+    return rows.mapInArrow(cut, f"row long, key {kind}, at long, length long, window long, slots array<long>")
 
 
 def _bitmap(windows: DataFrame) -> np.ndarray:
@@ -167,15 +188,19 @@ def find_contamination(
     """``key, item, share`` for each document and benchmark item of which it holds at least ``similarity``.
 
     ``share`` is the part of the item's template windows that the document
-    has with consistent names.  Null and empty texts hold nothing, and null
-    or empty items are in no document.  Repeated rows count once.
+    has with consistent names.  An item of fewer than ``words`` words is
+    looked for as it stands, but for case, everywhere in the documents.  Null
+    and empty texts hold nothing, and null or empty items are in no document.
+    Repeated rows count once.
     """
-    items = _windows(benchmark, item_text, item, words, None).select(
-        F.col("key").alias("item"), F.col("at").alias("item_at"), "window", F.col("slots").alias("item_slots")
+    items = _windows(benchmark, item_text, item, words).select(
+        F.col("key").alias("item"), F.col("at").alias("item_at"), "length", "window", F.col("slots").alias("item_slots")
     )
     items = items.dropDuplicates(["item", "item_at", "window"])
+    lengths = sorted(r["length"] for r in items.select("length").distinct().collect())
+    items = items.drop("length")
     sizes = items.groupBy("item").agg(F.count_distinct("item_at").alias("windows"))
-    found = _windows(docs, text, key, words, _bitmap(items)).join(items, "window")
+    found = _windows(docs, text, key, words, lengths, _bitmap(items)).join(items, "window")
     pairs = F.arrays_zip(F.col("item_slots").alias("theirs"), F.col("slots").alias("ours"))
     names = F.filter(pairs, lambda p: p["theirs"] % 2 != 0)
     runs_found = (
