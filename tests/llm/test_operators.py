@@ -181,6 +181,16 @@ def test_urls_by_written_and_mined_rules(spark):
     assert url_filter.judge_urls(pages.limit(0), jobs.HOST_RULES).count() == 0
 
 
+def test_tokens_that_always_stand_together_are_one_item(spark):
+    """Thirty fixed folders have a thousand million combinations, but say no more than one of them."""
+    fixed = "/".join(f"part{chr(97 + k % 26)}{k // 26 * 'x'}" for k in range(30))
+    urls = [f"https://a.example.com/en/{fixed}/{k}" for k in range(40)] + [f"https://b.com/de/{k}" for k in range(40)]
+    urls += ["https://c.org/parta/new", "https://c.org/de/new", "https://c.org/other"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    got = {r.page_id: r.verdict for r in url_filter.judge_urls(pages, jobs.HOST_RULES).collect()}
+    assert [got[k] for k in (80, 81, 82)] == ["block", "allow", "allow"]
+
+
 def test_neighbours_reach_most_of_the_true_ones(spark):
     rng = np.random.default_rng(2)
     rows = [(k, (rng.normal(size=16) * rng.uniform(0.5, 2)).tolist()) for k in range(1500)]

@@ -1,7 +1,8 @@
 """URL filter: written host rules, and association rules mined from the urls that these decide.
 
 FP-growth finds combinations of url tokens that go with a verdict among the
-decided urls.  Rules of enough support and confidence judge the other urls;
+decided urls; tokens that always stand together count as one there, or their
+combinations would be countless.  Rules of enough support and confidence judge the other urls;
 an inverted index lists each rule under its rarest token, so a url meets
 only rules that share this token with it.
 """
@@ -64,6 +65,27 @@ def url_tokens(host: Column, path: Column, url: Column) -> Column:
     return F.array_sort(F.array_distinct(F.filter(F.concat(labels, parts, fields), lambda t: ~t.endswith(":"))))
 
 
+def token_groups(decided: DataFrame, tokens: str = "tokens", min_support: float = MIN_SUPPORT) -> DataFrame:
+    """``token, item``: the frequent tokens, those that stand in exactly the same rows under one item, the least of them.
+
+    Rows are told apart by a checksum of the hashes of all rows that hold a
+    token.  There are at most as many tokens as a row has on average, divided
+    by the support.
+    """
+    rows = decided.select(F.col(tokens).alias("tokens"), F.xxhash64(F.monotonically_increasing_id()).cast("decimal(20,0)").alias("row"))
+    held = rows.select("row", F.explode("tokens").alias("token")).groupBy("token").agg(F.count("row").alias("n"), F.sum("row").alias("mark"))
+    frequent = held.where(F.col("n") >= decided.count() * min_support)
+    same = frequent.groupBy("n", "mark").agg(F.min("token").alias("item"))
+    return cut_lineage(frequent.join(same, ["n", "mark"]).select("token", "item"))
+
+
+def grouped_tokens(urls: DataFrame, groups: DataFrame, tokens: str = "tokens") -> DataFrame:
+    """For each distinct token list, its ``items``: a map from the items of its frequent tokens to the number of these."""
+    met = urls.select(F.col(tokens).alias("tokens")).distinct().select("tokens", F.explode("tokens").alias("token")).join(groups, "token")
+    counted = met.groupBy("tokens", "item").agg(F.count("token").alias("n"))
+    return counted.groupBy("tokens").agg(F.map_from_entries(F.collect_list(F.struct("item", "n"))).alias("items"))
+
+
 def mine_rules(
     decided: DataFrame, tokens: str = "tokens", verdict: str = "verdict", min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE
 ) -> DataFrame:
@@ -80,13 +102,14 @@ def mine_rules(
     )
 
 
-def match_rules(urls: DataFrame, rules: DataFrame, tokens: str = "tokens") -> DataFrame:
-    """The best rule's ``mined`` verdict for each distinct token list of ``urls`` that any rule fits.
+def match_rules(sets: DataFrame, rules: DataFrame) -> DataFrame:
+    """The best rule's ``mined`` verdict for each token list of ``grouped_tokens`` that any rule fits.
 
-    The most confident rule wins, then the better supported, then the one of
-    more tokens; a tie between verdicts blocks.
+    A rule's item stands for any of its tokens, as each of them alone would
+    have given the same rule.  The most confident rule wins, then the better
+    supported, then the one that more tokens meet; a tie between verdicts
+    blocks.
     """
-    sets = urls.select(F.col(tokens).alias("tokens")).distinct()
     listed = rules.withColumn("rule", F.monotonically_increasing_id()).select("*", F.explode("antecedent").alias("token"))
     usual = listed.groupBy("token").agg(F.max("support").alias("common"))
     index = (
@@ -94,9 +117,10 @@ def match_rules(urls: DataFrame, rules: DataFrame, tokens: str = "tokens") -> Da
         .groupBy("antecedent", "verdict", "confidence", "support")
         .agg(F.min_by("token", F.struct("common", "token")).alias("token"))
     )
-    met = sets.select("tokens", F.explode("tokens").alias("token")).join(index, "token")
-    fitting = met.where(F.size(F.array_except("antecedent", "tokens")) == 0)
-    rank = F.struct("confidence", "support", F.size("antecedent"), "verdict")
+    met = sets.select("tokens", "items", F.explode(F.map_keys("items")).alias("token")).join(index, "token")
+    fitting = met.where(F.size(F.array_except("antecedent", F.map_keys("items"))) == 0)
+    shared = F.aggregate("antecedent", F.lit(0).cast("long"), lambda n, item: n + F.element_at("items", item))
+    rank = F.struct("confidence", "support", shared, "verdict")
     return fitting.groupBy("tokens").agg(F.max_by("verdict", rank).alias("mined"))
 
 
@@ -120,9 +144,13 @@ def judge_urls(
         decided = F.when(F.col("rule") == r.name, F.lit(r.verdict)).otherwise(decided)
     parsed = parsed.select(key, "host", "path", "rule", decided.alias("decided"), url_tokens(F.col("host"), F.col("path"), F.col("_url")).alias("tokens"))
     parsed = cut_lineage(parsed)
-    mined = mine_rules(parsed.where(F.col("decided").isNotNull()), verdict="decided", min_support=min_support, min_confidence=min_confidence)
+    known = parsed.where(F.col("decided").isNotNull())
     open_urls = parsed.where(F.col("decided").isNull())
-    found = match_rules(open_urls, mined)
+    groups = token_groups(known, min_support=min_support)
+    items = known.join(grouped_tokens(known, groups), "tokens", "left").select("decided", F.map_keys("items").alias("items"))
+    items = items.withColumn("items", F.coalesce("items", F.array().cast("array<string>")))
+    mined = mine_rules(items, "items", "decided", min_support, min_confidence)
+    found = match_rules(grouped_tokens(open_urls, groups), mined)
     judged = open_urls.join(found, "tokens", "left")
     return (
         parsed.where(F.col("decided").isNotNull())
