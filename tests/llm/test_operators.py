@@ -163,6 +163,29 @@ def test_classifiers_on_odd_rows(spark, odd_docs):
     assert {r.s for r in scores} == {0.5}
 
 
+def test_quality_learns_from_as_many_texts_as_fit(spark, monkeypatch):
+    docs = spark.createDataFrame([(k, f"word{k % 2} " * 20 + str(k)) for k in range(200)], "doc_id long, text string")
+    labels = docs.select("doc_id", (F.col("doc_id") % 2).cast("int").alias("quality"))
+    seen = []
+    monkeypatch.setattr(quality.np, "bincount", lambda *a, real=np.bincount, **k: seen.append(len(a[0])) or real(*a, **k))
+    for limit in (1 << 20, 1 << 12):
+        model = quality.train_quality_model(docs, labels, max_bytes=limit)
+        right = (quality.score_quality(docs, model) >= 0.5).cast("int") == F.col("doc_id") % 2
+        assert docs.select(right.alias("right")).where("right").count() > 150
+    assert seen[0] == 200 and 0 < seen[1] < 100
+
+
+def test_empty_tables_give_empty_results(spark, odd_docs):
+    none = odd_docs.limit(0)
+    model = language.train_language_model(none.withColumn("lang", F.lit("en")))
+    assert none.select(language.predict_language(none, model)).isEmpty()
+    scorer = quality.train_quality_model(none, none.select("doc_id", F.lit(1).alias("quality")))
+    assert none.select(quality.score_quality(none, scorer)).isEmpty()
+    assert packing.pack_documents(none, jobs.tokenizer_file(), jobs.END_TOKEN).isEmpty()
+    vectors = spark.createDataFrame([], "vec_id long, embedding array<float>")
+    assert neighbours.nearest_neighbours(vectors, vectors).isEmpty()
+
+
 def test_urls_by_written_and_mined_rules(spark):
     urls = [None, "", "no host", "HTTP://WWW.Example.com/en/1?x=//", "https://a.example.com/en/2", "https://a.com", "ftp://notexample.net/fr/#x"]
     urls += [f"https://h{k}.example.com/en/{k}" for k in range(30)] + ["https://h.example.org/en/7", "https://other.org/de/page"]

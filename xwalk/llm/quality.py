@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from xwalk.llm.blocks import bound_batches, code_points, hash_spans, sparing, sum_by_text, text_blocks, word_spans
+from xwalk.session import cut_lineage
 
 BUCKET_BITS = 16
 DIMENSIONS = 16
@@ -26,6 +27,8 @@ LEARNING_RATE = 0.5
 PADDING = 64
 #: Labelled texts to learn from, at most; texts are picked by a hash of their id.
 TRAINING_ROWS = 6_000
+#: Memory that their features may take on the driver; long texts have many.
+TRAINING_BYTES = 1 << 28
 
 
 @dataclass(frozen=True)
@@ -87,6 +90,7 @@ def train_quality_model(
     label: str = "quality",
     key: str = "doc_id",
     max_rows: int = TRAINING_ROWS,
+    max_bytes: int = TRAINING_BYTES,
     epochs: int = EPOCHS,
     seed: int = 7,
 ) -> QualityModel:
@@ -94,13 +98,17 @@ def train_quality_model(
 
     The rarer label weighs as much as the other in total.  Tasks turn texts
     into bucket shares; the driver receives at most one entry per bucket for
-    each picked text.  With no labelled row the model scores every text 0.5.
+    each picked text, and of long texts only so many that all entries take
+    about ``max_bytes``.  With no labelled row the model scores every text 0.5.
     """
     bound_batches(docs.sparkSession)
     wanted = pick_labels(labels, label, key, max_rows).select(F.col(key).alias("_key"), F.col(label).alias("_label"))
     picked = docs.where(F.col(text).isNotNull()).join(F.broadcast(wanted), F.col(key) == F.col("_key"))
     texts = picked.select(F.col(text).alias("text"), F.col(key).cast("string").alias("key"), F.col("_label").cast("int").alias("label"))
-    got = texts.mapInArrow(_counts, "key string, label int, buckets binary, shares binary").collect()
+    counted = cut_lineage(texts.mapInArrow(_counts, "key string, label int, buckets binary, shares binary"))
+    size = 2 * (counted.agg(F.sum(F.octet_length("buckets"))).first()[0] or 0)
+    fitting = int(min(1.0, max_bytes / max(size, 1)) * (1 << 30))
+    got = counted.where(F.pmod(F.xxhash64("key", F.lit("memory")), F.lit(1 << 30)) < fitting).collect()
     got.sort(key=lambda r: (r["key"] or "", r["buckets"]))
     examples = [(r["label"], np.frombuffer(r["buckets"], np.int32), np.frombuffer(r["shares"], np.float32)) for r in got]
 
