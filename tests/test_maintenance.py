@@ -64,6 +64,33 @@ def test_expiry_clears_references(spark, tables):
     assert e.audit_log.where("session_id is null").count() == nulls_before + moved
 
 
+@pytest.fixture()
+def plain_shuffles(spark):
+    """Joins that shuffle both sides, into partitions that stay as they are."""
+    names = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in names}
+    for k, v in names.items():
+        spark.conf.set(k, v)
+    yield
+    for k, v in before.items():
+        spark.conf.set(k, v)
+
+
+@pytest.mark.parametrize("clear", ["sessions"])
+def test_clearing_references_spreads_null_and_frequent_ones(spark, plain_shuffles, clear):
+    """Half of the rows refer to nothing and most others to one parent; no task may get either half."""
+    of = F.when(F.col("id") % 2 == 0, None).when(F.col("id") < 100, 2).otherwise(1)
+    rows = spark.range(8000).withColumn("import_batch_id", of.cast("long")).withColumn("session_id", of.cast("string"))
+    if clear == "batches":
+        column, cleared = "import_batch_id", edits.without_batches(rows, spark.createDataFrame([(2,), (3,)], "id long"))
+    else:
+        known = spark.createDataFrame([("1", dt.datetime(2025, 1, 1)), ("2", dt.datetime(2024, 1, 1))], "session_id string, last_activity timestamp_ntz")
+        column, cleared = "session_id", sessions.expire_sessions(known, rows, rows, dt.datetime(2025, 1, 2)).audit_log
+    placed = cleared.withColumn("task", F.spark_partition_id()).collect()
+    assert {r.id for r in placed if r[column] is not None} == set(range(101, 8000, 2))
+    assert len(placed) == 8000 and max(sum(r.task == t for r in placed) for t in range(8)) < 3000
+
+
 def test_rollback_marks_batch_and_restore_source(spark, tables):
     live_batch = tables.import_batches.where("deleted_at is null").orderBy("id").first().id
     req = spark.createDataFrame(

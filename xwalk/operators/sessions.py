@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from xwalk.functions.clients import client_agent, client_ip
-from xwalk.operators.ordering import rank_within
+from xwalk.operators.ordering import clear_references, rank_within
 from xwalk.operators.requests import distinct_requests
 from xwalk.functions.times import wall_time
 
@@ -119,7 +119,7 @@ def expire_sessions(
     """Drop sessions idle since before ``now - idle_days`` and null references to them."""
     cutoff = wall_time(now - dt.timedelta(days=idle_days))
     expired = sessions.where(F.col("last_activity") < cutoff).select("session_id", "last_activity")
-    gone = expired.select("session_id").distinct().withColumn("_gone", F.lit(True))
+    gone = expired.select("session_id").distinct()
     a_counts = audit.join(gone, "session_id", "left_semi").groupBy("session_id").agg(F.count(F.lit(1)).alias("audit_rows"))
     b_counts = batches.join(gone, "session_id", "left_semi").groupBy("session_id").agg(F.count(F.lit(1)).alias("batches"))
     report = (
@@ -133,16 +133,11 @@ def expire_sessions(
         )
     )
 
-    def _clear(df: DataFrame) -> DataFrame:
-        cols = df.columns
-        j = df.join(gone, "session_id", "left")
-        return j.withColumn("session_id", F.when(F.col("_gone").isNull(), F.col("session_id"))).select(*cols)
-
     return Expiry(
         report=report,
         user_sessions=sessions.join(gone, "session_id", "left_anti"),
-        audit_log=_clear(audit),
-        import_batches=_clear(batches),
+        audit_log=clear_references(audit, "session_id", gone),
+        import_batches=clear_references(batches, "session_id", gone),
     )
 
 

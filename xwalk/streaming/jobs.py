@@ -21,7 +21,7 @@ from xwalk.operators import imports
 from xwalk.operators.sessions import SESSION_IDLE_DAYS
 from xwalk.session import cut_lineage
 from xwalk.sources import schemas
-from xwalk.operators.ordering import join_null_safe
+from xwalk.operators.ordering import clear_references, join_null_safe
 from xwalk.sources.tables import Tables, load_table
 from xwalk.streaming import versions
 from xwalk.functions.times import wall_time
@@ -302,14 +302,8 @@ def stream_sessions(
             # References are rewritten only when the expired set grew; readers take the
             # newest epoch that holds these tables (see references_root).
             source = versions.latest_with(spark, out_root, "audit_log", before=epoch) or store_root
-            gone = expired.select("session_id").withColumn("_gone", F.lit(True))
-
-            def clear(df: DataFrame) -> DataFrame:
-                j = df.join(gone, "session_id", "left")
-                return j.withColumn("session_id", F.when(F.col("_gone").isNull(), F.col("session_id"))).select(*df.columns)
-
-            frames["audit_log"] = clear(load_table(spark, source, "audit_log"))
-            frames["import_batches"] = clear(load_table(spark, source, "import_batches"))
+            for name in ("audit_log", "import_batches"):
+                frames[name] = clear_references(load_table(spark, source, name), "session_id", expired.select("session_id"))
         versions.write_epoch(spark, out_root, epoch, frames)
 
     stream = _read(spark, requests_inbox, schemas.REQUEST_LOG, max_files_per_trigger)
