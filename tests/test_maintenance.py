@@ -76,7 +76,7 @@ def plain_shuffles(spark):
         spark.conf.set(k, v)
 
 
-@pytest.mark.parametrize("clear", ["sessions"])
+@pytest.mark.parametrize("clear", ["batches", "sessions"])
 def test_clearing_references_spreads_null_and_frequent_ones(spark, plain_shuffles, clear):
     """Half of the rows refer to nothing and most others to one parent; no task may get either half."""
     of = F.when(F.col("id") % 2 == 0, None).when(F.col("id") < 100, 2).otherwise(1)

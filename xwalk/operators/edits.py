@@ -22,7 +22,7 @@ from xwalk.functions.clients import client_ip
 from xwalk.functions.rules import format_ok, is_blank, known_domain, target_error
 from xwalk.operators.capture import audit_rows, image
 from xwalk.operators.imports import high_water
-from xwalk.operators.ordering import previous_value, rank_within
+from xwalk.operators.ordering import clear_references, previous_value, rank_within
 from xwalk.operators.requests import decode_path_segment, decode_query_value, distinct_requests, path_only, query_param
 from xwalk.session import cut_lineage
 from xwalk.sources.schemas import MAPPING_COLUMNS, MAPPINGS
@@ -766,9 +766,7 @@ def rollback_batches(tables: Tables, requests: DataFrame) -> Edit:
 
 def without_batches(rows: DataFrame, gone: DataFrame) -> DataFrame:
     """The rows with their reference to a batch in ``gone`` (column ``id``) set to NULL."""
-    marks = gone.select(F.col("id").alias("import_batch_id"), F.lit(True).alias("_gone"))
-    cleared = F.when(F.col("_gone").isNull(), F.col("import_batch_id")).alias("import_batch_id")
-    return rows.join(marks, "import_batch_id", "left").select(*[cleared if c == "import_batch_id" else F.col(c) for c in rows.columns])
+    return clear_references(rows, "import_batch_id", gone.select(F.col("id").alias("import_batch_id")))
 
 
 def purge_batches(tables: Tables, requests: DataFrame) -> Edit:

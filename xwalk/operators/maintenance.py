@@ -9,6 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from xwalk.operators.ordering import join_parents
 from xwalk.operators.sessions import expire_sessions
 from xwalk.sources.tables import Tables
 from xwalk.functions.times import wall_time
@@ -68,7 +69,7 @@ def purge_audit(tables: Tables, now: dt.datetime, retention_days: int = AUDIT_RE
 
 def _null_missing(child: DataFrame, col: str, parent: DataFrame, parent_col: str) -> tuple[DataFrame, DataFrame]:
     keys = parent.select(F.col(parent_col).alias(col)).where(F.col(col).isNotNull()).distinct().withColumn("_hit", F.lit(True))
-    j = child.join(keys, col, "left")
+    j = join_parents(child, keys, col)
     missing = F.col(col).isNotNull() & F.col("_hit").isNull()
     fixed = j.withColumn(col, F.when(missing, F.lit(None)).otherwise(F.col(col))).select(*child.columns)
     return fixed, j.where(missing)
