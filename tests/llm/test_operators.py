@@ -231,6 +231,21 @@ def test_neighbours_reach_most_of_the_true_ones(spark):
     assert not set(found.query_id) & {2000} and found.groupby("query_id").size().eq(10).all()
 
 
+def test_neighbours_are_found_in_all_parts(spark, monkeypatch):
+    """Each row is searched in by one task alone, so no task holds more than its part of a large table."""
+    monkeypatch.setattr(neighbours, "PART_NUMBERS", 1600)
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(1200, 8)).astype(np.float32).astype(np.float64)
+    x[600:] = x[:600]
+    vectors = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(x)], "vec_id long, embedding array<float>")
+    found = neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), k=5, search_share=1.0).toPandas()
+    for q, rows in found.groupby("query_id"):
+        score = x @ x[q]
+        score[q] = -np.inf
+        assert rows.sort_values("rank").vec_id.tolist() == np.lexsort((np.arange(1200), -score.round(12)))[:5].tolist()
+    assert found.query_id.nunique() == 60
+
+
 def test_changed_values_keep_the_template(spark, odd_docs):
     docs = spark.createDataFrame(
         [
