@@ -214,6 +214,26 @@ def test_tokens_that_always_stand_together_are_one_item(spark):
     assert [got[k] for k in (80, 81, 82)] == ["block", "allow", "allow"]
 
 
+def test_rare_words_are_tokenized_together():
+    file = os.path.join(os.environ["TOKENIZER_DIR"], jobs.TOKENIZER)
+    plain, cache, given = Tokenizer.from_file(file), packing.PieceCache(file), []
+
+    class Counting:
+        def __getattr__(self, name):
+            def call(texts, **options):
+                given.extend(texts)
+                return getattr(plain, name)(texts, **options)
+
+            return call
+
+    cache.tokenizer = Counting()
+    letters = "abcdefghijklmnopqrstuvwxyzéñж漢"
+    text = " ".join(letters[k % 30] + letters[k // 30 % 30] + letters[k // 900 + 3] + "qz" for k in range(3000)) + " it's 12 of\tthem, \u0301x ª."
+    ((data, bounds, _),) = blocks.text_blocks(pa.array([text]), whole_words=True)
+    assert cache.encode(data, bounds)[0].tolist() == plain.encode(text, add_special_tokens=False).ids
+    assert len(given) < 30
+
+
 def test_neighbours_reach_most_of_the_true_ones(spark):
     rng = np.random.default_rng(2)
     rows = [(k, (rng.normal(size=16) * rng.uniform(0.5, 2)).tolist()) for k in range(1500)]
