@@ -30,6 +30,23 @@ def land(df, order_col, inbox, first, last, chunks=4):
         part.drop("_k").coalesce(1).write.mode("append").parquet(inbox)
 
 
+def count_reads(spark, monkeypatch, column):
+    """A counter of the landed rows with ``column``, raised each time that a stream reads one."""
+    reads, read = spark.sparkContext.accumulator(0), jobs._read
+
+    @F.udf("long")
+    def seen(value):
+        reads.add(1)
+        return value
+
+    def counted(*args):
+        stream = read(*args)
+        return stream.withColumn(column, seen(column)) if column in stream.columns else stream
+
+    monkeypatch.setattr(jobs, "_read", counted)
+    return reads
+
+
 @pytest.fixture(scope="module")
 def root():
     return os.path.join(data_dir(), "sf0.01")
@@ -198,3 +215,12 @@ def test_session_stream_clears_expired_references(spark, root):
     audit = load_table(spark, ref_root, "audit_log")
     assert expired and audit.where(F.col("session_id").isin(list(expired))).count() == 0
     assert audit.count() == load_table(spark, root, "audit_log").count()
+
+
+def test_session_stream_reads_each_request_once(spark, root, monkeypatch):
+    reads = count_reads(spark, monkeypatch, "request_id")
+    base = tempfile.mkdtemp(prefix="xwalk-stream-")
+    requests = load_table(spark, root, "request_log")
+    requests.write.parquet(f"{base}/inbox")
+    jobs.stream_sessions(spark, f"{base}/inbox", root, f"{base}/out", f"{base}/checkpoint").awaitTermination()
+    assert reads.value == requests.count()

stream_sessions: read the requests once per micro-batch

Symptom: every micro-batch of stream_sessions read its requests and the earlier day summaries again for each table that it wrote.
Evidence: 38,000 audit rows and 26,288 requests in four runs: 715,147 rows read, 102 MB shuffled, 84 exchanges, 60 windows, 1618 CPU seconds a GB.
Fix: summarise the requests once, store the merged day summaries and build the sessions from those; current and expired sessions and the cleared references all select from one materialised session table.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1475 -> 881 s, shuffle 7.62 -> 3.40 GB, spill 0.00 -> 0.00 GB, read 3.44 -> 2.05 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 401 -> 302 MB; at 6 GB of input CPU 4511 -> 2452 s, shuffle 46.01 -> 20.43 GB, spill 0.00 -> 0.00 GB, read 21.31 -> 12.51 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 787 -> 772 MB; with hot keys, at 1 GB of input CPU 1228 -> 884 s, shuffle 6.77 -> 3.18 GB, spill 0.00 -> 0.00 GB, read 3.14 -> 1.89 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 388 -> 285 MB.

@@ -213,7 +213,7 @@ def sessions_from_days(
     session whose last activity is more than ``idle_days`` before the newest
     request has expired; one without any time never does.  The window runs
     over one row per active day of a session, which stays small however many
-    requests a session sends.
+    requests a session sends.  Both results select from one materialised table.
     """
     session = Window.partitionBy("session_id")
     requested = days.select(
@@ -253,6 +253,7 @@ def sessions_from_days(
         F.col("start.at").alias("created_at"),
         "last_activity",
     )
+    sessions = cut_lineage(sessions)
     if newest_request is None:
         return sessions, sessions.limit(0)
     expired = F.coalesce(F.col("last_activity") < wall_time(newest_request - dt.timedelta(days=idle_days)), F.lit(False))
@@ -290,13 +291,15 @@ def stream_sessions(
         else:
             days = spark.createDataFrame([], _DAY_SCHEMA)
             was_expired, newest = None, None
-        requests = batch.where(F.col("ts").isNotNull())
-        batch_newest = requests.agg(F.max("ts")).first()[0]
+        # Each step reads the stored result of the one before, so the requests are read once.
+        recent = cut_lineage(request_activity(batch.where(F.col("ts").isNotNull())))
+        batch_newest = recent.agg(F.max("last_ts")).first()[0]
         newest = max([t for t in (newest, batch_newest) if t is not None], default=None)
-        days = merge_days(days, request_activity(requests))
+        folder = versions.new_attempt(out_root, epoch)
+        days = versions.store(folder, "activity", merge_days(days, recent))
         sessions, expired = sessions_from_days(days, load_table(spark, store_root, "user_sessions"), newest, idle_days)
         newest_row = spark.createDataFrame([(newest,)], "newest timestamp_ntz")
-        frames = {"activity": days, "user_sessions": sessions, "expired": expired, "newest": newest_row}
+        frames = {"user_sessions": sessions, "expired": expired, "newest": newest_row}
         newly = expired.select("session_id") if was_expired is None else expired.select("session_id").exceptAll(was_expired)
         if not newly.isEmpty():
             # References are rewritten only when the expired set grew; readers take the
@@ -304,7 +307,7 @@ def stream_sessions(
             source = versions.latest_with(spark, out_root, "audit_log", before=epoch) or store_root
             for name in ("audit_log", "import_batches"):
                 frames[name] = clear_references(load_table(spark, source, name), "session_id", expired.select("session_id"))
-        versions.write_epoch(spark, out_root, epoch, frames)
+        versions.write_epoch(spark, out_root, epoch, frames, folder)
 
     stream = _read(spark, requests_inbox, schemas.REQUEST_LOG, max_files_per_trigger)
     return _start(stream, handle, checkpoint, trigger or {"availableNow": True})

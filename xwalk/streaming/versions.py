@@ -62,12 +62,22 @@ def is_done(spark: SparkSession, root: str, epoch: int) -> bool:
     return epoch in complete_epochs(spark, root)
 
 
-def write_epoch(spark: SparkSession, root: str, epoch: int, frames: dict[str, DataFrame]) -> str:
-    """Write named frames as one complete epoch; a completed epoch is not written again."""
+def store(folder: str, name: str, df: DataFrame) -> DataFrame:
+    """Write one table of an attempt and return it as stored, so that what builds on it does not compute it again."""
+    path = f"{folder}/{name}.parquet"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def write_epoch(spark: SparkSession, root: str, epoch: int, frames: dict[str, DataFrame], folder: str | None = None) -> str:
+    """Write named frames as one complete epoch; a completed epoch is not written again.
+
+    ``folder`` is an attempt that already holds some of the epoch's tables.
+    """
     done = complete_epochs(spark, root)
     if epoch in done:
         return done[epoch]
-    folder = new_attempt(root, epoch)
+    folder = folder or new_attempt(root, epoch)
     for name, df in frames.items():
         df.write.parquet(f"{folder}/{name}.parquet")
     mark_complete(spark, folder)
