@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tests.conftest import data_dir
 from xwalk.functions.clients import client_agent, client_ip
 from xwalk.operators import imports
+from xwalk.sources import schemas
 from xwalk.sources.tables import load_table, load_tables
 from xwalk.streaming import jobs
 
@@ -90,6 +91,34 @@ def test_daily_equals_batch_counts(spark, root):
     assert got == want
 
 
+def test_daily_reads_and_writes_touched_days_only(spark):
+    """Made-up changes: a day that goes on in the next run, changes without a session or a time, and results without epochs."""
+    base = tempfile.mkdtemp(prefix="xwalk-stream-")
+    runs = [
+        [(1, "a"), (1, "a"), (2, "a"), (2, None), (None, "a")],
+        [(2, "a"), (2, "b"), (3, None)],
+        [(3, "c"), (2, "d"), (4, "c")],
+    ]
+    out, sent = f"{base}/out", []
+    for n, run in enumerate(runs):
+        rows = spark.createDataFrame(
+            [(k, d and dt.datetime(2024, 1, d, 12), s) for k, (d, s) in enumerate(run)], "id long, created_at timestamp_ntz, session_id string"
+        )
+        rest = [F.lit(None).cast(f.dataType).alias(f.name) for f in schemas.AUDIT_LOG.fields if f.name not in rows.columns]
+        rows.select("*", *rest).select(schemas.AUDIT_LOG.names).write.mode("append").parquet(f"{base}/inbox")
+        jobs.stream_audit_daily(spark, f"{base}/inbox", out, f"{base}/checkpoint").awaitTermination()
+        sent += [x for x in run if x[0]]
+        got = {r.date.day: (r.changes, r.sessions) for r in jobs.read_daily(spark, out).collect()}
+        assert got == {d: (sum(x == d for x, _ in sent), len({s for x, s in sent if x == d and s})) for d, _ in sent}
+        last = jobs.versions.latest(spark, out)
+        pairs = spark.read.parquet(f"{last}/pairs.parquet")
+        assert {r.date.day for r in pairs.select("date").collect()} == {d for d, _ in run if d}
+        assert len(jobs.versions.complete_epochs(spark, out)) == n + 1, "no epoch without new counts"
+        if n == 0:  # go on from totals that do not name their epoch
+            out = f"{base}/earlier"
+            jobs.versions.write_epoch(spark, out, 0, {"pairs": pairs, "daily": spark.read.parquet(f"{last}/daily.parquet").drop("epoch")})
+
+
 def _session_model(stored, requests, idle=dt.timedelta(days=30)):
     """Sessions as a sequential tracker keeps them; expiry is measured from the newest request in the log."""
     newest = max(r["ts"] for r in requests)

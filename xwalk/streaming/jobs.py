stream_audit_daily: touch only the days that changed

Symptom: every micro-batch of stream_audit_daily read and wrote the counts of the whole log again, even one that only cleared old state.
Evidence: 38,000 audit rows in four runs: 401,621 rows read, 5 MB of shuffle written and 14 MB read, 665 tasks, 1152 CPU seconds a GB; eight epochs written for four with new counts.
Fix: store the counts of the touched days only, and name in each daily total the epoch that holds its counts; read the stream's state once; write nothing when there are no new counts. Results written before go on as they are.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1522 -> 811 s, shuffle 0.63 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 3.51 -> 3.20 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 169 -> 101 MB; at 6 GB of input CPU 2964 -> 1652 s, shuffle 4.62 -> 1.67 GB, spill 0.00 -> 0.00 GB, read 21.41 -> 19.20 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 202 -> 104 MB; with hot keys, at 1 GB of input CPU 1683 -> 755 s, shuffle 0.53 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 3.33 -> 3.08 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 169 -> 101 MB.

@@ -316,6 +316,10 @@ def stream_sessions(
 # ---------------------------------------------------------------- audit
 
 
+#: Daily totals, each with the epoch that holds the day's counts by session; without one, that is the epoch of the totals.
+_DAILY_SCHEMA = "date date, changes bigint, sessions bigint, epoch bigint"
+
+
 def stream_audit_daily(
     spark: SparkSession,
     audit_inbox: str,
@@ -332,29 +336,40 @@ def stream_audit_daily(
     be dropped; all others count.  Streaming state is one small count per
     (day, session), spread over partitions by that key, and evicted once the
     watermark passes the day, so a busy day never becomes one large state
-    row.  Each micro-batch merges the updated (day, session) counts into the
-    previous pair table and recomputes the daily totals of the touched days.
+    row.  Each micro-batch writes the (day, session) counts of the days it
+    touched and the daily totals.  A day's total names the epoch that holds its
+    counts, so a micro-batch reads and writes no counts of other days, however
+    long the log is.  One without new counts writes nothing.
     """
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        if versions.is_done(spark, out_root, epoch):
+        epochs = versions.complete_epochs(spark, out_root)
+        if epoch in epochs:
             return
-        prev = versions.latest(spark, out_root, before=epoch)
         key = ["w", "date", "session_id"]
-        updated = batch.select(F.col("window.start").alias("w"), "date", "session_id", "changes")
-        if prev:
-            pairs = spark.read.parquet(f"{prev}/pairs.parquet")
-            pairs = join_null_safe(pairs, updated.select(*key), key, "left_anti").unionByName(updated)
-            daily = spark.read.parquet(f"{prev}/daily.parquet")
-        else:
-            pairs, daily = updated, None
+        # Every reading of the batch runs the stream's state again, so it is read once.
+        updated = cut_lineage(batch.select(F.col("window.start").alias("w"), "date", "session_id", "changes"))
+        last = max((e for e in epochs if e < epoch), default=None)
+        if last is not None and updated.isEmpty():
+            return
         days = updated.select("date").distinct()
-        fresh = pairs.join(days, "date", "left_semi").groupBy("date").agg(
-            F.sum("changes").cast("bigint").alias("changes"), F.count_distinct("session_id").cast("bigint").alias("sessions")
+        pairs, others = updated, None
+        if last is not None:
+            known = spark.read.schema(_DAILY_SCHEMA).parquet(f"{epochs[last]}/daily.parquet").fillna({"epoch": last})
+            others = known.join(days, "date", "left_anti")
+            places = known.join(days, "date", "left_semi").select("date", "epoch")
+            holders = [f"{epochs[r.epoch]}/pairs.parquet" for r in places.select("epoch").distinct().collect()]
+            if holders:
+                stored = spark.read.option("basePath", out_root).parquet(*holders).join(places, ["date", "epoch"], "left_semi")
+                pairs = join_null_safe(stored.select(*updated.columns), updated.select(*key), key, "left_anti").unionByName(updated)
+        folder = versions.new_attempt(out_root, epoch)
+        totals = versions.store(folder, "pairs", pairs).groupBy("date").agg(
+            F.sum("changes").cast("bigint").alias("changes"),
+            F.count_distinct("session_id").cast("bigint").alias("sessions"),
+            F.lit(epoch).cast("bigint").alias("epoch"),
         )
-        if daily is not None:
-            fresh = daily.join(days, "date", "left_anti").unionByName(fresh)
-        versions.write_epoch(spark, out_root, epoch, {"pairs": pairs, "daily": fresh})
+        daily = totals if others is None else others.unionByName(totals)
+        versions.write_epoch(spark, out_root, epoch, {"daily": daily}, folder)
 
     # The window on the zoned event time bounds state; the day label comes from
     # the stored wall time, so it is right in any session time zone.
@@ -427,7 +442,7 @@ def read_replica(spark: SparkSession, out_root: str) -> DataFrame:
 
 
 def read_daily(spark: SparkSession, out_root: str) -> DataFrame:
-    return spark.read.parquet(f"{versions.latest(spark, out_root)}/daily.parquet")
+    return spark.read.parquet(f"{versions.latest(spark, out_root)}/daily.parquet").select("date", "changes", "sessions")
 
 
 def references_root(spark: SparkSession, out_root: str, store_root: str) -> str:
