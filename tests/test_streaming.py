@@ -253,3 +253,15 @@ def test_session_stream_reads_each_request_once(spark, root, monkeypatch):
     requests.write.parquet(f"{base}/inbox")
     jobs.stream_sessions(spark, f"{base}/inbox", root, f"{base}/out", f"{base}/checkpoint").awaitTermination()
     assert reads.value == requests.count()
+
+
+def test_import_stream_passes_over_landed_records_twice(spark, root, monkeypatch):
+    """Once for the manifests among them, once for the records."""
+    reads = count_reads(spark, monkeypatch, "record_no")
+    base = tempfile.mkdtemp(prefix="xwalk-stream-")
+    records = load_table(spark, root, "import_records")
+    counts = records.groupBy("file_id").agg(F.count(F.lit(1)).alias("records"))
+    load_table(spark, root, "import_files").join(counts, "file_id", "left").write.parquet(f"{base}/manifests")
+    records.write.parquet(f"{base}/records")
+    jobs.stream_import(spark, f"{base}/manifests", f"{base}/records", root, f"{base}/out", f"{base}/checkpoint").awaitTermination()
+    assert reads.value == 2 * records.count()

@@ -298,6 +298,8 @@ def plan_import(
 
     Every id the import allocates (mappings, links, audit rows) derives from
     the records' ordinals, with gaps but without another numbering pass.
+    The numbered files, one row each, are materialised, since several steps
+    join them.
     """
     imported = sequence_files(files, records).withColumns(
         {
@@ -305,6 +307,7 @@ def plan_import(
             "data_source": data_source_name(F.col("file_name"), F.col("received_at")),
         }
     )
+    imported = cut_lineage(imported)
     classified = classify_sequenced(imported, records, m, client_id)
     classified = classified.join(imported.select("file_id", "batch_id", "data_source", "file_size"), "file_id")
     return ImportPlan(files=imported.drop("file_offset", "number"), classified=cut_lineage(classified), mappings=m)
@@ -596,12 +599,12 @@ class ImportResult:
         """A stored high-water mark, computed from the tables unless the caller supplied it."""
         if name not in self._marks:
             t = self._tables
-            if name == "mapping":
-                self._marks[name] = max(high_water(t.mappings, "id"), high_water(t.audit_log, "record_id"))
-            elif name == "audit":
-                self._marks[name] = high_water(t.audit_log, "id")
-            elif name == "link":
+            if name == "link":
                 self._marks[name] = high_water(t.import_batch_mappings, "id")
+            else:  # one scan of the audit log gives both of the others
+                last = t.audit_log.agg(F.max("id").alias("audit"), F.max("record_id").alias("record")).first()
+                self._marks.setdefault("audit", last["audit"] or 0)
+                self._marks.setdefault("mapping", max(high_water(t.mappings, "id"), last["record"] or 0))
         return self._marks[name]
 
     @cached_property

@@ -131,24 +131,25 @@ def stream_import(
             done = spark.read.parquet(*[f"{f}/taken.parquet" for f in folders])
             files, records = files.join(done, "file_id", "left_anti"), records.join(done, "file_id", "left_anti")
         files = cut_lineage(files.dropDuplicates(["file_id"]))
-        records = records.dropDuplicates(["file_id", "record_no"])
+        records = cut_lineage(records.dropDuplicates(["file_id", "record_no"]))
         ready, rest = split_ready(files, records)
         taken = cut_lineage(ready.select("file_id"))
+        folder = versions.new_attempt(out_root, epoch)
         frames = {"waiting_files": rest, "waiting_records": records.join(taken, "file_id", "left_anti")}
         if not taken.isEmpty():
             marks = spark.read.parquet(f"{folders[-1]}/marks.parquet").first().asDict() if folders else None
             own = cut_lineage(records.join(taken, "file_id", "left_semi"))
             result = imports.import_mappings(import_state(spark, out_root, store_root, epoch), ready.drop("records"), own, marks=marks)
+            batches = versions.store(folder, "imports", result.batches)
             frames |= {
                 "mappings": result.next_mappings,
                 "audit_log_added": result.audit,
                 "import_batch_mappings_added": result.new_links,
-                "import_batches_added": result.new_batches,
+                "import_batches_added": imports.batch_rows(batches),
                 "taken": taken,
                 "marks": spark.createDataFrame([result.next_marks()], "batch long, mapping long, audit long, link long"),
-                "imports": result.batches,
             }
-        versions.write_epoch(spark, out_root, epoch, frames)
+        versions.write_epoch(spark, out_root, epoch, frames, folder)
 
     manifests = _read(spark, files_inbox, MANIFESTS, max_files_per_trigger).select(F.struct("*").alias("manifest"))
     parts = _read(spark, records_inbox, schemas.IMPORT_RECORDS, max_files_per_trigger).select(F.struct("*").alias("record"))
